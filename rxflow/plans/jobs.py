@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.operators import catalog, offers, stock
+from rxflow.operators import catalog, offers, reports, stock
 from rxflow.sources.tables import load_tables
 
 # Reporting time used when none is given: the first moment of the request log.
@@ -67,3 +67,47 @@ def top_stock_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT
 
 def next_expiring_batch(spark: SparkSession, folder: str) -> DataFrame:
     return stock.next_expiring_batch(load_tables(spark, folder))
+
+
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_history(load_tables(spark, folder))
+
+
+def orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orders_with_items(load_tables(spark, folder))
+
+
+def invoice_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.invoice_history(load_tables(spark, folder))
+
+
+def invoice_details(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.invoice_details(load_tables(spark, folder))
+
+
+def pending_orders(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.pending_orders(load_tables(spark, folder), as_of)
+
+
+def order_stats(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.order_stats(load_tables(spark, folder), as_of)
+
+
+def user_profiles(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.user_profiles(load_tables(spark, folder), as_of)
+
+
+def dashboard_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return reports.dashboard_summary(load_tables(spark, folder), as_of)
+
+
+def loyalty_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.loyalty_balances(load_tables(spark, folder))
+
+
+def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.order_documents(load_tables(spark, folder))
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.table_row_counts(load_tables(spark, folder))
