@@ -90,7 +90,7 @@ def truthy_number(c: str | Column, to: str = "bigint") -> Column:
 def iso_date(c: str | Column) -> Column:
     """A valid calendar date written exactly as YYYY-MM-DD, else null."""
     x = col(c)
-    return F.when(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(x, F.lit("yyyy-MM-dd")))
+    return F.when(x.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(x, "yyyy-MM-dd"))
 
 
 def valid_email(c: str | Column) -> Column:

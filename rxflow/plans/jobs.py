@@ -13,7 +13,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.operators import catalog, offers, reports, stock
+from rxflow.operators import accounts, catalog, feeds, offers, quality, reports, stock
+from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
 # Reporting time used when none is given: the first moment of the request log.
@@ -111,3 +112,52 @@ def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_row_counts(load_tables(spark, folder))
+
+
+def load_tables_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict typed read of all twelve tables, profiled per column."""
+    return quality.table_profile(load_tables(spark, folder, strict=True))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.constraint_violations(load_tables(spark, folder))
+
+
+def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_rows(load_tables(spark, folder))
+
+
+def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.parse_requests(load_tables(spark, folder).api_requests)
+
+
+def normalize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.normalize_order_lines(load_tables(spark, folder).api_requests)
+
+
+def clean_inventory_feed(spark: SparkSession, folder: str) -> DataFrame:
+    out = feeds.clean_inventory_feed(load_tables(spark, folder).api_requests)
+    return out.select(*feeds.CLEAN_INVENTORY_COLUMNS)
+
+
+def clean_profile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.clean_profile_feed(load_tables(spark, folder).api_requests).drop("seq")
+
+
+def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.validate_registrations(load_tables(spark, folder).api_requests)
+
+
+def registration_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return accounts.registration_conflicts(t.api_requests, t.users, t.pharmacies)
+
+
+def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return accounts.resolve_accounts(t.api_requests, t.users)
+
+
+def attach_users(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return accounts.attach_users(t.api_requests, t.users)

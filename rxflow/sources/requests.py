@@ -124,14 +124,19 @@ def _form_map(body: Column) -> Column:
 def body_map(content_type: str | Column = "content_type", body: str | Column = "body") -> Column:
     """Parse a request body to ``map<string,string>`` (JSON object or form); null if unreadable.
 
-    JSON values that are not strings keep their JSON text (numbers, arrays).
+    The declared content type decides the format. JSON values that are not
+    strings keep their JSON text (numbers, arrays).
     """
     ct = F.col(content_type) if isinstance(content_type, str) else content_type
     b = F.col(body) if isinstance(body, str) else body
     ct_base = F.lower(F.trim(F.substring_index(ct, ";", 1)))
+    # Without a content type the body is read as JSON when it looks like an object, else as a form.
+    looks_json = F.ltrim(b).startswith("{")
     return (
         F.when(ct_base == JSON_TYPE, F.from_json(b, "map<string,string>"))
         .when(ct_base == FORM_TYPE, _form_map(b))
+        .when(ct.isNull() & looks_json, F.from_json(b, "map<string,string>"))
+        .when(ct.isNull(), _form_map(b))
     )
 
 
