@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.operators import accounts, catalog, feeds, offers, quality, reports, stock
+from rxflow.operators import accounts, allocation, catalog, feeds, offers, orders, quality, reports, stock
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
@@ -161,3 +161,18 @@ def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def attach_users(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return accounts.attach_users(t.api_requests, t.users)
+
+
+def check_stock(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return allocation.check_stock(t.api_requests, t.inventory)
+
+
+def allocate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return allocation.allocate_batches(t.api_requests, t.medicine_batches)
+
+
+def place_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every order request; the booked tables are left unwritten."""
+    return orders.admit_orders(load_tables(spark, folder)).outcomes
