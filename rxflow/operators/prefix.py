@@ -47,6 +47,9 @@ def running_sum(
     inside = Window.partitionBy(*by, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for name in values:
         staged = staged.withColumn(f"_in_{name}", F.coalesce(F.sum(f"_v_{name}").over(inside), F.lit(0)))
+    # Totals come from the windowed rows, so the input is shuffled once and both
+    # branches read the same (reused) exchange; the windowed side is already
+    # partitioned by (by, chunk) for the final join with the small offsets.
     totals = staged.groupBy(*by, "_chunk").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
     before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.operators import accounts, allocation, catalog, feeds, offers, orders, quality, reports, stock
+from rxflow.operators import accounts, allocation, catalog, feeds, offers, orders, payments, quality, reports, stock
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
@@ -176,3 +176,14 @@ def allocate_batches(spark: SparkSession, folder: str) -> DataFrame:
 def place_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Outcome of every order request; the booked tables are left unwritten."""
     return orders.admit_orders(load_tables(spark, folder)).outcomes
+
+
+def apply_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every payment request; the settled tables are left unwritten."""
+    return payments.settle_payments(load_tables(spark, folder)).outcomes
+
+
+def donation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Donations created by settling every payment request in the log."""
+    run = payments.settle_payments(load_tables(spark, folder))
+    return payments.donation_stats(run.paid)

@@ -125,3 +125,38 @@ def serial_fefo(folder):
             if need > 0:
                 out.add((r["request_id"], line_no, mid, None, need))
     return out
+
+
+def serial_payments(folder):
+    from decimal import ROUND_HALF_UP
+    import math
+
+    orders = {o["order_id"]: o for o in table(folder, "purchase_orders")}
+    invoices = {i["invoice_id"]: dict(i) for i in table(folder, "invoices")}
+    out = {}
+    reqs = sorted(requests_of(folder, "PUT", "/api/invoices/[0-9]+/payment"), key=lambda r: r["seq"])
+    for r in reqs:
+        inv_id = int(r["path"].split("/")[3])
+        f = parse_body(r["content_type"], r["body"])
+        inv = invoices.get(inv_id)
+        order = orders.get(inv["order_id"]) if inv and inv["order_id"] is not None else None
+        row = (r["seq"], inv_id)
+        if f is None:
+            out[r["request_id"]] = row + ("malformed", None, None, None)
+            continue
+        if order is None or order["user_id"] is None or order["user_id"] != r["user_id"]:
+            out[r["request_id"]] = row + ("not_found", None, None, None)
+            continue
+        new = f.get("paymentStatus") or "Paid"
+        cur = inv["payment_status"]
+        if cur == "Paid":
+            out[r["request_id"]] = row + (("unchanged" if new == "Paid" else "rejected_final"), "Paid", None, None)
+        elif new == "Paid":
+            inv["payment_status"] = "Paid"
+            total = inv["total_amount"]
+            don = (total * Decimal("0.025")).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            out[r["request_id"]] = row + ("paid", "Paid", don, math.floor(total))
+        else:
+            inv["payment_status"] = new
+            out[r["request_id"]] = row + ("status_set", new, None, None)
+    return out
