@@ -12,8 +12,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from rxflow.operators import accounts, allocation, catalog, feeds, offers, orders, payments, quality, reports, stock
+from pyspark.sql import functions as F
+
+from rxflow.operators import (
+    accounts,
+    allocation,
+    catalog,
+    feeds,
+    inventory,
+    offers,
+    orders,
+    payments,
+    quality,
+    reports,
+    stock,
+)
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
@@ -187,3 +200,48 @@ def donation_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Donations created by settling every payment request in the log."""
     run = payments.settle_payments(load_tables(spark, folder))
     return payments.donation_stats(run.paid)
+
+
+def assign_medicine_ids(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    rows = inventory.readable_upserts(t.api_requests)
+    return inventory.assign_medicine_ids(rows, t.inventory, t.medicines).select(
+        "request_id", "seq", "medicine_id", "assigned"
+    )
+
+
+def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.upsert_inventory(load_tables(spark, folder)).tables.inventory
+
+
+def backfill_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    change = inventory.upsert_inventory(t)
+    stubs = inventory.backfill_medicines(change.applied, t.medicines, t.companies)
+    return stubs.select("id", "name", "description", "company_id", "price", "production_date", "expiry_date")
+
+
+def upsert_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    upserts = inventory.upsert_inventory(t).applied
+    updates = inventory.update_inventory(t).applied
+    links = upserts.select("medicine_id", "supplier_id", "seq", "price").unionByName(
+        updates.select("medicine_id", "supplier_id", "seq", "price")
+    ).filter(F.col("supplier_id").isNotNull())
+    return inventory.upsert_supplier_prices(links, t.medicine_suppliers)
+
+
+def update_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.update_inventory(load_tables(spark, folder)).tables.inventory
+
+
+def delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.delete_inventory(load_tables(spark, folder))
+
+
+def add_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.add_medicines(load_tables(spark, folder))[0]
+
+
+def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    return inventory.delete_medicines(load_tables(spark, folder))[0]
