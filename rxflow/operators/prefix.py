@@ -103,3 +103,39 @@ def append_with_ids(
     numbered = consecutive_ids(rows.crossJoin(F.broadcast(base)), id_col, order, F.col("_base")).drop("_base")
     new_target = target.unionByName(numbered.select(*target.columns))
     return new_target, numbered
+
+
+def running_last(
+    df: DataFrame,
+    by: Sequence[str],
+    order: str,
+    chunk: Column,
+    values: dict[str, str | Column],
+) -> DataFrame:
+    """Add, for each output name, the last non-null value so far (this row included) in ``order``.
+
+    Chunked like ``running_sum``: the last value inside each ``(by, chunk)``
+    partition, completed by the last value of the earlier chunks.
+    """
+    by = list(by)
+    staged = df.withColumn("_chunk", chunk)
+    for name, v in values.items():
+        staged = staged.withColumn(f"_v_{name}", v if isinstance(v, Column) else F.col(v))
+    inside = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    for name in values:
+        staged = staged.withColumn(f"_in_{name}", F.last(f"_v_{name}", ignorenulls=True).over(inside))
+    per_chunk = staged.groupBy(*by, "_chunk").agg(
+        *[
+            F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col(order))).alias(f"_t_{n}")
+            for n in values
+        ]
+    )
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select(
+        *by, "_chunk", *[F.last(f"_t_{n}", ignorenulls=True).over(before).alias(f"_c_{n}") for n in values]
+    )
+    joined = staged.join(carry, [*by, "_chunk"], "inner")
+    for name in values:
+        joined = joined.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_c_{name}")))
+    drop = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "c")]
+    return joined.drop(*drop)

@@ -245,3 +245,11 @@ def add_medicines(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.delete_medicines(load_tables(spark, folder))[0]
+
+
+def register_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.register_accounts(load_tables(spark, folder))[0]
+
+
+def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.update_profiles(load_tables(spark, folder))[0]

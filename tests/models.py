@@ -160,3 +160,68 @@ def serial_payments(folder):
             inv["payment_status"] = new
             out[r["request_id"]] = row + ("status_set", new, None, None)
     return out
+
+
+EMAIL = __import__("re").compile(
+    r"[^\s   -     　﻿@]+@"
+    r"[^\s   -     　﻿@]+\."
+    r"[^\s   -     　﻿@]+"
+)
+
+
+def fold(v):
+    return None if v is None else v.rstrip(" ").lower()
+
+
+def serial_registrations(folder):
+    keys = set()
+    for u in table(folder, "users"):
+        keys.update(k for k in (fold(u["username"]), fold(u["email"])) if k is not None)
+    pharmacy = {fold(p["email"]) for p in table(folder, "pharmacies") if p["email"] is not None}
+    out = {}
+    for r in sorted(requests_of(folder, "POST", "/auth/register"), key=lambda r: r["seq"]):
+        f = parse_body(r["content_type"], r["body"])
+        g = (f or {}).get
+        u, e = g("username"), g("email")
+        if f is None:
+            o = "malformed"
+        elif not u or not e:
+            o = "missing_field"
+        elif not EMAIL.fullmatch(e):
+            o = "invalid_email"
+        elif fold(u) in keys or fold(e) in keys:
+            o = "user_exists"
+        elif fold(e) in pharmacy:
+            o = "pharmacy_exists"
+        else:
+            o = "registered"
+            keys.update((fold(u), fold(e)))
+            pharmacy.add(fold(e))
+        out[r["request_id"]] = (r["seq"], u, o)
+    return out
+
+
+def serial_profiles(folder):
+    import re
+    users = {u["user_id"]: dict(u) for u in table(folder, "users")}
+    pharm = {}
+    for p in table(folder, "pharmacies"):
+        if p["email"] is not None:
+            pharm[fold(p["email"])] = pharm.get(fold(p["email"]), 0) + 1
+    out = {}
+    for r in sorted(requests_of(folder, "PUT", "/api/profile"), key=lambda r: r["seq"]):
+        u = users.get(r["user_id"])
+        f = parse_body(r["content_type"], r["body"])
+        if u is None:
+            out[r["request_id"]] = (r["seq"], r["user_id"], "unknown_user", None, None)
+            continue
+        if f is None:
+            out[r["request_id"]] = (r["seq"], r["user_id"], "malformed", u["email"], u["full_name"])
+            continue
+        if f.get("fullName"):
+            u["full_name"] = f["fullName"]
+        if f.get("email"):
+            u["email"] = f["email"]
+        o = "updated" if u["email"] is not None and pharm.get(fold(u["email"])) else "pharmacy_not_found"
+        out[r["request_id"]] = (r["seq"], r["user_id"], o, u["email"], u["full_name"])
+    return out
