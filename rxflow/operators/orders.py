@@ -21,6 +21,7 @@ from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots
 from rxflow.operators.feeds import explode_lines, order_requests
 from rxflow.operators.prefix import append_with_ids
 from rxflow.plans.admission import accepted_before, admit
+from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources.tables import Tables
 
 POINTS, STOCK, LOTS = "points", "stock", "lots"
@@ -43,16 +44,23 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
     """Decide every order request as serial, all-or-nothing application would."""
     spark = t.spark
     api = t.api_requests if api_requests is None else api_requests
-    orders = order_requests(api).withColumns(
-        {
-            "pharmacy_id": _truthy_id("pharmacy_id"),
-            "supplier_id": _truthy_id("supplier_id"),
-            "points": F.when(F.col("redeemed_points") > 0, F.col("redeemed_points")),
-            "n_items": F.coalesce(F.size("items"), F.lit(0)),
-        }
+    # The parsed feed and its lines are read many times below; materialise them once
+    # so request bodies are parsed once and later plans stay small.
+    orders = cut_lineage(
+        spark,
+        order_requests(api).withColumns(
+            {
+                "pharmacy_id": _truthy_id("pharmacy_id"),
+                "supplier_id": _truthy_id("supplier_id"),
+                "points": F.when(F.col("redeemed_points") > 0, F.col("redeemed_points")),
+                "n_items": F.coalesce(F.size("items"), F.lit(0)),
+            }
+        ),
     )
     lines = explode_lines(orders.filter(F.col("n_items") > 0).select("request_id", "seq", "user_id", "items"))
-    lines = lines.select("request_id", "seq", "user_id", "line_no", "medicine_id", "quantity", "unit_price")
+    lines = cut_lineage(
+        spark, lines.select("request_id", "seq", "user_id", "line_no", "medicine_id", "quantity", "unit_price")
+    )
 
     stocked = t.inventory.select("medicine_id", F.lit(True).alias("stocked"))
     line_flags = (
@@ -149,6 +157,7 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         "invoice_status",
         F.when(F.col("net_total") == 0, "Paid").when(F.col("net_total").isNotNull(), "Pending"),
     )
+    decided = cut_lineage(spark, decided.drop("items"))
     outcomes = decided.select("request_id", "seq", "user_id", "outcome", "net_total", "invoice_status")
     accepted_orders = decided.filter(F.col("outcome") == "accepted").select(
         "request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "points", "net_total", "invoice_status"

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxflow.operators.prefix import append_with_ids
+from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests as rq
 from rxflow.sources.tables import Tables
 
@@ -99,6 +100,7 @@ def settle_payments(t: Tables, api_requests: DataFrame | None = None) -> Payment
             "points_awarded": F.when(is_paid, F.floor(F.col("total_amount")).cast("bigint")),
         }
     )
+    j = cut_lineage(t.spark, j)
     outcomes = j.select(
         "request_id", "seq", "invoice_id", "outcome", "new_status", "donation_amount", "points_awarded"
     )

@@ -253,3 +253,88 @@ def register_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.update_profiles(load_tables(spark, folder))[0]
+
+
+def _snapshot_root(spark: SparkSession, folder: str) -> str:
+    import hashlib
+
+    from rxflow.plans.checkpoints import checkpoint_dir
+
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/snapshots-{tag}"
+
+
+def write_snapshot(spark: SparkSession, folder: str, version: str = "v000001", root: str | None = None) -> DataFrame:
+    """Write the eleven state tables as one complete version; returns per-table row counts."""
+    from rxflow.sources.snapshots import write_snapshot as write
+    from rxflow.sources.tables import STATE_TABLES
+
+    return write(load_tables(spark, folder), root or _snapshot_root(spark, folder), version, STATE_TABLES)
+
+
+def _scratch(spark: SparkSession, what: str) -> str:
+    import uuid
+
+    from rxflow.plans.checkpoints import checkpoint_dir
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{what}-{uuid.uuid4().hex[:12]}"
+
+
+def registration_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-up bursts per client and hour, computed by a stream over the request log."""
+    from rxflow.streaming import bursts
+    from rxflow.sources.tables import table_path
+
+    work = _scratch(spark, "registration-bursts")
+    report = bursts.registration_bursts(bursts.request_stream(spark, table_path(folder, "api_requests")))
+    bursts.run_report(report, f"{work}/out", f"{work}/checkpoint")
+    return bursts.read_report(spark, f"{work}/out", "attempts")
+
+
+def failed_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed log-in bursts per client and quarter hour, from a stream joined to the accounts."""
+    from rxflow.streaming import bursts
+    from rxflow.sources.tables import table_path
+
+    work = _scratch(spark, "failed-login-bursts")
+    t = load_tables(spark, folder)
+    report = bursts.failed_login_bursts(bursts.request_stream(spark, table_path(folder, "api_requests")), t.users)
+    bursts.run_report(report, f"{work}/out", f"{work}/checkpoint")
+    return bursts.read_report(spark, f"{work}/out", "failures")
+
+
+def _run_request_stream(spark: SparkSession, folder: str, kinds: tuple[str, ...], what: str) -> str:
+    from rxflow.sources.tables import table_path
+    from rxflow.streaming import apply
+
+    work = _scratch(spark, what)
+    apply.run_to_end(spark, table_path(folder, "api_requests"), folder, f"{work}/state", f"{work}/checkpoint", kinds)
+    return f"{work}/state"
+
+
+def payment_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments applied by a stream over the request log; one outcome row per payment request."""
+    from rxflow.streaming import apply
+
+    root = _run_request_stream(spark, folder, ("payment",), "payment-stream")
+    return apply.payment_outcome_columns(apply.outcomes(spark, root, "payment"))
+
+
+def order_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders admitted by a stream over the request log; one outcome row per order request."""
+    from rxflow.streaming import apply
+
+    root = _run_request_stream(spark, folder, ("order",), "order-stream")
+    return apply.order_outcome_columns(apply.outcomes(spark, root, "order"))
+
+
+def apply_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders then payments per micro-batch; the outcome of every applied request with its kind."""
+    from rxflow.streaming import apply
+
+    root = _run_request_stream(spark, folder, ("order", "payment"), "request-stream")
+    orders_out = apply.outcomes(spark, root, "order").select("request_id", "seq", F.lit("order").alias("kind"), "outcome")
+    payments_out = apply.outcomes(spark, root, "payment").select(
+        "request_id", "seq", F.lit("payment").alias("kind"), "outcome"
+    )
+    return orders_out.unionByName(payments_out)
