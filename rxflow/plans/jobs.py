@@ -338,3 +338,18 @@ def apply_request_stream(spark: SparkSession, folder: str) -> DataFrame:
         "request_id", "seq", F.lit("payment").alias("kind"), "outcome"
     )
     return orders_out.unionByName(payments_out)
+
+
+def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of every table after replaying the whole request log."""
+    from rxflow.plans import replay
+
+    return replay.row_counts(replay.replay_request_log(load_tables(spark, folder)))
+
+
+def loyalty_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Points ledger from the log's orders and payments, newest first, with entry types."""
+    from rxflow.plans import replay
+
+    t = load_tables(spark, folder)
+    return reports.loyalty_history(replay.points_ledger(t), t.users)
