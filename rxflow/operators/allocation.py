@@ -138,8 +138,5 @@ def check_stock(api_requests: DataFrame, inventory: DataFrame) -> DataFrame:
         F.coalesce(F.col("f.status"), F.lit("ok")).alias("status"),
         F.col("f.medicine_id").alias("medicine_id"),
         F.col("f.requested").alias("requested"),
-        F.when(F.col("f.status") == "insufficient_stock", F.col("f.available"))
-        .when(F.col("f.status") == "not_in_inventory", F.lit(None))
-        .cast("int")
-        .alias("available"),
+        F.col("f.available").cast("int").alias("available"),
     )

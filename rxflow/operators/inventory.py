@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rxflow.functions.columns import blank_to_null, iso_date, stock_band, truthy_number
 from rxflow.operators.feeds import clean_inventory_feed
 from rxflow.operators.prefix import consecutive_ids
+from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests as rq
 from rxflow.sources.tables import Tables
 
@@ -34,13 +35,16 @@ def admin_submissions(t: Tables, api_requests: DataFrame | None = None) -> DataF
     api = t.api_requests if api_requests is None else api_requests
     feed = clean_inventory_feed(api)
     admins = t.users.filter(F.col("role") == ADMIN).select("user_id")
-    return feed.join(admins, "user_id", "left_semi").withColumn(
+    subs = feed.join(admins, "user_id", "left_semi").withColumn(
         "supplier_id", F.when(F.col("supplier_id") != 0, F.col("supplier_id"))
     )
+    # Read several times downstream: parse the bodies once.
+    return cut_lineage(t.spark, subs)
 
 
 def assign_medicine_ids(requests: DataFrame, inventory: DataFrame, medicines: DataFrame) -> DataFrame:
     """Give requests without a medicine id new ids above every existing and requested id, in seq order."""
+    requests = cut_lineage(requests.sparkSession, requests)
     top = (
         inventory.select(F.col("medicine_id").alias("x"))
         .unionByName(medicines.select(F.col("id").alias("x")))
@@ -112,9 +116,12 @@ def upsert_supplier_prices(links: DataFrame, medicine_suppliers: DataFrame) -> D
     return kept.unionByName(last)
 
 
-def upsert_inventory(t: Tables, api_requests: DataFrame | None = None) -> InventoryChange:
+def upsert_inventory(
+    t: Tables, api_requests: DataFrame | None = None, submissions: DataFrame | None = None
+) -> InventoryChange:
     """Merge admin stock submissions by medicine id, creating catalog stubs and supplier links."""
-    subs = admin_submissions(t, api_requests).filter(F.col("mode") == "upsert")
+    subs = admin_submissions(t, api_requests) if submissions is None else submissions
+    subs = subs.filter(F.col("mode") == "upsert")
     quarantine = subs.filter(F.col("reject_reason").isNotNull())
     ok = subs.filter(F.col("reject_reason").isNull())
     applied = assign_medicine_ids(ok, t.inventory, t.medicines)
@@ -129,9 +136,12 @@ def upsert_inventory(t: Tables, api_requests: DataFrame | None = None) -> Invent
     return InventoryChange(tables, applied, quarantine)
 
 
-def update_inventory(t: Tables, api_requests: DataFrame | None = None) -> InventoryChange:
+def update_inventory(
+    t: Tables, api_requests: DataFrame | None = None, submissions: DataFrame | None = None
+) -> InventoryChange:
     """Admin edits by path id: overwrite existing rows only, reprice the catalog, upsert supplier links."""
-    subs = admin_submissions(t, api_requests).filter(F.col("mode") == "update")
+    subs = admin_submissions(t, api_requests) if submissions is None else submissions
+    subs = subs.filter(F.col("mode") == "update")
     quarantine = subs.filter(F.col("reject_reason").isNotNull())
     ok = subs.filter(F.col("reject_reason").isNull()).withColumns(
         {"medicine_name": blank_to_null("medicine_name"), "category": blank_to_null("category")}

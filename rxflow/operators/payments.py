@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.operators.prefix import append_with_ids
+from rxflow.operators.prefix import append_with_ids, running_last, seq_chunk
 from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests as rq
 from rxflow.sources.tables import Tables
@@ -83,14 +83,16 @@ def settle_payments(t: Tables, api_requests: DataFrame | None = None) -> Payment
         .otherwise("status_set")
     )
     j = j.withColumn("outcome", outcome)
-    # Status in force before a refused first payment: the last overwrite before it, else the stored one.
-    last_set = F.last(F.when(F.col("outcome") == "status_set", F.col("requested")), ignorenulls=True).over(
-        Window.partitionBy("invoice_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    # Status in force before a refused first payment: the last overwrite before it, else the stored
+    # one (chunked forward fill, so an invoice with very many requests is still spread over tasks).
+    j = running_last(
+        j, ["invoice_id"], "seq", seq_chunk("seq"),
+        {"last_set": F.when(F.col("outcome") == "status_set", F.col("requested"))},
     )
     new_status = (
         F.when(F.col("outcome").isin("paid", "unchanged", "rejected_final"), F.lit(PAID))
         .when(F.col("outcome") == "status_set", F.col("requested"))
-        .when(F.col("outcome") == "donation_exists", F.coalesce(last_set, F.col("stored")))
+        .when(F.col("outcome") == "donation_exists", F.coalesce(F.col("last_set"), F.col("stored")))
     )
     is_paid = F.col("outcome") == "paid"
     j = j.withColumns(

@@ -70,6 +70,21 @@ def low_batch_alerts(t: Tables, as_of: str | datetime, threshold: float = 0.4) -
     )
 
 
+def append_low_batch_alerts(medicine_alerts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The alert table with ``alerts`` appended under fresh consecutive alert ids (by lot id).
+
+    Earlier alerts are kept; nothing is de-duplicated, as the stock alert procedure does.
+    """
+    from rxflow.operators.prefix import consecutive_ids, seq_chunk
+
+    rows = alerts.select("batch_id", "medicine_id", "alert_date", "quantity", "alert_message")
+    base = medicine_alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0)).cast("bigint").alias("_base"))
+    numbered = consecutive_ids(
+        rows.crossJoin(F.broadcast(base)), "alert_id", ["batch_id"], F.col("_base"), seq_chunk("batch_id")
+    )
+    return medicine_alerts.unionByName(numbered.select(*medicine_alerts.columns))
+
+
 LOW_BATCH_ALERTS_SQL = """
 SELECT batch_id, medicine_id, quantity, TIMESTAMP '2026-07-01 00:00:00' AS alert_date,
        'Low stock alert: Quantity below 40% of capacity' AS alert_message

@@ -223,8 +223,9 @@ def backfill_medicines(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    upserts = inventory.upsert_inventory(t).applied
-    updates = inventory.update_inventory(t).applied
+    submissions = inventory.admin_submissions(t)
+    upserts = inventory.upsert_inventory(t, submissions=submissions).applied
+    updates = inventory.update_inventory(t, submissions=submissions).applied
     links = upserts.select("medicine_id", "supplier_id", "seq", "price").unionByName(
         updates.select("medicine_id", "supplier_id", "seq", "price")
     ).filter(F.col("supplier_id").isNotNull())

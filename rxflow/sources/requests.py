@@ -67,7 +67,7 @@ FORM_TYPE = "application/x-www-form-urlencoded"
 _FORM_PATTERN = r"^[^&=]+=[^&=]*(&[^&=]+=[^&=]*)*\z"
 
 
-def _route_predicate(kind: str) -> Column:
+def route_predicate(kind: str) -> Column:
     _, method, pattern, has_id, _ = _ROUTE_BY_KIND[kind]
     method_ok = F.col("method") == method
     if not has_id:
@@ -80,7 +80,7 @@ def route_kind() -> Column:
     """The request kind from method and exact path; ``other`` when no route matches."""
     expr = None
     for kind, *_ in ROUTES:
-        cond = _route_predicate(kind)
+        cond = route_predicate(kind)
         expr = F.when(cond, F.lit(kind)) if expr is None else expr.when(cond, F.lit(kind))
     return expr.otherwise(F.lit("other"))
 
@@ -93,7 +93,7 @@ def route_target_id() -> Column:
 
 def of_kinds(requests: DataFrame, *kinds: str) -> DataFrame:
     """Requests of the given kinds, each request once (redelivered copies dropped)."""
-    cond = reduce(lambda a, b: a | b, (_route_predicate(k) for k in kinds))
+    cond = reduce(lambda a, b: a | b, (route_predicate(k) for k in kinds))
     return requests.filter(cond).dropDuplicates(["request_id"])
 
 

@@ -34,6 +34,12 @@ ORDER_TABLES = (
 )
 PAYMENT_TABLES = ("invoices", "donations", "reward_points", "users")
 OUTCOMES = {"order": "order_outcomes", "payment": "payment_outcomes"}
+OUTCOME_SCHEMAS = {
+    "order": "request_id string, seq bigint, user_id bigint, outcome string, net_total decimal(10,2), "
+    "invoice_status string",
+    "payment": "request_id string, seq bigint, invoice_id bigint, outcome string, new_status string, "
+    "donation_amount decimal(18,2), points_awarded bigint",
+}
 
 
 def version_name(batch_id: int) -> str:
@@ -78,7 +84,7 @@ def start_request_stream(
 ):
     """Start the stream that applies ``kinds`` of requests into the snapshot store at ``root``."""
     store = SnapshotStore(spark, root, base_folder)
-    cond = reduce(lambda a, b: a | b, (rq._route_predicate(k) for k in kinds))
+    cond = reduce(lambda a, b: a | b, (rq.route_predicate(k) for k in kinds))
     requests = (
         request_stream(spark, source, max_files_per_trigger)
         .filter(cond)
@@ -99,7 +105,7 @@ def outcomes(spark: SparkSession, root: str, kind: str) -> DataFrame:
     name = OUTCOMES[kind]
     paths = [f"{store.root}/{v}/{name}" for v in store.versions() if name in store.tables_in(v)]
     if not paths:
-        raise LookupError(f"no {name} committed under {root}")
+        return spark.createDataFrame([], OUTCOME_SCHEMAS[kind])
     return spark.read.parquet(*paths)
 
 

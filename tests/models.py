@@ -225,3 +225,26 @@ def serial_profiles(folder):
         o = "updated" if u["email"] is not None and pharm.get(fold(u["email"])) else "pharmacy_not_found"
         out[r["request_id"]] = (r["seq"], r["user_id"], o, u["email"], u["full_name"])
     return out
+
+
+def serial_check_stock(folder):
+    stock = {i["medicine_id"]: i["current_stock"] for i in table(folder, "inventory")}
+    out = {}
+    for r in requests_of(folder, "POST", "/api/orders"):
+        items = order_items(parse_body(r["content_type"], r["body"]))
+        if not items:
+            continue
+        per_med, first = {}, {}
+        for line_no, mid, qty, _ in items:
+            per_med[mid] = per_med.get(mid, 0) + qty
+            first.setdefault(mid, line_no)
+        result = ("ok", None, None, None)
+        for mid in sorted(per_med, key=lambda m: first[m]):
+            if mid not in stock:
+                result = ("not_in_inventory", mid, per_med[mid], 0)
+                break
+            if per_med[mid] > (stock[mid] or 0):
+                result = ("insufficient_stock", mid, per_med[mid], stock[mid] or 0)
+                break
+        out[r["request_id"]] = result
+    return out

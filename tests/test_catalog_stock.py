@@ -27,3 +27,18 @@ CASES = [
 def test_matches_reference_sql(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_low_batch_alerts_append_with_fresh_ids(spark, sf_small):
+    from rxflow.sources.tables import load_tables
+
+    t = load_tables(spark, sf_small)
+    alerts = stock.low_batch_alerts(t, jobs.DEFAULT_AS_OF)
+    once = stock.append_low_batch_alerts(t.medicine_alerts, alerts)
+    twice = stock.append_low_batch_alerts(once, alerts)
+    n = alerts.count()
+    ids = sorted(r.alert_id for r in twice.collect())
+    assert ids == list(range(1, 2 * n + 1))
+    first = {r.alert_id: r.medicine_id for r in once.collect()}
+    by_batch = sorted(alerts.collect(), key=lambda r: r.batch_id)
+    assert [first[i + 1] for i in range(n)] == [r.medicine_id for r in by_batch]

@@ -3,7 +3,7 @@
 import pytest
 
 from rxflow.plans import jobs
-from tests.models import serial_fefo, serial_orders
+from tests.models import serial_check_stock, serial_fefo, serial_orders
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
@@ -22,3 +22,10 @@ def test_place_orders_matches_serial_model(spark, request, which):
     assert set(got) == set(want)
     bad = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not bad, list(bad.items())[:5]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_check_stock_matches_serial_model(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {r.request_id: tuple(r)[1:] for r in jobs.check_stock(spark, folder).collect()}
+    assert got == serial_check_stock(folder)
