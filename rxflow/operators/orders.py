@@ -170,7 +170,10 @@ def book_orders(t: Tables, run: OrderRun) -> Tables:
     """Apply accepted orders: new orders, lines and invoices with fresh consecutive ids,
     stock and lot units taken (lots first-expiry-first-out), points debited with a ledger row.
     """
-    accepted = run.accepted_orders.withColumn("order_date", F.to_date("ts"))
+    # The request's UTC calendar day, whatever the session time zone.
+    accepted = run.accepted_orders.withColumn(
+        "order_date", F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ts")))
+    )
     purchase_orders, numbered = append_with_ids(
         t.purchase_orders,
         accepted.select(
