@@ -132,8 +132,22 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
     candidates = checked.filter(~F.col("post_static"))
     decisions = admit(spark, candidates.select("seq"), demands, capacities)
 
-    # Reasons: replay the checks against the units used by earlier accepted orders.
-    used = accepted_before(demands.join(capacities, ["rtype", "rid"], "left"), decisions)
+    # Reasons: replay the checks against the units used by earlier accepted orders. Only a
+    # resource where all candidate demand plus the largest single demand tops the capacity
+    # can fail any check, so the running sums skip every other resource.
+    candidate_total = demands.join(candidates.select("seq"), "seq", "left_semi").groupBy("rtype", "rid").agg(
+        F.sum("demand").alias("total")
+    )
+    at_risk = (
+        demands.groupBy("rtype", "rid").agg(F.max("demand").alias("largest"))
+        .join(candidate_total, ["rtype", "rid"], "left")
+        .join(capacities, ["rtype", "rid"], "left")
+        .filter(
+            F.coalesce(F.col("total"), F.lit(0)) + F.col("largest") > F.coalesce(F.col("capacity"), F.lit(0))
+        )
+        .select("rtype", "rid", "capacity")
+    )
+    used = accepted_before(demands.join(at_risk, ["rtype", "rid"], "inner"), decisions)
     over = F.col("used") + F.col("demand") > F.coalesce(F.col("capacity"), F.lit(0))
     fails = used.groupBy("seq").agg(
         *[F.max((over & (F.col("rtype") == r)).cast("int")).alias(f"{r}_fail") for r in (POINTS, STOCK, LOTS)]
