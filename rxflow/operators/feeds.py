@@ -137,9 +137,6 @@ def clean_inventory_feed(api_requests: DataFrame) -> DataFrame:
         .when(upsert & is_blank(name), "missing_name")
         .when(~is_blank(stock_text) & stock.isNull(), "bad_stock")
         .alias("reject_reason"),
-        F.when(is_blank(rq.field("Price")), F.lit(None).cast("string"))
-        .otherwise(rq.field("Price"))
-        .alias("price_text"),
     )
     return out
 

@@ -24,10 +24,6 @@ from rxflow.sources.tables import Tables
 ADMIN = "admin"
 STUB_DESCRIPTION = "Inventory item: "
 DEFAULT_COMPANY_ID = 1
-INVENTORY_COLUMNS = (
-    "medicine_id", "medicine_name", "category", "current_stock", "expiry_date", "status",
-    "total_quantity", "supplier_id",
-)
 
 
 def admin_submissions(t: Tables, api_requests: DataFrame | None = None) -> DataFrame:
