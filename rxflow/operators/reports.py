@@ -363,9 +363,9 @@ def order_documents(t: Tables) -> DataFrame:
     return docs.select("order_id", document.alias("document"))
 
 
-def write_order_documents(documents: DataFrame, path: str) -> None:
-    """Write the documents as JSON lines (one order per line)."""
-    documents.select("document").write.mode("overwrite").text(path)
+def write_order_documents(documents: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the documents as JSON lines (one order per line) under a new ``path``."""
+    documents.select("document").write.mode(mode).text(path)
 
 
 def table_row_counts(t: Tables, names: tuple[str, ...] | None = None) -> DataFrame:

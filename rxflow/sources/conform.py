@@ -48,7 +48,7 @@ def conform_report(old_tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_conformed(old_tables: dict[str, DataFrame], folder: str) -> None:
+def write_conformed(old_tables: dict[str, DataFrame], folder: str, mode: str = "errorifexists") -> None:
     """Write each conformed table as ``<folder>/<table>.parquet`` with the current schema."""
     for table, df in old_tables.items():
-        conform_schema(df, table).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{table}.parquet")
+        conform_schema(df, table).write.mode(mode).parquet(f"{folder.rstrip('/')}/{table}.parquet")

@@ -11,8 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def export_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as JSON lines files under ``path``, keeping null fields."""
+def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as JSON lines files under ``path``, keeping null fields.
+
+    An existing ``path`` is an error unless the caller chooses another ``mode``.
+    """
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 

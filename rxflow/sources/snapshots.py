@@ -1,10 +1,12 @@
 """Versioned snapshots: many tables written as one atomically visible version.
 
-A version is a folder ``<root>/<version>/`` holding one Parquet dataset per
-table written in that version, and a ``_COMPLETE`` marker written last.
-Readers only see versions with a marker, so a crash mid-write leaves the
-previous state in force. Writing a version that is already complete changes
-nothing, which makes replays and restarted stream batches harmless.
+A version is a folder ``<root>/<version>/``. Each attempt to write it puts
+one Parquet dataset per table under a fresh ``<attempt>/`` subfolder and
+then creates the marker ``_COMPLETE-<attempt>`` last. Readers only see
+versions with a marker, and only the attempt it names, so a crash mid-write
+leaves the previous state in force and nothing is ever overwritten or
+deleted. Writing a version that is already complete changes nothing, which
+makes replays and restarted stream batches harmless.
 
 A version may hold only the tables it changed; reading resolves each table
 from the newest complete version that has it, else from the base folder of
@@ -14,6 +16,7 @@ HDFS, S3 or any other cluster store. One writer per root is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +38,35 @@ class SnapshotStore:
     def _path(self, *parts: str):
         return self._Path("/".join([self.root, *parts]))
 
+    def attempt(self, version: str) -> str | None:
+        """The attempt folder a complete version's marker names, else None."""
+        folder = self._path(version)
+        if not self._fs.exists(folder):
+            return None
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith(MARKER + "-"):
+                return name[len(MARKER) + 1:]
+        return None
+
     def versions(self) -> list[str]:
         """Complete versions, oldest first (versions sort by name)."""
         root = self._path()
         if not self._fs.exists(root):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if self._fs.exists(self._path(n, MARKER)))
+        return sorted(n for n in names if self.attempt(n) is not None)
 
     def is_complete(self, version: str) -> bool:
-        return self._fs.exists(self._path(version, MARKER))
+        return self.attempt(version) is not None
 
     def tables_in(self, version: str) -> list[str]:
+        attempt = self.attempt(version)
+        if attempt is None:
+            return []
         return sorted(
             s.getPath().getName()
-            for s in self._fs.listStatus(self._path(version))
+            for s in self._fs.listStatus(self._path(version, attempt))
             if s.isDirectory()
         )
 
@@ -57,8 +74,9 @@ class SnapshotStore:
         for version in reversed(self.versions()):
             if upto is not None and version > upto:
                 continue
-            if self._fs.exists(self._path(version, name)):
-                return f"{self.root}/{version}/{name}"
+            attempt = self.attempt(version)
+            if self._fs.exists(self._path(version, attempt, name)):
+                return f"{self.root}/{version}/{attempt}/{name}"
         return None
 
     def read(self, name: str, upto: str | None = None) -> DataFrame:
@@ -82,9 +100,10 @@ class SnapshotStore:
         """Write ``frames`` as ``version`` and mark it complete; False if it already was."""
         if self.is_complete(version):
             return False
+        attempt = uuid.uuid4().hex
         for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{version}/{name}")
-        self._fs.create(self._path(version, MARKER), True).close()
+            df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{attempt}/{name}")
+        self._fs.create(self._path(version, f"{MARKER}-{attempt}"), False).close()
         return True
 
 

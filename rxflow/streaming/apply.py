@@ -103,7 +103,7 @@ def outcomes(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """All outcome rows of ``kind`` committed so far, across versions."""
     store = SnapshotStore(spark, root)
     name = OUTCOMES[kind]
-    paths = [f"{store.root}/{v}/{name}" for v in store.versions() if name in store.tables_in(v)]
+    paths = [f"{store.root}/{v}/{store.attempt(v)}/{name}" for v in store.versions() if name in store.tables_in(v)]
     if not paths:
         return spark.createDataFrame([], OUTCOME_SCHEMAS[kind])
     return spark.read.parquet(*paths)

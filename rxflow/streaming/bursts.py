@@ -14,6 +14,8 @@ stream ends, which append mode would never emit.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +94,11 @@ def run_report(report: DataFrame, out_path: str, checkpoint: str) -> None:
     """Run a windowed report stream to the end of its input, writing changed windows per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        # A fresh folder per attempt: a re-run batch writes the same rows again and the
+        # reader keeps one row per window, so nothing needs to be overwritten.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+            f"{out_path}/{batch_id:012d}-{uuid.uuid4().hex}"
+        )
 
     query = (
         report.writeStream.outputMode("update")
@@ -113,7 +119,7 @@ def read_report(spark: SparkSession, out_path: str, count_name: str) -> DataFram
     """The newest row per (client, window) written by ``run_report``."""
     schema = REPORT_SCHEMA.format(count=count_name)
     try:
-        rows = spark.read.schema(schema).parquet(out_path)
+        rows = spark.read.schema(schema).parquet(f"{out_path}/*")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise

@@ -21,7 +21,7 @@ def test_incomplete_version_is_invisible_and_recommit_is_noop(spark, sf_small):
     assert not store.commit("000001", {"inventory": t.inventory})
     assert store.read("inventory").count() == 3
     assert store.commit("000002", {"inventory": t.inventory.limit(2)})
-    assert os.path.exists(os.path.join(root, "000002", MARKER))
+    assert any(f.startswith(MARKER + "-") for f in os.listdir(os.path.join(root, "000002")))
     assert store.read("inventory").count() == 2
     assert store.read("inventory", upto="000001").count() == 3
 
