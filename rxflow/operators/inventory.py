@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.functions.columns import blank_to_null, iso_date, stock_band, truthy_number
+from rxflow.functions.columns import blank_to_null, iso_date, is_blank, stock_band, truthy_number
 from rxflow.operators.feeds import clean_inventory_feed
 from rxflow.operators.prefix import consecutive_ids
 from rxflow.plans.checkpoints import cut_lineage
@@ -139,9 +139,11 @@ def update_inventory(
     subs = admin_submissions(t, api_requests) if submissions is None else submissions
     subs = subs.filter(F.col("mode") == "update")
     quarantine = subs.filter(F.col("reject_reason").isNotNull())
-    ok = subs.filter(F.col("reject_reason").isNull()).withColumns(
-        {"medicine_name": blank_to_null("medicine_name"), "category": blank_to_null("category")}
-    )
+    blank_as_null = {
+        c: F.when(is_blank(c), F.lit(None).cast("string")).otherwise(F.col(c))
+        for c in ("medicine_name", "category")
+    }
+    ok = subs.filter(F.col("reject_reason").isNull()).withColumns(blank_as_null)
     winners = _merge_rows(_last_per_id(ok.select(
         "medicine_id", "seq", "medicine_name", "category", "current_stock", "expiry_date", "supplier_id"
     )))

@@ -248,3 +248,85 @@ def serial_check_stock(folder):
                 break
         out[r["request_id"]] = result
     return out
+
+
+def _band(stock):
+    if stock is None or stock <= 0:
+        return "out-of-stock"
+    return "critical" if stock <= 20 else "low" if stock <= 40 else "normal"
+
+
+def _inventory_requests(folder, method, pattern):
+    from tests.test_feeds import blank, iso, leading_decimal, leading_int
+
+    admins = {u["user_id"] for u in table(folder, "users") if u["role"] == "admin"}
+    out = []
+    for r in sorted(requests_of(folder, method, pattern), key=lambda r: r["seq"]):
+        if r["user_id"] not in admins:
+            continue
+        f = parse_body(r["content_type"], r["body"])
+        if f is None:
+            continue
+        g = f.get
+        stock_text = g("CurrentStock")
+        stock = 0 if blank(stock_text) else leading_int(stock_text)
+        if stock is None or (method == "POST" and blank(g("MedicineName"))):
+            continue
+        sup = None if blank(g("SupplierID")) else number(g("SupplierID"), "int")
+        price = leading_decimal(g("Price"))
+        out.append(dict(
+            seq=r["seq"], path=r["path"], mid=truthy(g("MedicineID"), "int"), name=g("MedicineName"),
+            category=g("Category"), stock=stock, expiry=iso(g("ExpiryDate")), supplier=sup or None,
+            price=price if price is not None else Decimal("0.00"),
+        ))
+    return out
+
+
+def serial_upserts(folder):
+    from tests.test_feeds import blank
+
+    inv = {i["medicine_id"]: i for i in table(folder, "inventory")}
+    meds = {m["id"] for m in table(folder, "medicines")}
+    companies = [c["company_id"] for c in table(folder, "companies")]
+    company = min(companies) if companies else 1
+    reqs = _inventory_requests(folder, "POST", "/api/inventory")
+    top = max([*inv, *meds, *[q["mid"] for q in reqs if q["mid"]]] or [0])
+    stubs, links = {}, {}
+    for q in reqs:
+        if q["mid"] is None:
+            top += 1
+            q["mid"] = top
+        inv[q["mid"]] = dict(
+            medicine_id=q["mid"], medicine_name=q["name"],
+            category="General" if blank(q["category"]) else q["category"],
+            current_stock=q["stock"], expiry_date=q["expiry"], status=_band(q["stock"]),
+            total_quantity=q["stock"], supplier_id=q["supplier"],
+        )
+        if q["mid"] not in meds and q["mid"] not in stubs:
+            stubs[q["mid"]] = (q["mid"], q["name"], "Inventory item: " + q["name"], company, q["price"], None, None)
+        if q["supplier"]:
+            links[(q["mid"], q["supplier"])] = q["price"]
+    cols = ("medicine_id", "medicine_name", "category", "current_stock", "expiry_date", "status",
+            "total_quantity", "supplier_id")
+    return {tuple(v[c] for c in cols) for v in inv.values()}, set(stubs.values()), links
+
+
+def serial_updates(folder):
+    from tests.test_feeds import blank
+
+    inv = {i["medicine_id"]: i for i in table(folder, "inventory")}
+    links = {}
+    for q in _inventory_requests(folder, "PUT", "/api/inventory/[0-9]+"):
+        mid = int(q["path"].rsplit("/", 1)[1])
+        if mid in inv:
+            inv[mid] = dict(
+                medicine_id=mid, medicine_name=None if blank(q["name"]) else q["name"],
+                category=None if blank(q["category"]) else q["category"],
+                current_stock=q["stock"], expiry_date=q["expiry"], status=_band(q["stock"]),
+                total_quantity=q["stock"], supplier_id=q["supplier"],
+            )
+        if q["supplier"]:
+            links[(mid, q["supplier"])] = q["price"]
+    cols = ("medicine_id", "medicine_name", "category", "current_stock", "expiry_date", "status",
+            "total_quantity", "supplier_id")
+    return {tuple(v[c] for c in cols) for v in inv.values()}, links

@@ -97,3 +97,31 @@ def test_add_and_delete_medicines(base):
         "r8": ("deleted", 2), "r9": ("not_found", 0)}
     assert cascade.order_items.count() == 0 and cascade.inventory.count() == 0
     assert cascade.medicine_suppliers.count() == 0 and cascade.medicines.count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_upserts_and_edits_match_serial_model(spark, request, which):
+    from rxflow.plans import jobs
+    from rxflow.sources.tables import load_tables
+    from tests.models import serial_updates, serial_upserts, table
+
+    folder = request.getfixturevalue(which)
+    want_inv, want_stubs, up_links = serial_upserts(folder)
+    assert {tuple(r) for r in jobs.upsert_inventory(spark, folder).collect()} == want_inv
+    assert {tuple(r) for r in jobs.backfill_medicines(spark, folder).collect()} == want_stubs
+    want_upd, upd_links = serial_updates(folder)
+    assert {tuple(r) for r in jobs.update_inventory(spark, folder).collect()} == want_upd
+    # Supplier links: stored rows, then upserts and edits merged in seq order (last wins per pair).
+    links = {(r["medicine_id"], r["supplier_id"]): r["supply_price"] for r in table(folder, "medicine_suppliers")}
+    t = load_tables(spark, folder)
+    subs = inventory.admin_submissions(t)
+    merged = sorted(
+        [(r.seq, r.medicine_id, r.supplier_id, r.price) for r in
+         inventory.upsert_inventory(t, submissions=subs).applied.collect() if r.supplier_id]
+        + [(r.seq, r.medicine_id, r.supplier_id, r.price) for r in
+           inventory.update_inventory(t, submissions=subs).applied.collect() if r.supplier_id]
+    )
+    for _, mid, sup, price in merged:
+        links[(mid, sup)] = price
+    got = {(r.medicine_id, r.supplier_id): r.supply_price for r in jobs.upsert_supplier_prices(spark, folder).collect()}
+    assert got == links
