@@ -330,3 +330,42 @@ def serial_updates(folder):
     cols = ("medicine_id", "medicine_name", "category", "current_stock", "expiry_date", "status",
             "total_quantity", "supplier_id")
     return {tuple(v[c] for c in cols) for v in inv.values()}, links
+
+
+def serial_medicine_changes(folder):
+    users = {u["user_id"] for u in table(folder, "users")}
+    companies = {c["company_id"] for c in table(folder, "companies")}
+    meds = {m["id"] for m in table(folder, "medicines")}
+    lines = {}
+    for li in table(folder, "order_items"):
+        lines[li["medicine_id"]] = lines.get(li["medicine_id"], 0) + 1
+    adds, added = {}, set()
+    for r in sorted(requests_of(folder, "POST", "/api/medicines"), key=lambda r: r["seq"]):
+        if r["user_id"] not in users:
+            continue
+        f = parse_body(r["content_type"], r["body"])
+        if f is None:
+            adds[r["request_id"]] = (r["seq"], None, "malformed")
+            continue
+        mid, company, price = truthy(f.get("ID"), "int"), truthy(f.get("CompanyID"), "int"), truthy(f.get("Price"), "dec")
+        if mid is None or not f.get("Name") or company is None or price is None:
+            outcome = "missing_field"
+        elif company not in companies:
+            outcome = "unknown_company"
+        elif mid in meds or mid in added:
+            outcome = "duplicate_id"
+        else:
+            outcome = "added"
+            added.add(mid)
+        adds[r["request_id"]] = (r["seq"], mid, outcome)
+    deletes, gone = {}, set()
+    for r in sorted(requests_of(folder, "DELETE", "/api/medicines/[0-9]+"), key=lambda r: r["seq"]):
+        if r["user_id"] not in users:
+            continue
+        mid = int(r["path"].rsplit("/", 1)[1])
+        if mid in meds and mid not in gone:
+            gone.add(mid)
+            deletes[r["request_id"]] = (r["seq"], mid, "deleted", lines.get(mid, 0))
+        else:
+            deletes[r["request_id"]] = (r["seq"], mid, "not_found", 0)
+    return adds, deletes

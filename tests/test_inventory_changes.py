@@ -125,3 +125,14 @@ def test_upserts_and_edits_match_serial_model(spark, request, which):
         links[(mid, sup)] = price
     got = {(r.medicine_id, r.supplier_id): r.supply_price for r in jobs.upsert_supplier_prices(spark, folder).collect()}
     assert got == links
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_medicine_adds_and_deletes_match_serial_model(spark, request, which):
+    from rxflow.plans import jobs
+    from tests.models import serial_medicine_changes
+
+    folder = request.getfixturevalue(which)
+    adds, deletes = serial_medicine_changes(folder)
+    assert {r.request_id: (r.seq, r.medicine_id, r.outcome) for r in jobs.add_medicines(spark, folder).collect()} == adds
+    assert {r.request_id: tuple(r)[1:] for r in jobs.delete_medicines(spark, folder).collect()} == deletes
