@@ -180,9 +180,13 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
     return OrderRun(outcomes, accepted_orders, accepted_lines)
 
 
-def book_orders(t: Tables, run: OrderRun) -> Tables:
+def book_orders(t: Tables, run: OrderRun, new_rows: dict[str, DataFrame] | None = None) -> Tables:
     """Apply accepted orders: new orders, lines and invoices with fresh consecutive ids,
     stock and lot units taken (lots first-expiry-first-out), points debited with a ledger row.
+
+    When ``new_rows`` is given it receives, per table that only grows, just the
+    rows appended (``purchase_orders``, ``order_items``, ``invoices``,
+    ``reward_points``), so callers can store them without rewriting the table.
     """
     # The request's UTC calendar day, whatever the session time zone.
     accepted = run.accepted_orders.withColumn(
@@ -198,7 +202,7 @@ def book_orders(t: Tables, run: OrderRun) -> Tables:
         ["seq"],
     )
     keys = numbered.select("seq", "order_id")
-    invoices, _ = append_with_ids(
+    invoices, new_invoices = append_with_ids(
         t.invoices,
         accepted.join(keys, "seq").select(
             "seq", "order_id", F.col("order_date").alias("invoice_date"),
@@ -207,7 +211,7 @@ def book_orders(t: Tables, run: OrderRun) -> Tables:
         "invoice_id",
         ["seq"],
     )
-    order_items, _ = append_with_ids(
+    order_items, new_items = append_with_ids(
         t.order_items,
         run.accepted_lines.join(keys, "seq").select(
             "seq", "line_no", "order_id", "medicine_id", "quantity", "unit_price"
@@ -242,7 +246,7 @@ def book_orders(t: Tables, run: OrderRun) -> Tables:
         ]
     )
     redeemed = accepted.filter(F.col("points").isNotNull()).join(keys, "seq")
-    ledger, _ = append_with_ids(
+    ledger, new_ledger = append_with_ids(
         t.reward_points,
         redeemed.select(
             "seq", "user_id", "order_id", F.lit(0).cast("bigint").alias("points_earned"),
@@ -262,6 +266,12 @@ def book_orders(t: Tables, run: OrderRun) -> Tables:
             for c in t.users.columns
         ]
     )
+    if new_rows is not None:
+        for name, rows in (
+            ("purchase_orders", numbered), ("invoices", new_invoices), ("order_items", new_items),
+            ("reward_points", new_ledger),
+        ):
+            new_rows[name] = rows.select(*t[name].columns)
     return t.replace(
         purchase_orders=purchase_orders, invoices=invoices, order_items=order_items,
         inventory=inventory, medicine_batches=batches, reward_points=ledger, users=users,

@@ -112,8 +112,12 @@ def settle_payments(t: Tables, api_requests: DataFrame | None = None) -> Payment
     return PaymentRun(outcomes, paid)
 
 
-def book_payments(t: Tables, run: PaymentRun) -> Tables:
-    """Write the effects: invoice statuses, one donation per paid invoice, ledger rows, balances."""
+def book_payments(t: Tables, run: PaymentRun, new_rows: dict[str, DataFrame] | None = None) -> Tables:
+    """Write the effects: invoice statuses, one donation per paid invoice, ledger rows, balances.
+
+    When ``new_rows`` is given it receives just the appended ``donations`` and
+    ``reward_points`` rows.
+    """
     final = run.outcomes.filter(F.col("outcome").isin("paid", "status_set")).groupBy("invoice_id").agg(
         F.max_by("new_status", "seq").alias("final_status")
     )
@@ -124,13 +128,13 @@ def book_payments(t: Tables, run: PaymentRun) -> Tables:
             for c in t.invoices.columns
         ]
     )
-    donations, _ = append_with_ids(
+    donations, new_donations = append_with_ids(
         t.donations,
         run.paid.select("seq", "invoice_id", "donation_amount", F.col("ts").alias("donation_date")),
         "donation_id",
         ["seq"],
     )
-    ledger, _ = append_with_ids(
+    ledger, new_ledger = append_with_ids(
         t.reward_points,
         run.paid.select(
             "seq", "user_id", "order_id", F.col("points_awarded").alias("points_earned"),
@@ -150,6 +154,9 @@ def book_payments(t: Tables, run: PaymentRun) -> Tables:
             for c in t.users.columns
         ]
     )
+    if new_rows is not None:
+        new_rows["donations"] = new_donations.select(*t.donations.columns)
+        new_rows["reward_points"] = new_ledger.select(*t.reward_points.columns)
     return t.replace(invoices=invoices, donations=donations, reward_points=ledger, users=users)
 
 

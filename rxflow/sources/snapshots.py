@@ -8,9 +8,11 @@ leaves the previous state in force and nothing is ever overwritten or
 deleted. Writing a version that is already complete changes nothing, which
 makes replays and restarted stream batches harmless.
 
-A version may hold only the tables it changed; reading resolves each table
-from the newest complete version that has it, else from the base folder of
-given tables. Paths go through Hadoop's FileSystem API, so the root may be on
+A version may hold only the tables it changed, and for tables that only grow
+(orders, lines, ledger rows) only the rows it appended: reading a table takes
+its newest full copy (or the base folder of given tables) and unions the rows
+appended by the complete versions after it, so a stream never rewrites a
+growing table per micro-batch. Paths go through Hadoop's FileSystem API, so the root may be on
 HDFS, S3 or any other cluster store. One writer per root is assumed.
 """
 
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, Tables, empty_table
 
 MARKER = "_COMPLETE"
+APPENDED = "__appended"
 
 
 class SnapshotStore:
@@ -70,39 +73,56 @@ class SnapshotStore:
             if s.isDirectory()
         )
 
-    def table_location(self, name: str, upto: str | None = None) -> str | None:
+    def table_locations(self, name: str, upto: str | None = None) -> tuple[str | None, list[str]]:
+        """(newest full copy or None, folders of rows appended after it, oldest first)."""
+        appended: list[str] = []
         for version in reversed(self.versions()):
             if upto is not None and version > upto:
                 continue
             attempt = self.attempt(version)
             if self._fs.exists(self._path(version, attempt, name)):
-                return f"{self.root}/{version}/{attempt}/{name}"
-        return None
+                return f"{self.root}/{version}/{attempt}/{name}", appended[::-1]
+            if self._fs.exists(self._path(version, attempt, name + APPENDED)):
+                appended.append(f"{self.root}/{version}/{attempt}/{name}{APPENDED}")
+        return None, appended[::-1]
 
     def read(self, name: str, upto: str | None = None) -> DataFrame:
         schema = SCHEMAS.get(name) or DERIVED_SCHEMAS.get(name)
-        where = self.table_location(name, upto)
-        if where is not None:
+        full, appended = self.table_locations(name, upto)
+
+        def parquet(*paths: str) -> DataFrame:
             reader = self.spark.read
-            return (reader.schema(schema) if schema is not None else reader).parquet(where)
-        if self.base_folder is not None and name in SCHEMAS:
-            return self.spark.read.schema(schema).parquet(f"{self.base_folder.rstrip('/')}/{name}.parquet")
-        if name in DERIVED_SCHEMAS:
-            return empty_table(self.spark, name)
-        raise KeyError(name)
+            return (reader.schema(schema) if schema is not None else reader).parquet(*paths)
+
+        if full is not None:
+            base = parquet(full)
+        elif self.base_folder is not None and name in SCHEMAS:
+            base = parquet(f"{self.base_folder.rstrip('/')}/{name}.parquet")
+        elif name in DERIVED_SCHEMAS:
+            base = empty_table(self.spark, name)
+        else:
+            raise KeyError(name)
+        return base.unionByName(parquet(*appended)) if appended else base
 
     def tables(self, names: tuple[str, ...] | None = None, upto: str | None = None) -> Tables:
         """The latest complete state as a ``Tables`` bundle (each table read lazily from files)."""
         names = names or tuple(SCHEMAS) + tuple(DERIVED_SCHEMAS)
         return Tables(self.spark, frames={n: self.read(n, upto) for n in names})
 
-    def commit(self, version: str, frames: Mapping[str, DataFrame]) -> bool:
-        """Write ``frames`` as ``version`` and mark it complete; False if it already was."""
+    def commit(
+        self, version: str, frames: Mapping[str, DataFrame], appends: Mapping[str, DataFrame] | None = None
+    ) -> bool:
+        """Write ``frames`` (full tables) and ``appends`` (new rows only) as ``version``.
+
+        The version is marked complete last; returns False if it already was.
+        """
         if self.is_complete(version):
             return False
         attempt = uuid.uuid4().hex
         for name, df in frames.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{attempt}/{name}")
+        for name, df in (appends or {}).items():
+            df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{attempt}/{name}{APPENDED}")
         self._fs.create(self._path(version, f"{MARKER}-{attempt}"), False).close()
         return True
 

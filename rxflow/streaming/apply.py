@@ -29,10 +29,11 @@ from rxflow.streaming.bursts import request_stream
 # Redelivered copies arrive within minutes; state is kept well beyond that.
 DEDUP_DELAY = "3 days"
 
-ORDER_TABLES = (
-    "purchase_orders", "order_items", "invoices", "inventory", "medicine_batches", "users", "reward_points",
-)
-PAYMENT_TABLES = ("invoices", "donations", "reward_points", "users")
+# Tables an order batch rewrites (rows change) and tables it only appends to.
+ORDER_REWRITES = ("inventory", "medicine_batches", "users")
+ORDER_APPENDS = ("purchase_orders", "order_items", "invoices", "reward_points")
+PAYMENT_REWRITES = ("invoices", "users")
+PAYMENT_APPENDS = ("donations", "reward_points")
 OUTCOMES = {"order": "order_outcomes", "payment": "payment_outcomes"}
 OUTCOME_SCHEMAS = {
     "order": "request_id string, seq bigint, user_id bigint, outcome string, net_total decimal(10,2), "
@@ -57,17 +58,23 @@ def apply_batch(
     try:
         t = store.tables()
         frames: dict[str, DataFrame] = {}
+        appends: dict[str, DataFrame] = {}
         if "order" in kinds:
             run = admit_orders(t, batch)
-            t = book_orders(t, run)
+            new_rows: dict[str, DataFrame] = {}
+            t = book_orders(t, run, new_rows)
             frames[OUTCOMES["order"]] = run.outcomes
-            frames.update({n: t[n] for n in ORDER_TABLES})
+            frames.update({n: t[n] for n in ORDER_REWRITES})
+            appends.update({n: new_rows[n] for n in ORDER_APPENDS})
         if "payment" in kinds:
             run = settle_payments(t, batch)
-            t = book_payments(t, run)
+            new_rows = {}
+            t = book_payments(t, run, new_rows)
             frames[OUTCOMES["payment"]] = run.outcomes
-            frames.update({n: t[n] for n in PAYMENT_TABLES})
-        store.commit(version, frames)
+            frames.update({n: t[n] for n in PAYMENT_REWRITES})
+            for n in PAYMENT_APPENDS:
+                appends[n] = appends[n].unionByName(new_rows[n]) if n in appends else new_rows[n]
+        store.commit(version, frames, {n: df for n, df in appends.items() if n not in frames})
     finally:
         batch.unpersist()
 

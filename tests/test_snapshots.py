@@ -34,3 +34,17 @@ def test_write_snapshot_counts_and_rerun(spark, sf_small):
     again = {r.table_name: r.row_count for r in jobs.write_snapshot(spark, sf_small, "v1", root).collect()}
     assert again == first
     assert SnapshotStore(spark, root).versions() == ["v1"]
+
+
+def test_appended_rows_union_onto_latest_full_copy(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="rxflow-snap-")
+    store = SnapshotStore(spark, root, sf_small)
+    t = load_tables(spark, sf_small)
+    base = t.invoices.count()
+    store.commit("000001", {}, {"invoices": t.invoices.limit(2)})
+    store.commit("000002", {}, {"invoices": t.invoices.limit(3)})
+    assert store.read("invoices").count() == base + 5
+    assert store.read("invoices", upto="000001").count() == base + 2
+    store.commit("000003", {"invoices": t.invoices.limit(1)})
+    store.commit("000004", {}, {"invoices": t.invoices.limit(4)})
+    assert store.read("invoices").count() == 1 + 4
