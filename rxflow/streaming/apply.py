@@ -56,6 +56,9 @@ def apply_batch(
         return
     batch = batch.persist()
     try:
+        if batch.isEmpty():
+            # Watermark-only micro-batches carry no requests and change nothing.
+            return
         t = store.tables()
         frames: dict[str, DataFrame] = {}
         appends: dict[str, DataFrame] = {}
