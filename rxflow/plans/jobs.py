@@ -3,8 +3,8 @@ tables, and returns the result as a DataFrame without running it.
 
 These are the entry points a scheduler calls; the logic lives in
 ``rxflow.operators`` and ``rxflow.plans``. Date-dependent reports take
-``as_of``, the reporting time, which defaults to the start of the current
-request-log quarter.
+``as_of``, the reporting time; it defaults to the start of the quarter that
+the current request log covers.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from rxflow.operators import (
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
-# Reporting time used when none is given: the first moment of the request log.
+# Reporting time used when none is given: the start of the request log's quarter.
 DEFAULT_AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 
 
