@@ -6,6 +6,9 @@ The log is read as a stream. Redelivered copies are dropped by
 and then its payments in ``seq`` order against the state left by earlier
 micro-batches, and commits the changed tables plus the outcome rows as one
 snapshot version named after the batch id (``rxflow.sources.snapshots``).
+Each micro-batch is first staged as Parquet and read back with the caller's
+session, so its processing is planned with the caller's settings (adaptive
+execution included) rather than the stream's internal ones.
 
 A restarted query re-runs an unfinished batch with the same id and input;
 a version that is already complete is skipped, and an incomplete one is
@@ -15,6 +18,7 @@ ever applied twice.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +28,12 @@ from rxflow.operators.orders import admit_orders, book_orders
 from rxflow.operators.payments import book_payments, settle_payments
 from rxflow.sources import requests as rq
 from rxflow.sources.snapshots import SnapshotStore
+from rxflow.sources.tables import SCHEMAS
 from rxflow.streaming.bursts import request_stream
 
+# Folder under the state root holding each micro-batch's applied requests.
+INPUTS = "_inputs"
+
 # Redelivered copies arrive within minutes; state is kept well beyond that.
 DEDUP_DELAY = "3 days"
 
@@ -54,32 +62,34 @@ def apply_batch(
     version = version_name(batch_id)
     if store.is_complete(version):
         return
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            # Watermark-only micro-batches carry no requests and change nothing.
-            return
-        t = store.tables()
-        frames: dict[str, DataFrame] = {}
-        appends: dict[str, DataFrame] = {}
-        if "order" in kinds:
-            run = admit_orders(t, batch)
-            new_rows: dict[str, DataFrame] = {}
-            t = book_orders(t, run, new_rows)
-            frames[OUTCOMES["order"]] = run.outcomes
-            frames.update({n: t[n] for n in ORDER_REWRITES})
-            appends.update({n: new_rows[n] for n in ORDER_APPENDS})
-        if "payment" in kinds:
-            run = settle_payments(t, batch)
-            new_rows = {}
-            t = book_payments(t, run, new_rows)
-            frames[OUTCOMES["payment"]] = run.outcomes
-            frames.update({n: t[n] for n in PAYMENT_REWRITES})
-            for n in PAYMENT_APPENDS:
-                appends[n] = appends[n].unionByName(new_rows[n]) if n in appends else new_rows[n]
-        store.commit(version, frames, {n: df for n, df in appends.items() if n not in frames})
-    finally:
-        batch.unpersist()
+    if batch.isEmpty():
+        # Watermark-only micro-batches carry no requests and change nothing.
+        return
+    # Stage the batch once as a write-once input of this version and read it back with the
+    # caller's session: the admission reads it many times, and the caller's session (not the
+    # stream's internal copy) keeps adaptive execution and its partition settings.
+    staged = f"{store.root}/{INPUTS}/{version}-{uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(staged)
+    batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged)
+    t = store.tables()
+    frames: dict[str, DataFrame] = {}
+    appends: dict[str, DataFrame] = {}
+    if "order" in kinds:
+        run = admit_orders(t, batch)
+        new_rows: dict[str, DataFrame] = {}
+        t = book_orders(t, run, new_rows)
+        frames[OUTCOMES["order"]] = run.outcomes
+        frames.update({n: t[n] for n in ORDER_REWRITES})
+        appends.update({n: new_rows[n] for n in ORDER_APPENDS})
+    if "payment" in kinds:
+        run = settle_payments(t, batch)
+        new_rows = {}
+        t = book_payments(t, run, new_rows)
+        frames[OUTCOMES["payment"]] = run.outcomes
+        frames.update({n: t[n] for n in PAYMENT_REWRITES})
+        for n in PAYMENT_APPENDS:
+            appends[n] = appends[n].unionByName(new_rows[n]) if n in appends else new_rows[n]
+    store.commit(version, frames, {n: df for n, df in appends.items() if n not in frames})
 
 
 def start_request_stream(
