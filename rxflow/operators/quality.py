@@ -85,7 +85,7 @@ def length_limit(column: str) -> int | None:
     return LENGTH_LIMITS.get(column, DEFAULT_LENGTH_LIMIT)
 
 
-def _row_checks(table: str, df: DataFrame) -> DataFrame | None:
+def _row_rules(table: str, df: DataFrame) -> DataFrame | None:
     checks = []
     for c in NOT_NULL.get(table, ()):
         checks.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
@@ -135,7 +135,7 @@ def constraint_violations(t: Tables, tables: tuple[str, ...] = STATE_TABLES) ->
     for name in tables:
         df = t[name]
         parts.append(_duplicate_keys(name, df))
-        rows = _row_checks(name, df)
+        rows = _row_rules(name, df)
         if rows is not None:
             parts.append(rows)
     if "users" in tables:

@@ -202,3 +202,12 @@ SELECT medicine_id, batch_id, expiry_date, quantity FROM (
   SELECT *, row_number() OVER (PARTITION BY medicine_id ORDER BY expiry_date NULLS FIRST, batch_id) AS rn
   FROM medicine_batches WHERE quantity > 0 AND medicine_id IS NOT NULL) WHERE rn = 1
 """
+
+
+LOW_BATCH_ALERT_LOG_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY batch_id) AS BIGINT) AS alert_id, medicine_id,
+       TIMESTAMP '2026-07-01 00:00:00' AS alert_date, quantity,
+       'Low stock alert: Quantity below 40% of capacity' AS alert_message
+FROM medicine_batches
+WHERE quantity < max_capacity * 0.4
+"""

@@ -354,3 +354,14 @@ def loyalty_history(spark: SparkSession, folder: str) -> DataFrame:
 
     t = load_tables(spark, folder)
     return reports.loyalty_history(replay.points_ledger(t), t.users)
+
+
+def low_batch_alert_log(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The alert table after appending this run's low-lot alerts under fresh consecutive ids."""
+    t = load_tables(spark, folder)
+    return stock.append_low_batch_alerts(t.medicine_alerts, stock.low_batch_alerts(t, as_of))
+
+
+def quarantined_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose body is missing or unreadable, with the reason, for follow-up."""
+    return requests.quarantine(load_tables(spark, folder).api_requests)

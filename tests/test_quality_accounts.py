@@ -40,7 +40,7 @@ def test_profile_counts(spark, odd_dir):
 
 
 def test_strict_read_rejects_retyped_column(spark, tmp_path):
-    # A table stored with a wrong type must fail the typed read.
+    # Made-up table for the test: stored with a wrong type, it must fail the typed read.
     spark.createDataFrame([("x", 1)], "company_id string, name int").write.parquet(
         str(tmp_path / "companies.parquet")
     )
