@@ -35,95 +35,118 @@ DEFAULT_AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 
 
 def medicine_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalog medicine with its maker's name and stocked total quantity, by name."""
     return catalog.medicine_catalog(load_tables(spark, folder))
 
 
 def medicines_by_supplier(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog medicines each supplier is linked to through supply-price links."""
     return catalog.medicines_by_supplier(load_tables(spark, folder))
 
 
 def medicine_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every medicine lookup in the request log answered from the catalog, or not found."""
     return catalog.medicine_details(load_tables(spark, folder))
 
 
 def inventory_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock rows in stock or carrying a status, with supplier name and catalog price."""
     return catalog.inventory_report(load_tables(spark, folder))
 
 
 def directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Manufacturers, suppliers and pharmacies, each sorted by name."""
     return catalog.directory(load_tables(spark, folder))
 
 
 def special_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-driven discounts: the scarcer a stocked catalog medicine, the larger its discount."""
     return offers.special_offers(load_tables(spark, folder))
 
 
 def special_offer_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer cards: savings, minimum order quantity and best-value flag per offer."""
     t = load_tables(spark, folder)
     return offers.special_offer_terms(offers.special_offers(t, ordered=False))
 
 
 def classify_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock band of every inventory row and whether its stored status disagrees."""
     return stock.classify_stock(load_tables(spark, folder))
 
 
 def low_batch_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One alert per lot filled below 40% of its capacity."""
     return stock.low_batch_alerts(load_tables(spark, folder), as_of)
 
 
 def stock_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard stock counters: critical items, low items, medicines in stock."""
     return stock.stock_kpis(load_tables(spark, folder))
 
 
 def top_stock_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The five most urgent stock alerts: critical before low, least stock first."""
     return stock.top_stock_alerts(load_tables(spark, folder), as_of)
 
 
 def next_expiring_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per medicine, the lot first-expiry-first-out picking draws from next."""
     return stock.next_expiring_batch(load_tables(spark, folder))
 
 
 def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase order with pharmacy, supplier and invoice, for all users."""
     return reports.order_history(load_tables(spark, folder))
 
 
 def orders_with_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order history rows with each order's lines nested inside."""
     return reports.orders_with_items(load_tables(spark, folder))
 
 
 def invoice_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice whose order exists, with order date, owner and pharmacy name."""
     return reports.invoice_history(load_tables(spark, folder))
 
 
 def invoice_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice lookup in the log, shown only to the owner of the invoice's order."""
     return reports.invoice_details(load_tables(spark, folder))
 
 
 def pending_orders(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per user, orders of the last 30 days without a paid invoice."""
     return reports.pending_orders(load_tables(spark, folder), as_of)
 
 
 def order_stats(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per user: total orders, orders in the trailing month, medicines carried."""
     return reports.order_stats(load_tables(spark, folder), as_of)
 
 
 def user_profiles(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per user: account with points, the pharmacy sharing its e-mail, order statistics."""
     return reports.user_profiles(load_tables(spark, folder), as_of)
 
 
 def dashboard_summary(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One dashboard row per user: stock counters, pending orders, top alerts, points."""
     return reports.dashboard_summary(load_tables(spark, folder), as_of)
 
 
 def loyalty_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored loyalty points balance of every user (missing read as zero)."""
     return reports.loyalty_balances(load_tables(spark, folder))
 
 
 def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase order with its lines as one JSON document, null fields kept."""
     return reports.order_documents(load_tables(spark, folder))
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of all twelve tables."""
     return reports.table_row_counts(load_tables(spark, folder))
 
 
@@ -133,55 +156,67 @@ def load_tables_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking keys, username uniqueness, not-null rules or length limits."""
     return quality.constraint_violations(load_tables(spark, folder))
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose non-null foreign key has no parent row."""
     return quality.orphan_rows(load_tables(spark, folder))
 
 
 def parse_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind, path id and body verdict of every distinct request in the log."""
     return requests.parse_requests(load_tables(spark, folder).api_requests)
 
 
 def normalize_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order requests flattened to typed lines, with bad lines and empty orders flagged."""
     return feeds.normalize_order_lines(load_tables(spark, folder).api_requests)
 
 
 def clean_inventory_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory upserts and edits parsed into typed stock rows with reject reasons."""
     out = feeds.clean_inventory_feed(load_tables(spark, folder).api_requests)
     return out.select(*feeds.CLEAN_INVENTORY_COLUMNS)
 
 
 def clean_profile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile edits with trimmed contact fields and validated dates."""
     return feeds.clean_profile_feed(load_tables(spark, folder).api_requests).drop("seq")
 
 
 def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-up requests checked for required fields and a well-formed e-mail."""
     return accounts.validate_registrations(load_tables(spark, folder).api_requests)
 
 
 def registration_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups whose username or e-mail is taken by an account or a pharmacy."""
     t = load_tables(spark, folder)
     return accounts.registration_conflicts(t.api_requests, t.users, t.pharmacies)
 
 
 def resolve_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every log-in identifier resolved to an account by e-mail or username."""
     t = load_tables(spark, folder)
     return accounts.resolve_accounts(t.api_requests, t.users)
 
 
 def attach_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with its caller's account and an access verdict."""
     t = load_tables(spark, folder)
     return accounts.attach_users(t.api_requests, t.users)
 
 
 def check_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry-run stock check of every order request, naming the first failing line."""
     t = load_tables(spark, folder)
     return allocation.check_stock(t.api_requests, t.inventory)
 
 
 def allocate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """First-expiry-first-out allocation of every usable order line to lots."""
     t = load_tables(spark, folder)
     return allocation.allocate_batches(t.api_requests, t.medicine_batches)
 
@@ -203,6 +238,7 @@ def donation_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_medicine_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """New medicine ids for inventory upserts that carry none, in seq order."""
     t = load_tables(spark, folder)
     rows = inventory.readable_upserts(t.api_requests)
     return inventory.assign_medicine_ids(rows, t.inventory, t.medicines).select(
@@ -211,10 +247,12 @@ def assign_medicine_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory after merging admin stock submissions by medicine id."""
     return inventory.upsert_inventory(load_tables(spark, folder)).tables.inventory
 
 
 def backfill_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog stubs for medicines that stock submissions name but the catalog lacks."""
     t = load_tables(spark, folder)
     change = inventory.upsert_inventory(t)
     stubs = inventory.backfill_medicines(change.applied, t.medicines, t.companies)
@@ -222,6 +260,7 @@ def backfill_medicines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier price links after merging inventory submissions (last price wins)."""
     t = load_tables(spark, folder)
     submissions = inventory.admin_submissions(t)
     upserts = inventory.upsert_inventory(t, submissions=submissions).applied
@@ -233,26 +272,32 @@ def upsert_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory after admin edits to existing rows (never inserting)."""
     return inventory.update_inventory(load_tables(spark, folder)).tables.inventory
 
 
 def delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory without the rows named by admin delete requests."""
     return inventory.delete_inventory(load_tables(spark, folder))
 
 
 def add_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every catalog add request: added, or why not."""
     return inventory.add_medicines(load_tables(spark, folder))[0]
 
 
 def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every catalog delete request, with the order lines it removes."""
     return inventory.delete_medicines(load_tables(spark, folder))[0]
 
 
 def register_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every sign-up applied in sequence."""
     return accounts.register_accounts(load_tables(spark, folder))[0]
 
 
 def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every profile edit applied in sequence, with the account after it."""
     return accounts.update_profiles(load_tables(spark, folder))[0]
 
 
@@ -334,7 +379,9 @@ def apply_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     from rxflow.streaming import apply
 
     root = _run_request_stream(spark, folder, ("order", "payment"), "request-stream")
-    orders_out = apply.outcomes(spark, root, "order").select("request_id", "seq", F.lit("order").alias("kind"), "outcome")
+    orders_out = apply.outcomes(spark, root, "order").select(
+        "request_id", "seq", F.lit("order").alias("kind"), "outcome"
+    )
     payments_out = apply.outcomes(spark, root, "payment").select(
         "request_id", "seq", F.lit("payment").alias("kind"), "outcome"
     )
