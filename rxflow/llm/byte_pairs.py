@@ -13,14 +13,16 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from rxflow.llm.corpus import read_table
 
@@ -31,10 +33,10 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_BITS = 256
 # Pre-tokens up to this many bytes are merged together, so many at once.
 SHORT = 128
-MERGED_AT_ONCE = 200_000
-# A worker forgets the chunks it knows beyond this number, and takes texts of so many characters at once.
-MAX_KNOWN = 500_000
-CHARACTERS_AT_ONCE = 16_000_000
+MERGED_AT_ONCE = 100_000
+# A worker forgets the chunks it knows beyond this number, and takes texts of so many bytes at once.
+MAX_KNOWN = 250_000
+BYTES_AT_ONCE = 8_000_000
 
 
 class RankSet:
@@ -208,12 +210,14 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [CHUNKS.findall(text) for text in texts]
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        if new := [chunk for chunk in set().union(*split) if chunk not in self.known]:
-            self.learn(new)
-        return [b"".join(map(self.known.__getitem__, own)) for own in split]
+        new: set[str] = set()
+        for text in texts:
+            new.update([chunk for chunk in set(CHUNKS.findall(text)) if chunk not in self.known])
+        if new:
+            self.learn(list(new))
+        return [b"".join(map(self.known.__getitem__, CHUNKS.findall(text))) for text in texts]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -236,19 +240,24 @@ def encoder(path: str) -> Encoder:
     return Encoder(read_ranks(path))
 
 
+def encoded_parts(texts: pa.Array, own: Encoder) -> Iterator[list[bytes]]:
+    """Packed ids of a batch of texts, some million characters at a time."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // BYTES_AT_ONCE, prepend=0)).tolist()
+    for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        yield own.encode([t or "" for t in texts.slice(start, stop - start).to_pylist()])
+
+
 def encode_column(text: Column, path: str) -> Column:
     """Token ids of whole texts by the rank file at `path`, which every worker can read.
 
     The ids are packed as little-endian unsigned 32-bit integers. Null and empty texts give no ids.
     """
 
-    @pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(path)
+    @arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = texts.fillna("")
-            part = texts.str.len().cumsum() // CHARACTERS_AT_ONCE
-            yield pd.Series([ids for _, own_texts in texts.groupby(part) for ids in own.encode(own_texts.tolist())], dtype=object)
+            yield pa.array([ids for part in encoded_parts(texts, encoder(path)) for ids in part], pa.binary())
 
     return encode(text)
 
@@ -256,28 +265,39 @@ def encode_column(text: Column, path: str) -> Column:
 def decode_column(ids: Column, path: str) -> Column:
     """The bytes that packed token ids stand for; null ids give null."""
 
-    @pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(path)
+    @arrow_udf("binary")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
-            yield pd.Series([None if x is None else own.decode(x) for x in packed], dtype=object)
+            yield pa.array([None if x is None else encoder(path).decode(x) for x in packed.to_pylist()], pa.binary())
 
     return decode(ids)
 
 
-def encode_texts(rows: DataFrame, key: str, text: str, path: str) -> DataFrame:
-    """`key` and `token_ids` of every row; repeated rows are all kept, further columns left out."""
-    return rows.select(F.col(key), encode_column(F.col(text), path).alias("token_ids"))
+def digest_column(text: Column, path: str) -> Column:
+    """Encode and decode whole texts, and return only the ids' number and digest and the decoded bytes' digest.
+
+    This is for checks of a whole corpus: the ids themselves never leave the worker.
+    """
+
+    @arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = encoder(path)
+        for texts in batches:
+            found = [
+                (len(ids) // 4, sha256(ids).hexdigest(), sha256(own.decode(ids)).hexdigest())
+                for part in encoded_parts(texts, own)
+                for ids in part
+            ]
+            columns = zip(*found, strict=True) if found else ([], [], [])
+            kinds = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+    return digest(text)
 
 
 def token_digests(documents: DataFrame, path: str) -> DataFrame:
-    """Length and digest of every document's ids, and the digest of the bytes they decode to."""
-    return encode_texts(documents, "doc_id", "text", path).select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode_column(F.col("token_ids"), path), 256).alias("decoded_sha256"),
-    )
+    """`doc_id` with the length and digests of every document's encoding; repeated rows are all kept."""
+    return documents.select("doc_id", digest_column(F.col("text"), path).alias("d")).select("doc_id", "d.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
