@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxflow.plans.checkpoints import cut_lineage
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,7 +37,4 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
 
 def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` with a reliable checkpoint in the session's shared folder."""
-    context = df.sparkSession.sparkContext
-    if not context.getConf().get("spark.checkpoint.dir") and context._jsc.sc().getCheckpointDir().isEmpty():
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return df.checkpoint()
+    return cut_lineage(df.sparkSession, df)

@@ -1,8 +1,8 @@
 """Judging URLs by written rules, and by rules mined from the URLs that these decide.
 
 A written rule names a host and a path. It covers only the hosts somebody has thought of, so its verdicts also
-serve as labels: Spark's FP-growth finds combinations of URL tokens that go with a verdict, and those with
-enough support and confidence judge the remaining URLs. They are found through an inverted index: each rule is
+serve as labels, with URLs that no rule covers as allowed: Spark's FP-growth finds combinations of URL tokens
+that go with a verdict, and those with enough support and confidence judge the remaining URLs. They are found through an inverted index: each rule is
 listed under its rarest token, so a URL is compared only with the rules listed under its own tokens.
 """
 
@@ -132,7 +132,8 @@ def judge_urls(rows: DataFrame, key: str, rules: list[tuple[str, str, str]]) ->
         written_rule(F.col("host"), F.col("path"), rules).alias("written"),
         F.when(F.col("host") != "", url_tokens(F.col("host"), F.col("path"), F.col("url"))).alias("tokens"),
     )
-    index = RuleIndex(mine_rules(judged.where("written is not null").select("tokens", "written.verdict")))
+    labelled = judged.where("tokens is not null").select("tokens", F.coalesce("written.verdict", F.lit(ALLOW)).alias("verdict"))
+    index = RuleIndex(mine_rules(labelled))
 
     @arrow_udf("string")
     def mined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
