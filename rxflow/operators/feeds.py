@@ -51,21 +51,25 @@ def _item(name: str):
     return F.try_element_at(F.col("item"), F.lit(name))
 
 
+def _units(name: str):
+    """A quantity of at least one unit either way, however large; null for missing and 0."""
+    units = numeric_text(_item(name), "decimal(38,6)")
+    return F.when(F.abs(units) >= 1, units)
+
+
 def explode_lines(orders: DataFrame) -> DataFrame:
     """One row per order line with the application's alias and default rules.
 
     medicine: MedicineID, else id (0 or missing falls through); quantity:
     Quantity, else quantity, else 1; unit price: UnitPrice, else unitPrice,
-    else 0. Orders without lines give no rows here.
+    else 0. A quantity too large for an integer is null. Orders without lines give no rows here.
     """
     lines = orders.select("*", F.posexplode("items").alias("pos", "item"))
     return lines.select(
         *[c for c in orders.columns if c != "items"],
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.coalesce(truthy_number(_item("MedicineID")), truthy_number(_item("id"))).alias("medicine_id"),
-        F.coalesce(
-            truthy_number(_item("Quantity"), "int"), truthy_number(_item("quantity"), "int"), F.lit(1)
-        ).alias("quantity"),
+        F.coalesce(_units("Quantity"), _units("quantity"), F.lit(1)).try_cast("int").alias("quantity"),
         F.coalesce(
             truthy_number(_item("UnitPrice"), "decimal(10,2)"),
             truthy_number(_item("unitPrice"), "decimal(10,2)"),
@@ -84,7 +88,7 @@ def normalize_order_lines(api_requests: DataFrame) -> DataFrame:
         "medicine_id",
         "quantity",
         "unit_price",
-        F.when(F.col("quantity") < 0, "invalid_quantity")
+        F.when(F.col("quantity").isNull() | (F.col("quantity") < 0), "invalid_quantity")
         .when(F.col("medicine_id").isNull(), "missing_medicine")
         .alias("reject_reason"),
     )

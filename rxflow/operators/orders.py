@@ -67,7 +67,7 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         lines.join(stocked, "medicine_id", "left")
         .groupBy("seq")
         .agg(
-            F.max((F.col("quantity") < 0).cast("int")).alias("negative"),
+            F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative"),
             F.max(F.col("stocked").isNull().cast("int")).alias("unstocked"),
         )
     )

@@ -53,14 +53,21 @@ class PaymentRun:
     paid: DataFrame  # request_id, seq, ts, invoice_id, user_id, order_id, donation_amount, points_awarded
 
 
-def settle_payments(t: Tables, api_requests: DataFrame | None = None) -> PaymentRun:
-    """Decide every payment request in seq order, exactly as serial application would."""
+def settle_payments(
+    t: Tables, api_requests: DataFrame | None = None, refuse_donated: bool = True
+) -> PaymentRun:
+    """Decide every payment request in seq order, exactly as serial application would.
+
+    With ``refuse_donated`` an invoice that has a donation but is no longer paid (a refund, say) can't be
+    paid again; without, its next payment counts as its first.
+    """
     api = t.api_requests if api_requests is None else api_requests
     requests = payment_requests(api)
     owners = t.invoices.join(
         t.purchase_orders.select("order_id", F.col("user_id").alias("owner_id")), "order_id", "inner"
     ).select("invoice_id", "order_id", "owner_id", "total_amount", F.col("payment_status").alias("stored"))
-    donated = t.donations.select("invoice_id").distinct().withColumn("has_donation", F.lit(True))
+    donations = t.donations if refuse_donated else t.donations.limit(0)
+    donated = donations.select("invoice_id").distinct().withColumn("has_donation", F.lit(True))
     joined = requests.join(owners, "invoice_id", "left").join(donated, "invoice_id", "left")
     valid = F.col("readable") & F.col("owner_id").isNotNull() & (F.col("owner_id") == F.col("user_id"))
     joined = joined.withColumn("valid", F.coalesce(valid, F.lit(False)))

@@ -60,7 +60,8 @@ LEFT JOIN invoices i ON i.order_id = o.order_id
 def order_lines(t: Tables) -> DataFrame:
     """Per order id: its lines as a list ordered by line id, with medicine names."""
     names = t.medicines.select(F.col("id").alias("medicine_id"), F.col("name").alias("medicine_name"))
-    lines = t.order_items.join(names, "medicine_id", "left")
+    # Lines without an order belong to no list; they would all gather in one.
+    lines = t.order_items.where("order_id is not null").join(names, "medicine_id", "left")
     return lines.groupBy("order_id").agg(
         F.array_sort(F.collect_list(F.struct(*ITEM_FIELDS))).alias("items")
     )

@@ -1,5 +1,8 @@
 """One job per report or change: each takes a Spark session and the folder holding the
-tables, and returns the result as a DataFrame without running it.
+tables, and returns the result as a DataFrame. Reports run when the result is read. Jobs
+that change tables decide and store the changes when called: as one new version under
+``root`` (by default a new folder in the session's checkpoint folder), which
+``rxflow.sources.snapshots.SnapshotStore`` reads back; the given tables stay as they are.
 
 These are the entry points a scheduler calls; the logic lives in
 ``rxflow.operators`` and ``rxflow.plans``. Date-dependent reports take
@@ -9,7 +12,7 @@ the current request log covers.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,9 @@ from pyspark.sql import functions as F
 from rxflow.operators import (
     accounts,
     allocation,
+    analysis,
     catalog,
+    effects,
     feeds,
     inventory,
     offers,
@@ -27,13 +32,30 @@ from rxflow.operators import (
     reports,
     stock,
 )
+from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests
-from rxflow.sources.tables import load_tables
+from rxflow.sources.snapshots import SnapshotStore
+from rxflow.sources.tables import Tables, load_tables
 
 # Reporting time used when none is given: the start of the request log's quarter.
 DEFAULT_AS_OF = datetime(2026, 7, 1, 0, 0, 0)
 
 
+def _store_changes(
+    spark: SparkSession,
+    folder: str,
+    root: str | None,
+    what: str,
+    changed: dict[str, DataFrame],
+    added: dict[str, DataFrame] | None = None,
+) -> Tables:
+    """Write changed tables and added rows together as one new version, and return the tables as they are now."""
+    store = SnapshotStore(spark, root or _scratch(spark, what), folder)
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{what}"
+    store.commit(version, changed, added)
+    return store.tables()
+
+
 def medicine_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalog medicine with its maker's name and stocked total quantity, by name."""
     return catalog.medicine_catalog(load_tables(spark, folder))
@@ -140,9 +162,12 @@ def loyalty_balances(spark: SparkSession, folder: str) -> DataFrame:
     return reports.loyalty_balances(load_tables(spark, folder))
 
 
-def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchase order with its lines as one JSON document, null fields kept."""
-    return reports.order_documents(load_tables(spark, folder))
+def export_order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write each purchase order with its lines as one line of JSON under ``target``; returns the documents."""
+    target = target or _scratch(spark, "order-documents")
+    documents = reports.order_documents(load_tables(spark, folder))
+    reports.write_order_documents(documents, target)
+    return documents
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,19 +246,75 @@ def allocate_batches(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.allocate_batches(t.api_requests, t.medicine_batches)
 
 
-def place_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every order request; the booked tables are left unwritten."""
-    return orders.admit_orders(load_tables(spark, folder)).outcomes
+def _book_orders(spark: SparkSession, folder: str, root: str | None):
+    t = load_tables(spark, folder)
+    run = orders.admit_orders(t)
+    added: dict[str, DataFrame] = {}
+    booked = orders.book_orders(t, run, added)
+    changed = {n: booked[n] for n in ("inventory", "medicine_batches", "users")}
+    return t, run, added, _store_changes(spark, folder, root, "orders", changed, added)
+
+
+def place_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Admit and book all order requests; returns the outcome of each."""
+    return _book_orders(spark, folder, root)[1].outcomes
+
+
+def order_effects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Book all order requests and list every row that this adds or changes."""
+    before, _, added, after = _book_orders(spark, folder, root)
+    return effects.order_effects(before, after, added)
+
+
+def lot_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall list: the pharmacies that received units of each lot through the log's accepted orders."""
+    t = load_tables(spark, folder)
+    return analysis.lot_trace(t, orders.admit_orders(t))
+
+
+def _book_payments(spark: SparkSession, folder: str, root: str | None):
+    t = load_tables(spark, folder)
+    run = payments.settle_payments(t, refuse_donated=False)
+    added: dict[str, DataFrame] = {}
+    booked = payments.book_payments(t, run, added)
+    changed = {n: booked[n] for n in ("invoices", "users")}
+    return t, run, added, _store_changes(spark, folder, root, "payments", changed, added)
 
 
-def apply_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every payment request; the settled tables are left unwritten."""
-    return payments.settle_payments(load_tables(spark, folder)).outcomes
+def apply_payments(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Settle and book all payment requests; returns the outcome of each."""
+    return _book_payments(spark, folder, root)[1].outcomes
+
+
+def payment_effects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Book all payment requests and list every row that this adds or changes."""
+    before, _, added, after = _book_payments(spark, folder, root)
+    return effects.payment_effects(before, after, added)
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales by manufacturer, with subtotals."""
+    return analysis.sales_report(load_tables(spark, folder))
+
+
+def restock_plan(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Buying list: medicines whose stock does not cover recent demand."""
+    return analysis.restock_plan(load_tables(spark, folder), as_of)
+
+
+def expiry_risk(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Lots that will expire unsold at the recent rate of sale."""
+    return analysis.expiry_risk(load_tables(spark, folder), as_of)
+
+
+def settlement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Donations and awarded points that differ from what paid invoices call for."""
+    return analysis.settlement_audit(load_tables(spark, folder))
 
 
 def donation_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Donations created by settling every payment request in the log."""
-    run = payments.settle_payments(load_tables(spark, folder))
+    run = payments.settle_payments(load_tables(spark, folder), refuse_donated=False)
     return payments.donation_stats(run.paid)
 
 
@@ -281,24 +362,36 @@ def delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.delete_inventory(load_tables(spark, folder))
 
 
-def add_medicines(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every catalog add request: added, or why not."""
-    return inventory.add_medicines(load_tables(spark, folder))[0]
+def add_medicines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add the catalog medicines that requests ask for; returns each outcome: added, or why not."""
+    outcomes, changed = inventory.add_medicines(load_tables(spark, folder))
+    outcomes = cut_lineage(spark, outcomes)
+    _store_changes(spark, folder, root, "catalog-adds", changed.select(["medicines"]))
+    return outcomes
 
 
-def delete_medicines(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every catalog delete request, with the order lines it removes."""
-    return inventory.delete_medicines(load_tables(spark, folder))[0]
+def delete_medicines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Delete catalog medicines with all that refers to them; returns each outcome."""
+    outcomes, changed = inventory.delete_medicines(load_tables(spark, folder))
+    outcomes = cut_lineage(spark, outcomes)
+    _store_changes(spark, folder, root, "catalog-deletes", changed.select(["medicines", "order_items", "medicine_batches", "medicine_suppliers", "inventory"]))
+    return outcomes
 
 
-def register_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every sign-up applied in sequence."""
-    return accounts.register_accounts(load_tables(spark, folder))[0]
+def register_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply all sign-ups in sequence; returns each outcome."""
+    outcomes, changed = accounts.register_accounts(load_tables(spark, folder))
+    outcomes = cut_lineage(spark, outcomes)
+    _store_changes(spark, folder, root, "sign-ups", changed.select(["users", "pharmacies"]))
+    return outcomes
 
 
-def update_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every profile edit applied in sequence, with the account after it."""
-    return accounts.update_profiles(load_tables(spark, folder))[0]
+def update_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply all profile edits in sequence; returns each outcome, with the account after it."""
+    outcomes, changed = accounts.update_profiles(load_tables(spark, folder))
+    outcomes = cut_lineage(spark, outcomes)
+    _store_changes(spark, folder, root, "profiles", changed.select(["users", "pharmacies"]))
+    return outcomes
 
 
 def _snapshot_root(spark: SparkSession, folder: str) -> str:
@@ -396,11 +489,9 @@ def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loyalty_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Points ledger from the log's orders and payments, newest first, with entry types."""
-    from rxflow.plans import replay
-
+    """The stored points ledger with user names, newest first, with entry types."""
     t = load_tables(spark, folder)
-    return reports.loyalty_history(replay.points_ledger(t), t.users)
+    return reports.loyalty_history(t.reward_points, t.users)
 
 
 def low_batch_alert_log(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

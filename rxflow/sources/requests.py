@@ -102,6 +102,14 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+def _json_map(body: Column) -> Column:
+    """A JSON object as a map; null for anything else, such as an object with text after it.
+
+    The parser stops after the first value, so the body is read as the only element of an array.
+    """
+    return F.get(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>"), 0)
+
+
 def _form_map(body: Column) -> Column:
     """A URL-encoded body as a map; the last value of a repeated key wins.
 
@@ -133,9 +141,9 @@ def body_map(content_type: str | Column = "content_type", body: str | Column = "
     # Without a content type the body is read as JSON when it looks like an object, else as a form.
     looks_json = F.ltrim(b).startswith("{")
     return (
-        F.when(ct_base == JSON_TYPE, F.from_json(b, "map<string,string>"))
+        F.when(ct_base == JSON_TYPE, _json_map(b))
         .when(ct_base == FORM_TYPE, _form_map(b))
-        .when(ct.isNull() & looks_json, F.from_json(b, "map<string,string>"))
+        .when(ct.isNull() & looks_json, _json_map(b))
         .when(ct.isNull(), _form_map(b))
     )
 

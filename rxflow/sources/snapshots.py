@@ -23,7 +23,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, Tables, empty_table
+from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, Tables, read_derived_table
 
 MARKER = "_COMPLETE"
 APPENDED = "__appended"
@@ -99,7 +99,7 @@ class SnapshotStore:
         elif self.base_folder is not None and name in SCHEMAS:
             base = parquet(f"{self.base_folder.rstrip('/')}/{name}.parquet")
         elif name in DERIVED_SCHEMAS:
-            base = empty_table(self.spark, name)
+            base = read_derived_table(self.spark, self.base_folder, name)
         else:
             raise KeyError(name)
         return base.unionByName(parquet(*appended)) if appended else base

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -111,7 +112,7 @@ STATE_TABLES: tuple[str, ...] = (
 
 ALL_TABLES: tuple[str, ...] = STATE_TABLES + ("api_requests",)
 
-# Tables derived by the application's own effects (created on demand, empty at first).
+# Tables derived by the application's own effects (empty until they are first stored).
 DERIVED_SCHEMAS: dict[str, T.StructType] = {
     "donations": _schema(
         "donation_id bigint, invoice_id bigint, donation_amount decimal(18,2), "
@@ -150,7 +151,17 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
 
 
 def check_stored_schema(spark: SparkSession, path: str, name: str, schema: T.StructType) -> None:
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Compare the schema of every part file with the declared one; Spark alone would read one part's."""
+    with ThreadPoolExecutor(16) as pool:
+        parts = pool.map(lambda file: spark.read.parquet(file).schema, spark.read.schema(schema).parquet(path).inputFiles())
+    problems = sorted({problem for part in parts for problem in schema_problems(part, name, schema)})
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+
+
+def schema_problems(part: T.StructType, name: str, schema: T.StructType) -> list[str]:
+    """Declared columns that a part file lacks or holds with another type."""
+    stored = {f.name: f.dataType for f in part.fields}
     problems = []
     for field in schema.fields:
         if field.name not in stored:
@@ -160,8 +171,20 @@ def check_stored_schema(spark: SparkSession, path: str, name: str, schema: T.Str
                 f"{name}.{field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    if problems:
-        raise SchemaMismatch("; ".join(problems))
+    return problems
+
+
+def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``folder`` holds the table, on whatever file system it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_derived_table(spark: SparkSession, folder: str | None, name: str) -> DataFrame:
+    """A table of the application's own effects: as stored, or empty where it is not stored yet."""
+    if folder is not None and is_stored(spark, folder, name):
+        return read_table(spark, folder, name)
+    return empty_table(spark, name)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -198,7 +221,7 @@ class Tables(Mapping):
             if self._folder is not None and name in SCHEMAS:
                 self._frames[name] = read_table(self._spark, self._folder, name, self._strict)
             elif name in DERIVED_SCHEMAS:
-                self._frames[name] = empty_table(self._spark, name)
+                self._frames[name] = read_derived_table(self._spark, self._folder, name)
             else:
                 raise KeyError(name)
         return self._frames[name]

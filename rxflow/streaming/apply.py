@@ -1,8 +1,8 @@
 """Keep the tables current from the live request log, exactly once across restarts.
 
-The log is read as a stream. Redelivered copies are dropped by
-``request_id`` with Structured Streaming's watermark-bounded de-duplication
-(checkpointed, so it survives restarts). Each micro-batch applies its orders
+The log is read as a stream. Redelivered copies are recognised by comparing
+their ``request_id`` with those already applied, so a request counts however
+late it arrives. Each micro-batch applies its orders
 and then its payments in ``seq`` order against the state left by earlier
 micro-batches, and commits the changed tables plus the outcome rows as one
 snapshot version named after the batch id (``rxflow.sources.snapshots``).
@@ -34,9 +34,6 @@ from rxflow.streaming.bursts import request_stream
 # Folder under the state root holding each micro-batch's applied requests.
 INPUTS = "_inputs"
 
-# Redelivered copies arrive within minutes; state is kept well beyond that.
-DEDUP_DELAY = "3 days"
-
 # Tables an order batch rewrites (rows change) and tables it only appends to.
 ORDER_REWRITES = ("inventory", "medicine_batches", "users")
 ORDER_APPENDS = ("purchase_orders", "order_items", "invoices", "reward_points")
@@ -63,14 +60,16 @@ def apply_batch(
     if store.is_complete(version):
         return
     if batch.isEmpty():
-        # Watermark-only micro-batches carry no requests and change nothing.
         return
     # Stage the batch once as a write-once input of this version and read it back with the
     # caller's session: the admission reads it many times, and the caller's session (not the
     # stream's internal copy) keeps adaptive execution and its partition settings.
     staged = f"{store.root}/{INPUTS}/{version}-{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(staged)
-    batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged)
+    batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged).dropDuplicates(["request_id"])
+    for kind in kinds:
+        batch = batch.join(outcomes(spark, store.root, kind).select("request_id"), "request_id", "left_anti")
+    batch = batch.select(*SCHEMAS["api_requests"].fieldNames())
     t = store.tables()
     frames: dict[str, DataFrame] = {}
     appends: dict[str, DataFrame] = {}
@@ -82,7 +81,7 @@ def apply_batch(
         frames.update({n: t[n] for n in ORDER_REWRITES})
         appends.update({n: new_rows[n] for n in ORDER_APPENDS})
     if "payment" in kinds:
-        run = settle_payments(t, batch)
+        run = settle_payments(t, batch, refuse_donated=False)
         new_rows = {}
         t = book_payments(t, run, new_rows)
         frames[OUTCOMES["payment"]] = run.outcomes
@@ -108,8 +107,6 @@ def start_request_stream(
     requests = (
         request_stream(spark, source, max_files_per_trigger)
         .filter(cond)
-        .withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["request_id"])
     )
     writer = (
         requests.writeStream.foreachBatch(lambda df, batch_id: apply_batch(spark, store, df, batch_id, kinds))

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-from rxflow.sources.tables import ALL_TABLES
+from rxflow.sources.tables import ALL_TABLES, DERIVED_SCHEMAS
 
 
 def canon(v):
@@ -42,7 +42,7 @@ def _key(row):
 def duck_rows(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ALL_TABLES:
+    for name in (*ALL_TABLES, *DERIVED_SCHEMAS):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
