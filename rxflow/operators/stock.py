@@ -205,7 +205,10 @@ SELECT medicine_id, batch_id, expiry_date, quantity FROM (
 
 
 LOW_BATCH_ALERT_LOG_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY batch_id) AS BIGINT) AS alert_id, medicine_id,
+SELECT alert_id, medicine_id, alert_date, quantity, alert_message FROM medicine_alerts
+UNION ALL
+SELECT (SELECT COALESCE(max(alert_id), 0) FROM medicine_alerts)
+       + CAST(row_number() OVER (ORDER BY batch_id) AS BIGINT) AS alert_id, medicine_id,
        TIMESTAMP '2026-07-01 00:00:00' AS alert_date, quantity,
        'Low stock alert: Quantity below 40% of capacity' AS alert_message
 FROM medicine_batches

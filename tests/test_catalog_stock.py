@@ -29,6 +29,10 @@ def test_matches_reference_sql(spark, request, job, sql, which):
     assert_matches_sql(job(spark, folder), folder, sql)
 
 
+def test_low_batch_alert_log_equals_sql(spark, sf_medium):
+    assert_matches_sql(jobs.low_batch_alert_log(spark, sf_medium), sf_medium, stock.LOW_BATCH_ALERT_LOG_SQL)
+
+
 def test_low_batch_alerts_append_with_fresh_ids(spark, sf_small):
     from rxflow.sources.tables import load_tables
 
@@ -37,8 +41,10 @@ def test_low_batch_alerts_append_with_fresh_ids(spark, sf_small):
     once = stock.append_low_batch_alerts(t.medicine_alerts, alerts)
     twice = stock.append_low_batch_alerts(once, alerts)
     n = alerts.count()
+    stored = [r.alert_id for r in t.medicine_alerts.collect()]
+    start = max(stored) + 1
     ids = sorted(r.alert_id for r in twice.collect())
-    assert ids == list(range(1, 2 * n + 1))
+    assert ids == sorted(stored) + list(range(start, start + 2 * n))
     first = {r.alert_id: r.medicine_id for r in once.collect()}
     by_batch = sorted(alerts.collect(), key=lambda r: r.batch_id)
-    assert [first[i + 1] for i in range(n)] == [r.medicine_id for r in by_batch]
+    assert [first[i + start] for i in range(n)] == [r.medicine_id for r in by_batch]

@@ -6,7 +6,7 @@ import pytest
 
 from rxflow.operators import payments
 from rxflow.plans import jobs
-from rxflow.sources.tables import load_tables
+from rxflow.sources.tables import empty_table, load_tables
 from tests.models import serial_payments
 
 
@@ -25,6 +25,7 @@ def test_donation_stats_and_replay(spark, sf_small):
     assert stats.donation_count == len(want)
     assert stats.donation_total == sum((v[4] for v in want), Decimal("0.00"))
 
+    t = t.replace(donations=empty_table(spark, "donations"))
     outcomes, after = payments.apply_payments(t)
     statuses = {r.invoice_id: r.payment_status for r in after.invoices.collect()}
     assert after.donations.count() == len(want)

@@ -20,7 +20,9 @@ def split_log(folder: str, parts: int) -> str:
     log = pq.read_table(os.path.join(folder, "api_requests.parquet")).sort_by("received_at")
     size = -(-log.num_rows // parts)
     for i in range(parts):
-        pq.write_table(log.slice(i * size, size), os.path.join(out, f"part-{i:03d}.parquet"))
+        path = os.path.join(out, f"part-{i:03d}.parquet")
+        pq.write_table(log.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # streams take files by age
     return out
 
 
@@ -35,11 +37,12 @@ def test_payment_stream_equals_batch_across_restart(spark, sf_small):
     q.stop()
     apply.run_to_end(spark, log, sf_small, state, ckpt, ("payment",), max_files_per_trigger=1)
     got = {tuple(r) for r in apply.payment_outcome_columns(apply.outcomes(spark, state, "payment")).collect()}
-    want = {tuple(r) for r in payments.settle_payments(load_tables(spark, sf_small)).outcomes.collect()}
+    want = {tuple(r) for r in payments.settle_payments(load_tables(spark, sf_small), refuse_donated=False).outcomes.collect()}
     assert got == want
     store = SnapshotStore(spark, state, sf_small)
     assert len(store.versions()) >= 2
-    donations = store.read("donations")
+    stored = load_tables(spark, sf_small).donations
+    donations = store.read("donations").join(stored, "donation_id", "left_anti")
     assert donations.count() == donations.select("invoice_id").distinct().count()
 
 
