@@ -109,11 +109,11 @@ def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, rig
     return links
 
 
-def link_families(members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within each family of `members` (family, size, node, shingles), one tile per task group."""
+def link_families(families: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each of the `families` (family, node), whose sets are in `members` (family, node, shingles)."""
     # Families of one block share groups of about a block's size; larger ones are cut into tiles of two blocks.
-    counts = members.groupBy("family").agg(F.count("*").alias("rows"))
-    groups = F.lit(max(1, members.count() // BLOCK))
+    counts = families.groupBy("family").agg(F.count("*").alias("rows"))
+    groups = F.lit(max(1, families.count() // BLOCK))
     blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     spread = members.join(counts, "family").withColumn("blocks", blocks).withColumn("block", own)
@@ -187,16 +187,18 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     described = materialise(documents.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     filled = described.where("n > 0")
     classes = filled.groupBy("class").agg(F.min("doc_id").alias("node"))
-    leaders = filled.join(classes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    chosen = small_side(classes.select(F.col("node").alias("doc_id")).distinct(), MAX_BROADCAST_ROWS)
+    leaders = filled.join(chosen, "doc_id", "left_semi")
 
-    keys = leaders.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
+    # Dealt by key once: both uses below read the same shuffle.
+    keys = leaders.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     meetings = keys.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b")).distinct()
     families = connected_components(meetings).withColumnRenamed("component", "family")
 
     texts = documents.join(small_side(families, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
-    members = texts.select("family", "node", shingles("text").alias("shingles")).dropDuplicates(["node"])
-    components = connected_components(link_families(materialise(members), percent))
+    members = texts.select("family", "node", shingles("text").alias("shingles"))
+    components = connected_components(link_families(families, members, percent))
 
     named = described.join(classes, "class", "left").join(components, "node", "left")
     alone = F.when(F.col("n") > 0, F.col("node"))
