@@ -35,6 +35,12 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def keep_rows(documents: DataFrame, kept: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """The `documents` whose doc_id is in `kept`; their texts are shuffled only if these are too many to broadcast."""
+    ids = materialise(kept.select("doc_id").distinct())
+    return documents.join(small_side(ids, max_rows), "doc_id", "left_semi")
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` with a reliable checkpoint in the session's shared folder."""
     return cut_lineage(df.sparkSession, df)

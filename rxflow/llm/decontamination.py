@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm.corpus import ascii_lower, materialise, read_table, small_side, split_words
+from rxflow.llm.corpus import ascii_lower, keep_rows, materialise, read_table, small_side, split_words
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -130,5 +130,4 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmarks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The `documents` without any benchmark passage, with all columns."""
-    clean = report_contamination(documents, items).where("n_hit = 0").select("doc_id").distinct()
-    return documents.join(clean, "doc_id", "left_semi")
+    return keep_rows(documents, report_contamination(documents, items).where("n_hit = 0"))

@@ -22,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_128_hexdigest, xxh64_intdigest
 
 from rxflow.llm.components import connected_components
-from rxflow.llm.corpus import materialise, read_table, small_side
+from rxflow.llm.corpus import keep_rows, materialise, read_table, small_side
 from rxflow.llm.shingles import WordHashes, mix, shingle_hashes
 
 # Upper ends of the bands of set sizes grow by this factor.
@@ -109,25 +109,29 @@ def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, rig
     return links
 
 
-def link_families(families: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within each of the `families` (family, node), whose sets are in `members` (family, node, shingles)."""
-    # Families of one block share groups of about a block's size; larger ones are cut into tiles of two blocks.
-    counts = families.groupBy("family").agg(F.count("*").alias("rows"))
+def deal_families(families: DataFrame) -> DataFrame:
+    """Where to compare each node of `families` (family, node): once per tile (`i`, `j`) of blocks that it is in.
+
+    Families of one block share groups of about a block's size; larger ones are cut into tiles of two blocks.
+    """
     groups = F.lit(max(1, families.count() // BLOCK))
-    blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    spread = members.join(counts, "family").withColumn("blocks", blocks).withColumn("block", own)
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = spread.select("*", partner.alias("other")).select(
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    counted = families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family")
+    placed = counted.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    tiles = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return tiles.select(
         "family",
         "node",
-        "shingles",
         "block",
         F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), groups)).otherwise(F.xxhash64("family")).alias("deal"),
     )
 
+
+def link_members(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each tile of `members`, which have the columns of deal_families() and `shingles`."""
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["family", "node"])
         found = []
@@ -143,7 +147,7 @@ def link_families(families: DataFrame, members: DataFrame, percent: int) -> Data
             found += links_in_tile(own["node"].to_numpy(), sets, left, right, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return tiles.groupBy("deal", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    return members.groupBy("deal", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -191,14 +195,15 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     leaders = filled.join(chosen, "doc_id", "left_semi")
 
     # Dealt by key once: both uses below read the same shuffle.
-    keys = leaders.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).repartition("key")
+    keys = leaders.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).where("key is not null").repartition("key")
     shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
     meetings = keys.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b")).distinct()
     families = connected_components(meetings).withColumnRenamed("component", "family")
 
-    texts = documents.join(small_side(families, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
-    members = texts.select("family", "node", shingles("text").alias("shingles"))
-    components = connected_components(link_families(families, members, percent))
+    dealt = deal_families(families)
+    texts = documents.join(small_side(dealt, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
+    members = texts.select(*dealt.columns, shingles("text").alias("shingles"))
+    components = connected_components(link_members(members, percent))
 
     named = described.join(classes, "class", "left").join(components, "node", "left")
     alone = F.when(F.col("n") > 0, F.col("node"))
@@ -214,5 +219,4 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The document with the least id of each component, with all columns; near copies by the default measure."""
-    kept = link_documents(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    return keep_rows(documents, link_documents(documents).where("doc_id = component_id"))
