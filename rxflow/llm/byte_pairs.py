@@ -35,7 +35,7 @@ WORD_BITS = 256
 SHORT = 128
 MERGED_AT_ONCE = 100_000
 # A worker forgets the chunks it knows beyond this number, and takes texts of so many bytes at once.
-MAX_KNOWN = 250_000
+MAX_KNOWN = 150_000
 BYTES_AT_ONCE = 8_000_000
 
 

@@ -14,11 +14,11 @@ from functools import cached_property
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from rxflow.llm.corpus import read_table
 
@@ -29,7 +29,7 @@ BUCKETS = 1 << 18
 # A feature gets a weight if so many texts have it and its mean grade stands out by so many standard errors.
 MIN_TEXTS = 5
 MIN_ERRORS = 4.0
-MAX_KNOWN_WORDS = 400_000
+MAX_KNOWN_WORDS = 150_000
 
 # At most about this many rated documents are fitted, so that the driver's memory is bounded.
 MAX_RATED = 10_000
@@ -82,10 +82,11 @@ class OrdinalModel:
                 found.update(own)
         return float(self.weights[sorted(found)].sum())
 
-    def tails(self, texts: list[str]) -> np.ndarray:
-        """P(grade > k) for each text (rows) and each k (columns)."""
-        scores = np.array([self.score(t) for t in texts])
-        return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
+    def tails(self, text: str) -> np.ndarray:
+        """P(grade > k) for each k; 0 for a text without words."""
+        if not text or text.isspace():
+            return np.zeros(len(self.thresholds))
+        return 1 / (1 + np.exp(np.clip(self.thresholds - self.score(text), -50, 50)))
 
 
 def fit(
@@ -128,9 +129,9 @@ def rated_sample(documents: DataFrame, ratings: DataFrame, max_rated: int) -> tu
     share = min(1.0, max_rated / max(1, ratings.count()))
     chosen = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
-    @pandas_udf("array<int>")
-    def buckets(texts: pd.Series) -> pd.Series:
-        return texts.fillna("").map(text_buckets)
+    @arrow_udf("array<int>")
+    def buckets(texts: pa.Array) -> pa.Array:
+        return pa.array([text_buckets(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
 
     # The chosen ids are bounded by `max_rated`, so the documents need not be shuffled.
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -147,13 +148,10 @@ def grade_documents(documents: DataFrame, ratings: DataFrame, top: int, max_rate
     """
     model = fit(*rated_sample(documents, ratings, max_rated), top)
 
-    @pandas_udf("array<double>")
-    def reaches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("array<double>")
+    def reaches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = texts.fillna("")
-            tails = model.tails(texts.tolist())
-            tails[~texts.str.contains(r"\S").to_numpy(bool)] = 0.0
-            yield pd.Series(list(tails))
+            yield pa.array([model.tails(t.as_py() or "").tolist() for t in texts], pa.list_(pa.float64()))
 
     expected: Column = F.aggregate("reaches", F.lit(0.0), lambda total, p: total + p)
     return documents.select("doc_id", reaches("text").alias("reaches")).select(

@@ -27,8 +27,8 @@ from rxflow.llm.shingles import WordHashes, mix, shingle_hashes
 
 # Upper ends of the bands of set sizes grow by this factor.
 BAND_GROWTH = 1.5
-# Bitmap words of 64 bits per set.
-BITMAP_WORDS = 16
+# Least number of 64-bit words in a set's bitmap.
+MIN_BITMAP_WORDS = 16
 # Sets per block; a tile holds two blocks.
 BLOCK = 1_000
 # Families' ids are broadcast up to this number of rows; beyond, the text is shuffled.
@@ -75,17 +75,20 @@ def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One bit per element at a hashed place, flipped by each element there: (set, bitmap word)."""
-    flags = np.zeros((len(sets), BITMAP_WORDS * 64), np.uint8)
-    for k, own in enumerate(sets):
-        flags[k] = np.bincount((own % np.uint64(BITMAP_WORDS * 64)).astype(np.int64), minlength=BITMAP_WORDS * 64) & 1
-    return np.packbits(flags, axis=1).view(np.uint64)
+def bitmap(own: np.ndarray, words: int) -> np.ndarray:
+    """`words` 64-bit words with one bit per hashed place, flipped by each element there."""
+    bits = words * 64
+    return np.packbits(np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits).astype(np.uint8) & 1).view(np.uint64)
 
 
-def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between the rows `left` and `right` (equal, or apart) that join what is not yet joined in the tile."""
-    sizes, bits = np.array([len(s) for s in sets]), bitmaps(sets)
+def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | None, percent: int) -> list[tuple[int, int]]:
+    """Links that join what is not yet joined in the tile; with `side`, only those between different sides.
+
+    The tile is taken by bands of set sizes: each larger set of a pair meets the sets from its own band and
+    those just below that are large enough for it, by bitmaps of about twice as many bits as they have elements.
+    """
+    sizes = np.array([len(s) for s in sets])
+    bands = np.array([band_of(n)[1] for n in sizes])
     root = list(range(len(ids)))
 
     def find(k: int) -> int:
@@ -94,18 +97,26 @@ def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, rig
         return k
 
     links = []
-    for i in left:
-        others = right[right > i] if left is right else right
-        total = sizes[i] + sizes[others]
-        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(1, dtype=np.int64)
-        may = others[100 * (total - apart) >= percent * (total + apart)]
-        for j in may.tolist():
-            if (a := find(i)) == (b := find(j)):
-                continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                root[b] = a
-                links.append((int(ids[i]), int(ids[j])))
+    for end in np.unique(bands):
+        larger = np.flatnonzero(bands == end)
+        near = np.flatnonzero((sizes <= end) & (100 * sizes >= percent * sizes[larger].min()))
+        near = near[np.argsort(sizes[near], kind="stable")]
+        place = {k: n for n, k in enumerate(near.tolist())}
+        bits = np.stack([bitmap(sets[k], max(MIN_BITMAP_WORDS, int(end) // 32 + 1)) for k in near])
+        for i in larger.tolist():
+            first = np.searchsorted(sizes[near], -(-percent * sizes[i] // 100))
+            at = np.arange(first, place[i])
+            if side is not None:
+                at = at[side[near[at]] != side[i]]
+            total = sizes[i] + sizes[near[at]]
+            apart = np.bitwise_count(bits[at] ^ bits[place[i]]).sum(1, dtype=np.int64)
+            for j in near[at[100 * (total - apart) >= percent * (total + apart)]].tolist():
+                if (a := find(i)) == (b := find(j)):
+                    continue
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    root[b] = a
+                    links.append((int(ids[i]), int(ids[j])))
     return links
 
 
@@ -138,13 +149,8 @@ def link_members(members: DataFrame, percent: int) -> DataFrame:
         for start, stop in _runs(rows["family"].to_numpy()):
             own = rows.iloc[start:stop]
             sets = [np.asarray(s, np.int64).view(np.uint64) for s in own["shingles"]]
-            at = np.arange(len(own))
-            if (i := own["i"].iloc[0]) == (j := own["j"].iloc[0]):
-                left = right = at
-            else:
-                side = own["block"].to_numpy()
-                left, right = at[side == i], at[side == j]
-            found += links_in_tile(own["node"].to_numpy(), sets, left, right, percent)
+            side = None if own["i"].iloc[0] == own["j"].iloc[0] else own["block"].to_numpy()
+            found += links_in_tile(own["node"].to_numpy(), sets, side, percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return members.groupBy("deal", "i", "j").applyInPandas(compare, "a bigint, b bigint")
