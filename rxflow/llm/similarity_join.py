@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from xxhash import xxh3_128_hexdigest, xxh64_intdigest
@@ -120,23 +120,37 @@ def links_in_tile(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | No
     return links
 
 
-def deal_families(families: DataFrame) -> DataFrame:
-    """Where to compare each node of `families` (family, node): once per tile (`i`, `j`) of blocks that it is in.
+def band_column(size: Column) -> Column:
+    """Number of the band that holds sets of `size`, as band_of() gives it."""
+    ends = [8]
+    while ends[-1] < 2**40:
+        ends.append(int(ends[-1] * BAND_GROWTH))
+    return F.size(F.filter(F.array(*[F.lit(end) for end in ends]), lambda end: end < size))
 
-    Families of one block share groups of about a block's size; larger ones are cut into tiles of two blocks.
+
+def deal_families(families: DataFrame, percent: int) -> DataFrame:
+    """Where to compare each node of `families` (family, node, n): once per tile (`i`, `j`) of blocks that it is in.
+
+    Families of one block share groups of about a block's size. Larger ones are first cut into bands of set
+    sizes, where a node also joins the next band if that may hold sets similar to its own, and each band is
+    cut into tiles of two blocks.
     """
     groups = F.lit(max(1, families.count() // BLOCK))
+    sized = families.join(families.groupBy("family").agg(F.count("*").alias("rows")), "family")
+    bands = F.array_distinct(F.array(band_column(F.col("n")), band_column(F.floor(F.col("n") * 100 / percent))))
+    banded = sized.withColumn("band", F.explode(F.when(F.col("rows") > BLOCK, bands).otherwise(F.array(F.lit(-1)))))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
-    counted = families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family")
+    counted = banded.join(banded.groupBy("family", "band").agg(blocks.alias("blocks")), ["family", "band"])
     placed = counted.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     tiles = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    whole = F.xxhash64("family", "band")
     return tiles.select(
-        "family",
+        whole.alias("family"),
         "node",
         "block",
         F.least("block", "other").alias("i"),
         F.greatest("block", "other").alias("j"),
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), groups)).otherwise(F.xxhash64("family")).alias("deal"),
+        F.when(F.col("blocks") == 1, F.pmod(whole, groups)).otherwise(whole).alias("deal"),
     )
 
 
@@ -206,7 +220,8 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     meetings = keys.join(shared.select("key", "a"), "key").select("a", F.col("node").alias("b")).distinct()
     families = connected_components(meetings).withColumnRenamed("component", "family")
 
-    dealt = deal_families(families)
+    sizes = described.select(F.col("doc_id").alias("node"), "n").dropDuplicates(["node"])
+    dealt = materialise(deal_families(families.join(sizes, "node"), percent))
     texts = documents.join(small_side(dealt, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
     members = texts.select(*dealt.columns, shingles("text").alias("shingles"))
     components = connected_components(link_members(members, percent))
