@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rxflow.operators import accounts, inventory, orders, payments
 from rxflow.plans.checkpoints import cut_lineage
-from rxflow.sources.tables import DERIVED_SCHEMAS, STATE_TABLES, Tables
+from rxflow.sources.tables import STATE_TABLES, Tables
 
 REPLAYED_TABLES = STATE_TABLES + ("donations", "reward_points")
 
@@ -72,10 +72,3 @@ def row_counts(t: Tables, names: tuple[str, ...] = REPLAYED_TABLES) -> DataFrame
         for n in names
     ]
     return reduce(DataFrame.unionByName, parts)
-
-
-def points_ledger(t: Tables) -> DataFrame:
-    """The loyalty ledger the log produces: redemptions of accepted orders, then payment awards."""
-    after_orders = orders.place_orders(t)[1]
-    after_payments = payments.apply_payments(after_orders)[1]
-    return after_payments.reward_points.select(*DERIVED_SCHEMAS["reward_points"].fieldNames())
