@@ -8,7 +8,7 @@ the unit-by-unit FEFO result.
 
 The overlap join is bucketed: each interval is copied to the fixed-width
 buckets of the unit axis it touches and the join key is
-``(medicine_id, bucket)``. Bucket width per medicine is its unit total
+``(medicine_id, bucket)``. Bucket width per medicine is its supply
 divided by its interval count, so the copies stay proportional to the number
 of intervals and no medicine ever pairs all its lines with all its lots.
 """
@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from rxflow.operators.feeds import explode_lines, order_requests
 from rxflow.operators.prefix import running_sum, seq_chunk
 
-# Expiry dates are grouped by month to chunk the running sums over lots.
+# Running sums over lots are cut by expiry day and, within a day, by ranges of this many lot ids.
+LOT_RANGE = 1 << 22
 _EPOCH = "1970-01-01"
-_NULL_EXPIRY_KEY = -1_000_000
+_NULLS_FIRST = -(1 << 40)
+
+# Most buckets that one array holds while an interval is spread over them.
+_BUCKETS_AT_ONCE = 10_000
 
 
 def order_lines(api_requests: DataFrame) -> DataFrame:
@@ -32,14 +36,20 @@ def order_lines(api_requests: DataFrame) -> DataFrame:
     return explode_lines(orders)
 
 
-def fefo_lots(medicine_batches: DataFrame) -> DataFrame:
+def lot_chunk(lot_range: int = LOT_RANGE) -> Column:
+    """Expiry day and range of lot ids: rises in FEFO order, and splits a medicine whose lots have no expiry date."""
+    day = F.coalesce(F.datediff("expiry_date", F.lit(_EPOCH).cast("date")), F.lit(_NULLS_FIRST))
+    ids = F.coalesce(F.floor(F.col("batch_id") / lot_range), F.lit(_NULLS_FIRST))
+    return F.struct(day.alias("day"), ids.alias("ids"))
+
+
+def fefo_lots(medicine_batches: DataFrame, lot_range: int = LOT_RANGE) -> DataFrame:
     """Non-empty lots with their FEFO interval ``[s_lo, s_hi)`` per medicine."""
     lots = medicine_batches.filter((F.col("quantity") > 0) & F.col("medicine_id").isNotNull()).select(
         "medicine_id", "batch_id", "expiry_date", F.col("quantity").cast("bigint").alias("quantity")
     )
-    expiry_key = F.coalesce(F.datediff("expiry_date", F.lit(_EPOCH).cast("date")), F.lit(_NULL_EXPIRY_KEY))
     order = [F.col("expiry_date").asc_nulls_first(), F.col("batch_id")]
-    with_lo = running_sum(lots, ["medicine_id"], order, F.floor(expiry_key / 31), {"s_lo": "quantity"})
+    with_lo = running_sum(lots, ["medicine_id"], order, lot_chunk(lot_range), {"s_lo": "quantity"})
     return with_lo.withColumn("s_hi", F.col("s_lo") + F.col("quantity"))
 
 
@@ -51,22 +61,21 @@ def demand_intervals(lines: DataFrame) -> DataFrame:
 
 
 def _bucket_width(lots: DataFrame, demand: DataFrame) -> DataFrame:
-    supply = lots.groupBy("medicine_id").agg(
-        F.max("s_hi").alias("supply"), F.count(F.lit(1)).alias("n_lots")
-    )
-    need = demand.groupBy("medicine_id").agg(F.max("d_hi").alias("need"), F.count(F.lit(1)).alias("n_lines"))
-    both = supply.join(need, "medicine_id", "full")
-    total = F.greatest(F.coalesce(F.col("supply"), F.lit(0)), F.coalesce(F.col("need"), F.lit(0)))
-    count = F.coalesce(F.col("n_lots"), F.lit(0)) + F.coalesce(F.col("n_lines"), F.lit(0))
-    return both.select(
-        "medicine_id",
-        F.greatest(F.lit(1), F.ceil(total / F.greatest(count, F.lit(1)))).cast("bigint").alias("width"),
-        F.coalesce(F.col("supply"), F.lit(0)).cast("bigint").alias("supply"),
+    """Per medicine with lots: its ``supply`` and the ``width`` of its buckets."""
+    supply = lots.groupBy("medicine_id").agg(F.max("s_hi").alias("supply"), F.count(F.lit(1)).alias("n_lots"))
+    need = demand.groupBy("medicine_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    count = F.col("n_lots") + F.coalesce(F.col("n_lines"), F.lit(0))
+    return supply.join(need, "medicine_id", "left").select(
+        "medicine_id", F.ceil(F.col("supply") / count).cast("bigint").alias("width"), "supply"
     )
 
 
-def _buckets(lo: Column, hi: Column, width: Column) -> Column:
-    return F.explode(F.sequence(F.floor(lo / width), F.floor((hi - 1) / width)))
+def _in_buckets(rows: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """A copy of each row for every ``bucket`` that ``[lo, hi)`` touches, spread in two steps of short arrays."""
+    last = F.floor((hi - 1) / F.col("width"))
+    steps = F.sequence(F.floor(lo / F.col("width")), last, F.lit(_BUCKETS_AT_ONCE).cast("bigint"))
+    stop = F.least(last, F.col("_step") + (_BUCKETS_AT_ONCE - 1))
+    return rows.withColumn("_step", F.explode(steps)).withColumn("bucket", F.explode(F.sequence("_step", stop))).drop("_step")
 
 
 def allocate(lots: DataFrame, demand: DataFrame) -> DataFrame:
@@ -78,12 +87,12 @@ def allocate(lots: DataFrame, demand: DataFrame) -> DataFrame:
     unmet part of a line.
     """
     widths = _bucket_width(lots, demand)
-    lot_b = lots.join(widths.select("medicine_id", "width"), "medicine_id").select(
-        "medicine_id", "batch_id", "s_lo", "s_hi", _buckets(F.col("s_lo"), F.col("s_hi"), F.col("width")).alias("bucket"),
-        "width",
-    )
+    lot_w = lots.join(widths, "medicine_id").select("medicine_id", "batch_id", "s_lo", "s_hi", "width")
+    lot_b = _in_buckets(lot_w, F.col("s_lo"), F.col("s_hi"))
     dem_w = demand.join(widths, "medicine_id", "left")
-    dem_b = dem_w.withColumn("bucket", _buckets(F.col("d_lo"), F.col("d_hi"), F.col("width")))
+    # Demand beyond the supply draws from no lot, so it is cut off before it is spread.
+    met = F.least(F.col("d_hi"), F.col("supply"))
+    dem_b = _in_buckets(dem_w.filter((F.col("d_lo") < F.col("supply")) & (F.col("d_lo") < F.col("d_hi"))), F.col("d_lo"), met)
     lo = F.greatest(F.col("s_lo"), F.col("d_lo"))
     hi = F.least(F.col("s_hi"), F.col("d_hi"))
     pairs = (

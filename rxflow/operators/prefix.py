@@ -3,7 +3,7 @@
 A plain ``sum().over(Window.partitionBy(key).orderBy(seq))`` sends every row
 of a key to one task; one medicine is on a tenth of all order lines, so that
 task would hold a tenth of the data. Here the ordered rows are cut into
-chunks of a monotone chunk key (ranges of ``seq``, expiry months...): sums
+chunks of a monotone chunk key (ranges of ``seq``, expiry days...): sums
 run inside ``(key, chunk)`` partitions, and a second, tiny window over the
 per-chunk totals adds each chunk's offset. Work per task is bounded by the
 chunk size, not by the key's share of the data.
