@@ -1,9 +1,9 @@
 """Main text of web pages, without what their site repeats around it.
 
-A site builds its pages from templates, so menus, notices and footers have the same make-up on many pages of a
-host. Each page's element subtrees outside its article are hashed, Spark counts on how many pages of the host
-each hash occurs, and subtrees that recur are deleted. Elements that HTML or their class names declare to be
-something else than content go too, which also serves hosts with few pages.
+A site builds its pages from templates, so menus, notices and footers read the same on many pages of a host.
+The element subtrees that may hold main text are hashed with their text, Spark counts in how many different texts
+of the host each hash occurs, and subtrees that recur are deleted, inside the article too. Elements that HTML or
+their class names declare to be something else than content go first, which also serves hosts with few pages.
 """
 
 from __future__ import annotations
@@ -43,8 +43,11 @@ NOT_CONTENT_NAMES = frozenset(
     "sharing social related recommended".split()
 )
 
-# A subtree belongs to the template of its host if it is on at least so many pages and this share of them.
-MIN_PAGES = 5
+# Cells stay with their row: alone, short values such as "yes" recur without being a template.
+CELLS = frozenset(["td", "th"])
+
+# A subtree belongs to the template of its host if at least so many different texts and this share of them hold it.
+MIN_TEXTS = 5
 MIN_SHARE = 0.1
 MAX_BROADCAST_HOSTS = 100_000
 
@@ -68,14 +71,6 @@ class Element:
             return False
         return NOT_CONTENT_NAMES.isdisjoint(self.names) or (not within and self.has_main())
 
-    def make_up(self) -> str:
-        """Tags and names of the subtree; like neighbours count once, and text does not count."""
-        inner: list[str] = []
-        for child in self.children:
-            if isinstance(child, Element) and [one := child.make_up()] != inner[-1:]:
-                inner.append(one)
-        return f"<{self.tag} {' '.join(sorted(set(self.names)))}>{''.join(inner)}</>"
-
 
 class TreeBuilder(HTMLParser):
     """A tolerant tree of a page: missing end tags are added, stray ones ignored, comments dropped."""
@@ -120,62 +115,87 @@ def parse(html: str) -> Element:
     return builder.root
 
 
-def outer_subtrees(element: Element) -> Iterator[tuple[Element, int]]:
-    """Elements that neither hold nor belong to the page's article, each with the hash of its make-up."""
-    for child in element.children:
-        if not isinstance(child, Element) or child.tag in MAIN:
-            continue
-        if child.has_main():
-            yield from outer_subtrees(child)
-        else:
-            yield child, xxh64_intdigest(child.make_up()) - 2**63
-
-
-def subtree_hashes(html: str | None) -> list[int]:
-    """Distinct hashes of the subtrees around the article; none if the page does not declare its article."""
-    tree = parse(html or "")
-    return sorted({h for _, h in outer_subtrees(tree)}) if tree.has_main() else []
-
+def content_pieces(html: str | None) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """Pieces of text that may be content, in page order, and the tag and range of pieces of each subtree in them.
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """Text of the article without `template` subtrees: blocks in page order, white space as one space."""
+    If the page declares its article, only text and subtrees inside it count.
+    """
     tree = parse(html or "")
     declared = tree.has_main()
-    dropped = {id(e) for e, h in outer_subtrees(tree) if h in template} if declared and template else set()
     parts: list[str] = []
+    subtrees: list[tuple[str, int, int]] = []
 
     def walk(element: Element, within: bool) -> None:
         for child in element.children:
             if isinstance(child, str):
                 if within or not declared:
                     parts.append(child)
-            elif id(child) not in dropped and child.is_content(within):
-                if child.tag not in INLINE:
+            elif child.is_content(within):
+                start, block = len(parts), child.tag not in INLINE
+                if block:
                     parts.append(" ")
                 walk(child, within or child.tag in MAIN)
-                if child.tag not in INLINE:
+                if block:
                     parts.append(" ")
+                    if (within or not declared) and child.tag not in CELLS:
+                        subtrees.append((child.tag, start, len(parts)))
 
     walk(tree, False)
+    return parts, subtrees
+
+
+def join_pieces(parts: list[str]) -> str:
+    """The text of `parts`, with each run of white space as one space."""
     return " ".join("".join(parts).split())
 
 
+def hash_text(text: str) -> int:
+    return xxh64_intdigest(text) - 2**63
+
+
+def hash_subtrees(parts: list[str], subtrees: list[tuple[str, int, int]]) -> list[int | None]:
+    """Hash of each subtree's tag and text; None for those without text."""
+    texts = (join_pieces(parts[start:stop]) for _, start, stop in subtrees)
+    return [hash_text(f"<{tag}>{text}") if text else None for (tag, _, _), text in zip(subtrees, texts, strict=True)]
+
+
+def page_hashes(html: str | None) -> tuple[int, list[int]]:
+    """Hash of the page's text, and the distinct hashes of its subtrees."""
+    parts, subtrees = content_pieces(html)
+    return hash_text(join_pieces(parts)), sorted({h for h in hash_subtrees(parts, subtrees) if h is not None})
+
+
+def main_text(html: str | None, template: set[int]) -> str:
+    """Text of the page's content without `template` subtrees: blocks in page order, white space as one space."""
+    parts, subtrees = content_pieces(html)
+    if template:
+        for (_, start, stop), own in zip(subtrees, hash_subtrees(parts, subtrees), strict=True):
+            if own in template:
+                parts[start:stop] = [" "] * (stop - start)
+    return join_pieces(parts)
+
+
 def host_templates(pages: DataFrame) -> DataFrame:
     """`host` and `template`, the hashes of the subtrees that recur on its pages (host, html).
 
-    A host has at most (subtrees per page / MIN_SHARE) of them, however many pages it has.
+    Pages of the same text count once, so an article that is stored many times is no template. A host has at
+    most (subtrees per page / MIN_SHARE) of them, however many pages it has.
     """
 
-    @arrow_udf("array<bigint>")
+    @arrow_udf("struct<text: bigint, subtrees: array<bigint>>")
     def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.struct([("text", pa.int64()), ("subtrees", pa.list_(pa.int64()))])
         for html in batches:
-            yield pa.array([subtree_hashes(h.as_py()) for h in html], pa.list_(pa.int64()))
+            found = (page_hashes(h.as_py()) for h in html)
+            yield pa.array([{"text": text, "subtrees": subtrees} for text, subtrees in found], kind)
 
-    totals = pages.groupBy("host").agg(F.count("*").alias("all_pages"))
-    counts = pages.select("host", F.explode(hashes("html")).alias("hash")).groupBy("host", "hash").count()
-    recurring = counts.where(F.col("count") >= MIN_PAGES).join(totals, "host")
+    hashed = materialise(pages.select("host", hashes("html").alias("h")).select("host", "h.text", "h.subtrees"))
+    totals = hashed.groupBy("host").agg(F.countDistinct("text").alias("all_texts"))
+    held = hashed.select("host", "text", F.explode("subtrees").alias("hash"))
+    recurring = held.groupBy("host", "hash").agg(F.countDistinct("text").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
     return (
-        recurring.where(F.col("count") >= F.col("all_pages") * MIN_SHARE)
+        recurring.join(totals, "host")
+        .where(F.col("texts") >= F.col("all_texts") * MIN_SHARE)
         .groupBy("host")
         .agg(F.collect_set("hash").alias("template"))
     )
@@ -185,8 +205,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and `text` of every row of `pages` (page_id, url, html).
 
     Text is empty for null and empty pages. Pages without a host share one. A page that declares no article
-    gives all of its text but what is declared to be something else. Repeated rows are all kept, and further
-    columns left out.
+    gives all of its text but what is declared to be something else or recurs on its host. Repeated rows are all
+    kept, and further columns left out.
     """
     pages = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     templates = small_side(materialise(host_templates(pages.select("host", "html"))), MAX_BROADCAST_HOSTS)

@@ -76,12 +76,25 @@ def test_repeated_passages_go_but_the_first(spark):
 def test_page_text_without_template_and_comments(spark):
     page = (
         "<html><head><title>t</title></head><body><div><a>Home {0}</a><a>News</a></div><article><h1>A&amp;B {0}</h1>"
-        "<p>one<b>two<p>three<script>x</script><section class='user-comments'>no</section></article><form>no</form></body>"
+        "<p>one{0}<b>two<p>three{0}<script>x</script><section class='user-comments'>no</section></article><form>no</form></body>"
     )
     rows = [(k, f"http://h.example/{k}", page.format(k), "clash") for k in range(6)] + [(6, None, None, ""), (7, "", "<p>plain &lt;text", "")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, template string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
-    assert found == {**{k: f"A&B {k} onetwo three" for k in range(6)}, 6: "", 7: "plain <text"}
+    assert found == {**{k: f"A&B {k} one{k}two three{k}" for k in range(6)}, 6: "", 7: "plain <text"}
+
+
+def test_blocks_that_recur_on_a_host_are_no_text(spark):
+    plain = "<body><div><a>Home</a> <a>News</a></div><div><p>story {0}</p><p>more {0}</p></div><div>All rights reserved</div></body>"
+    article = "<body><article><p>report {0}</p><div class='x1'>Read our other reports</div><table><tr><td>{0}<td>yes</table></article></body>"
+    copied = "<body><article><p>the same report</p><p>stored many times</p></article><div>{0}</div></body>"
+    rows = [(10 * n + k, f"http://h{n}.example/{k}", page.format(k)) for n, page in enumerate([plain, article, copied]) for k in range(6)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {
+        **{k: f"story {k} more {k}" for k in range(6)},
+        **{10 + k: f"report {k} {k} yes" for k in range(6)},
+        **{20 + k: "the same report stored many times" for k in range(6)},
+    }
 
 
 def test_urls_by_written_and_mined_rules(spark):
