@@ -6,6 +6,9 @@ counts the documents of every anchor; only windows whose anchor recurs can recur
 dealt to shards by the anchor's first document, where all documents with a window meet. Each shard confirms
 which windows recur, compiles them into an Aho-Corasick automaton of word numbers, and streams its pieces
 through it to locate every occurrence.
+
+What very many documents share never meets in a shard. Of equal texts only the first is searched, as the others
+repeat it whole. Windows with an anchor that many texts hold are counted by Spark one by one, by their hash.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 # Documents per shard, on average.
 SHARD = 1_000
+# Anchors of more texts than this are common: their windows are counted one by one.
+COMMON = 1_000
+WHOLE_TEXT = 2**31 - 1
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -95,7 +101,7 @@ def cut_words(text: str, spans: list[dict[str, int]]) -> tuple[str, int]:
     words = text.encode().split()
     gone = np.zeros(len(words) + 1, np.int8)
     for span in spans:
-        gone[span["start"] : span["stop"]] = 1
+        gone[span["start"] : min(span["stop"], len(words))] = 1
     kept, at, raw = [], 0, text.encode()
     edges = np.flatnonzero(np.diff(gone, prepend=0)).tolist()
     place, word = 0, 0
@@ -132,6 +138,19 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 found.append([{"route": r, "start": s, "piece": p} for r, s, p in runs])
             yield pa.array(found, kind)
 
+    @arrow_udf("struct<starts: array<int>, windows: array<bigint>>")
+    def common_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        hashes = WordHashes()
+        for texts, common in batches:
+            starts, windows = [], []
+            for text, own in zip(texts, common, strict=True):
+                words = hashes.of(text.as_py().encode().split())
+                at = np.flatnonzero(np.isin(window_anchors(words), own.values.to_numpy()))
+                starts.append(at.astype(np.int32))
+                windows.append(shingle_hashes(words, WINDOW)[at].view(np.int64))
+            columns = [pa.array(starts, pa.list_(pa.int32())), pa.array(windows, pa.list_(pa.int64()))]
+            yield pa.StructArray.from_arrays(columns, ["starts", "windows"])
+
     def search(shard: pa.Table) -> pa.Table:
         ids = shard["doc_id"].to_numpy()
         starts = locate(shard["piece"].to_pylist(), ids)
@@ -145,19 +164,40 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             {"doc_id": ids[which], "text_key": shard["text_key"].to_numpy()[which], "start": start.astype(np.int32), "stop": stop.astype(np.int32)}
         )
 
-    held = materialise(documents.select("doc_id", "text_key", anchors("text").alias("anchors")))
+    # Equal texts are told by two hashes, since a false match would empty a document.
+    keys = ["text_key", "other_key"]
+    held = materialise(documents.select("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("other_key"), anchors("text").alias("anchors")))
     shards = held.count() // SHARD + 1
-    each = held.select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
-    recurring = each.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copied = held.groupBy(keys).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last")).where("least < last")
+    marked = held.join(small_side(materialise(copied.drop("last")), MAX_BROADCAST_ROWS), keys, "left")
+    copies = marked.where("doc_id > least and size(anchors) > 0")
+    whole = copies.select("doc_id", "text_key", F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("stop"))
+
+    each = marked.where("least is null or doc_id = least").select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
+    counts = each.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("texts"))
+    recurring = materialise(counts.where("first < last").select("anchor", "first", (F.col("texts") > COMMON).alias("common")))
     known = (
-        each.join(recurring.select("anchor", "first"), "anchor")
+        each.join(recurring.where("not common"), "anchor")
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set(F.struct("anchor", "first")).alias("known"))
     )
     found = documents.join(known, ["doc_id", "text_key"]).select("doc_id", "text_key", F.explode(pieces("text", "known")).alias("p"))
     dealt = found.select("doc_id", "text_key", "p.start", "p.piece", F.pmod(F.xxhash64("p.route"), F.lit(shards)).alias("shard"))
     located = dealt.groupBy("shard").applyInArrow(search, "doc_id bigint, text_key bigint, start int, stop int")
-    return located.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+
+    # Common anchors are few, so neither they nor, mostly, the texts that hold them are shuffled.
+    common = small_side(recurring.where("common").select("anchor"), MAX_BROADCAST_ROWS)
+    holders = materialise(each.join(common, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("common")))
+    holding = documents.join(small_side(holders, MAX_BROADCAST_ROWS), ["doc_id", "text_key"])
+    windows = materialise(holding.select("doc_id", "text_key", common_windows("text", "common").alias("w")))
+    placed = windows.select("doc_id", "text_key", F.explode(F.arrays_zip("w.starts", "w.windows")).alias("w"))
+    placed = placed.select("doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
+    firsts = placed.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    again = placed.join(small_side(materialise(firsts.drop("last")), MAX_BROADCAST_ROWS), "window").where("first < doc_id")
+    shared = again.select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("stop"))
+
+    spans = located.unionByName(shared).unionByName(whole)
+    return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -73,6 +73,29 @@ def test_repeated_passages_go_but_the_first(spark):
     assert left[3][0].split() == ["three", "four", "five"] and left[3][1] == 15 and left[4] == ("", 15)
 
 
+def test_what_many_documents_share_is_not_searched_in_one_place(spark, monkeypatch):
+    locate = repeated_passages.locate
+
+    def locate_few(pieces, ids):
+        assert len(pieces) <= 10
+        return locate(pieces, ids)
+
+    monkeypatch.setattr(repeated_passages, "locate", locate_few)
+    monkeypatch.setattr(repeated_passages, "COMMON", 10, raising=False)
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    passage, copied, pair = words("p", 30), words("c", 40), words("r", 20)
+    texts = [[*words(f"a{k}x", 9), *passage[k % 3 :], *words(f"b{k}x", 9)] for k in range(40)]
+    texts += [copied] * 40 + [words("s", 12)] * 40 + [[*pair, "one"], ["two", *pair], copied[5:25]]
+    seen, expected = set(), {}
+    for k, text in enumerate(texts):
+        windows = [tuple(text[at : at + repeated_passages.WINDOW]) for at in range(len(text) - repeated_passages.WINDOW + 1)]
+        gone = {at + i for at, w in enumerate(windows) if w in seen for i in range(repeated_passages.WINDOW)}
+        seen.update(windows)
+        expected[k] = (" ".join(w for i, w in enumerate(text) if i not in gone), len(gone))
+    left = repeated_passages.remove_repeats(documents(spark, [" ".join(t) for t in texts])).collect()
+    assert {r["doc_id"]: (" ".join(r["text"].split()), r["n_removed"]) for r in left} == expected
+
+
 def test_page_text_without_template_and_comments(spark):
     page = (
         "<html><head><title>t</title></head><body><div><a>Home {0}</a><a>News</a></div><article><h1>A&amp;B {0}</h1>"
