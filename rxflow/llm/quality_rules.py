@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxflow.llm.corpus import read_table, small_side, split_words
+from rxflow.llm.corpus import materialise, read_table, small_side, split_words
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -20,9 +20,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PASSAGE = 5
 
-# A line recurs if at least so many distinct texts of its host, and this share of them, hold it.
+# A line recurs if at least so many distinct texts of its host hold it, however large the host is.
 MIN_LINE_TEXTS = 20
-MIN_LINE_SHARE = 0.1
 # Share of its words that a document must keep without recurring lines.
 MIN_WORDS_LEFT = 0.2
 MAX_BROADCAST_LINES = 500_000
@@ -84,11 +83,9 @@ def host_lines(documents: DataFrame) -> DataFrame:
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """Lines (`source`, `line`) above the limits. Exact copies of a text count once, as they are one document."""
-    texts = documents.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.count("*").alias("all_texts"))
+    """Lines (`source`, `line`) above the limit. Exact copies of a text count once, as they are one document."""
     held = host_lines(documents).groupBy("source", "line").agg(F.countDistinct("text_key").alias("texts"))
-    limit = F.greatest(F.lit(MIN_LINE_TEXTS), F.col("all_texts") * MIN_LINE_SHARE)
-    return held.where(F.col("texts") >= MIN_LINE_TEXTS).join(texts, "source").where(F.col("texts") >= limit).select("source", "line")
+    return held.where(F.col("texts") >= MIN_LINE_TEXTS).select("source", "line")
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
@@ -99,8 +96,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     left out.
     """
     documents = documents.select("doc_id", "source", "text")
-    # Few lines can each be in a tenth of a host's texts, so this side is small unless hosts are very many.
-    recurring = small_side(recurring_lines(documents), MAX_BROADCAST_LINES)
+    recurring = small_side(materialise(recurring_lines(documents)), MAX_BROADCAST_LINES)
     removed = (
         host_lines(documents)
         .join(recurring, ["source", "line"])

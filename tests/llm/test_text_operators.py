@@ -65,6 +65,15 @@ def test_recurring_lines_reject_depleted_documents(spark):
     assert found[41]["base_failed"] and found[42]["base_failed"] and found[42]["n_repeat_words"] == 45
 
 
+def test_lines_recur_on_large_hosts_as_on_small_ones(spark):
+    menu = "home news about contact imprint login search help cookies terms"
+    letters = "abcdefghijklmnopqrst"  # digits would make the lines alike
+    own = [" ".join(letters[k // 20] + letters[k % 20] + c for c in letters) for k in range(300)]
+    docs = documents(spark, [*(f"{menu}\n{t}" for t in own[:25]), *own[25:], *own[-1:] * 300])
+    found = quality_rules.judge_documents(docs).where("n_recurring_words > 0").select("doc_id", "n_recurring_words").collect()
+    assert {(r["doc_id"], r["n_recurring_words"]) for r in found} == {(k, 10) for k in range(25)}
+
+
 def test_repeated_passages_go_but_the_first(spark):
     passage = " ".join(f"p{k}" for k in range(15))
     texts = [None, "", f"one {passage} two", f"three\n{passage}  four five", passage, " ".join(passage.split()[:12])]
