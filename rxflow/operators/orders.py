@@ -13,16 +13,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxflow.functions.columns import stock_band
 from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots
 from rxflow.operators.feeds import explode_lines, order_requests
-from rxflow.operators.prefix import append_with_ids
+from rxflow.operators.prefix import append_with_ids, consecutive_ids, next_id_base, running_last, seq_chunk
 from rxflow.plans.admission import accepted_before, admit
 from rxflow.plans.checkpoints import cut_lineage
-from rxflow.sources.tables import Tables
+from rxflow.sources.tables import GIVEN, Tables, created_seq
 
 POINTS, STOCK, LOTS = "points", "stock", "lots"
 
@@ -34,14 +34,55 @@ class OrderRun:
     outcomes: DataFrame  # request_id, seq, user_id, outcome, net_total, invoice_status
     accepted_orders: DataFrame  # accepted order requests with net totals
     accepted_lines: DataFrame  # their lines
+    per_medicine: DataFrame  # units per order and medicine, and since when its stock counts
 
 
 def _truthy_id(c: str):
     return F.when(F.col(c) != 0, F.col(c))
 
 
-def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
-    """Decide every order request as serial, all-or-nothing application would."""
+@dataclass(frozen=True)
+class LogEvents:
+    """What other requests of the log change between the orders, each with the ``seq`` it takes effect at."""
+
+    stock: DataFrame  # medicine_id, seq, stock: writes of a stock row, with a null ``stock`` struct where it goes
+    lots_gone: DataFrame  # medicine_id, seq: all lots of the medicine are removed
+    credits: DataFrame  # user_id, seq, points earned
+
+
+def _resource(key: str, since: Column | None = None) -> Column:
+    """A medicine or user, from the request that last reset it on; each period is a resource of its own."""
+    return F.struct(F.col(key).alias("id"), (F.lit(GIVEN) if since is None else since).cast("bigint").alias("since"))
+
+
+def stock_periods(per_medicine: DataFrame, inventory: DataFrame, events: LogEvents | None) -> DataFrame:
+    """``per_medicine`` (seq, medicine_id and others) with ``stocked``, and since when its stock and lots count."""
+    given = inventory.select("medicine_id", F.lit(True).alias("_given"))
+    if events is None:
+        return per_medicine.join(given, "medicine_id", "left").select(
+            *per_medicine.columns, F.coalesce("_given", F.lit(False)).alias("stocked"),
+            F.lit(GIVEN).alias("stock_since"), F.lit(GIVEN).alias("lots_since"),
+        )
+    written = F.struct("seq", F.col("stock").isNotNull().alias("stocked"))
+    marks = events.stock.select("medicine_id", "seq", written.alias("_write")).unionByName(
+        events.lots_gone.select("medicine_id", "seq", F.col("seq").alias("_gone")), allowMissingColumns=True
+    )
+    rows = per_medicine.withColumn("_order", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    last = running_last(rows, ["medicine_id"], "seq", seq_chunk("seq"), {"_written": "_write", "_lots": "_gone"})
+    return last.filter("_order").join(given, "medicine_id", "left").select(
+        *per_medicine.columns,
+        F.coalesce("_written.stocked", "_given", F.lit(False)).alias("stocked"),
+        F.coalesce("_written.seq", F.lit(GIVEN)).alias("stock_since"),
+        F.coalesce("_lots", F.lit(GIVEN)).alias("lots_since"),
+    )
+
+
+def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEvents | None = None) -> OrderRun:
+    """Decide every order request as serial, all-or-nothing application would.
+
+    With ``events`` each order is checked against what the log's other requests have made of stock, lots and
+    points by then. Users and pharmacies may have a ``created_seq``, the request that creates them.
+    """
     spark = t.spark
     api = t.api_requests if api_requests is None else api_requests
     # The parsed feed and its lines are read many times below; materialise them once
@@ -62,17 +103,16 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         spark, lines.select("request_id", "seq", "user_id", "line_no", "medicine_id", "quantity", "unit_price")
     )
 
-    stocked = t.inventory.select("medicine_id", F.lit(True).alias("stocked"))
-    line_flags = (
-        lines.join(stocked, "medicine_id", "left")
-        .groupBy("seq")
-        .agg(
-            F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative"),
-            F.max(F.col("stocked").isNull().cast("int")).alias("unstocked"),
-        )
+    negative = F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative")
+    asked = lines.groupBy("seq", "medicine_id").agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
+    per_medicine = stock_periods(asked, t.inventory, events)
+    if events is not None:
+        per_medicine = cut_lineage(spark, per_medicine)
+    line_flags = per_medicine.groupBy("seq").agg(
+        F.max("negative").alias("negative"), F.max((~F.col("stocked")).cast("int")).alias("unstocked")
     )
-    users = t.users.select("user_id", F.lit(True).alias("known_user"))
-    pharmacies = t.pharmacies.select(F.col("id").alias("pharmacy_id"), F.lit(True).alias("known_pharmacy"))
+    users = t.users.select("user_id", created_seq(t.users).alias("_user_since"))
+    pharmacies = t.pharmacies.select(F.col("id").alias("pharmacy_id"), created_seq(t.pharmacies).alias("_pharmacy_since"))
     suppliers = t.suppliers.select("supplier_id", F.lit(True).alias("known_supplier"))
     flagged = (
         orders.drop("items")
@@ -80,6 +120,8 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         .join(pharmacies, "pharmacy_id", "left")
         .join(suppliers, "supplier_id", "left")
         .join(line_flags, "seq", "left")
+        .withColumn("known_user", F.when(F.col("_user_since") < F.col("seq"), F.lit(True)))
+        .withColumn("known_pharmacy", F.when(F.col("_pharmacy_since") < F.col("seq"), F.lit(True)))
     )
     pre = (
         F.when(F.col("known_user").isNull(), "unknown_user")
@@ -96,41 +138,41 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
 
     # Resource demands of every order that passes the checks made before points.
     checked = flagged.filter(F.col("pre").isNull())
-    per_medicine = lines.join(checked.select("seq"), "seq", "left_semi").groupBy("seq", "medicine_id").agg(
-        F.sum("quantity").cast("bigint").alias("demand")
-    )
+    needed = per_medicine.join(checked.select("seq"), "seq", "left_semi")
     demands = (
-        per_medicine.select("seq", F.lit(STOCK).alias("rtype"), F.col("medicine_id").alias("rid"), "demand")
+        needed.select("seq", F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("stock_since")).alias("rid"), "demand")
         .unionByName(
-            per_medicine.select("seq", F.lit(LOTS).alias("rtype"), F.col("medicine_id").alias("rid"), "demand")
+            needed.select("seq", F.lit(LOTS).alias("rtype"), _resource("medicine_id", F.col("lots_since")).alias("rid"), "demand")
         )
         .unionByName(
             checked.filter(F.col("points").isNotNull()).select(
-                "seq", F.lit(POINTS).alias("rtype"), F.col("user_id").alias("rid"), F.col("points").alias("demand")
+                "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), F.col("points").alias("demand")
             )
         )
     )
+    capacity = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("capacity")
     capacities = (
-        t.inventory.select(
-            F.lit(STOCK).alias("rtype"), F.col("medicine_id").alias("rid"),
-            F.coalesce(F.col("current_stock"), F.lit(0)).cast("bigint").alias("capacity"),
-        )
+        t.inventory.select(F.lit(STOCK).alias("rtype"), _resource("medicine_id").alias("rid"), capacity("current_stock"))
         .unionByName(
             t.medicine_batches.filter((F.col("quantity") > 0) & F.col("medicine_id").isNotNull()).select(
-                F.lit(LOTS).alias("rtype"), F.col("medicine_id").alias("rid"),
-                F.col("quantity").cast("bigint").alias("capacity"),
+                F.lit(LOTS).alias("rtype"), _resource("medicine_id").alias("rid"), capacity("quantity")
             )
         )
-        .unionByName(
-            t.users.select(
-                F.lit(POINTS).alias("rtype"), "user_id",
-                F.coalesce(F.col("reward_points"), F.lit(0)).cast("bigint").alias("capacity"),
-            ).withColumnRenamed("user_id", "rid")
-        )
+        .unionByName(t.users.select(F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), capacity("reward_points")))
     )
+    supplies = None
+    if events is not None:
+        capacities = capacities.unionByName(
+            events.stock.filter("stock is not null").select(
+                F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("seq")).alias("rid"), capacity("stock.current_stock")
+            )
+        )
+        supplies = events.credits.select(
+            "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), (-F.col("points")).cast("bigint").alias("demand")
+        )
     capacities = capacities.groupBy("rtype", "rid").agg(F.sum("capacity").alias("capacity"))
     candidates = checked.filter(~F.col("post_static"))
-    decisions = admit(spark, candidates.select("seq"), demands, capacities)
+    decisions = admit(spark, candidates.select("seq"), demands, capacities, supplies=supplies)
 
     # Reasons: replay the checks against the units used by earlier accepted orders. Only a
     # resource where all candidate demand plus the largest single demand tops the capacity
@@ -147,7 +189,11 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         )
         .select("rtype", "rid", "capacity")
     )
-    used = accepted_before(demands.join(at_risk, ["rtype", "rid"], "inner"), decisions)
+    moves = demands
+    if supplies is not None:
+        moves = demands.unionByName(supplies)
+        decisions = decisions.unionByName(supplies.select("seq", F.lit(True).alias("accepted")))
+    used = accepted_before(moves.join(at_risk, ["rtype", "rid"], "inner"), decisions)
     over = F.col("used") + F.col("demand") > F.coalesce(F.col("capacity"), F.lit(0))
     fails = used.groupBy("seq").agg(
         *[F.max((over & (F.col("rtype") == r)).cast("int")).alias(f"{r}_fail") for r in (POINTS, STOCK, LOTS)]
@@ -177,7 +223,66 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None) -> OrderRun:
         "request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "points", "net_total", "invoice_status"
     )
     accepted_lines = lines.join(accepted_orders.select("seq", "ts"), "seq", "inner")
-    return OrderRun(outcomes, accepted_orders, accepted_lines)
+    return OrderRun(outcomes, accepted_orders, accepted_lines, per_medicine)
+
+
+def number_orders(t: Tables, run: OrderRun) -> DataFrame:
+    """Accepted orders with their date and the fresh consecutive ids of their order and invoice, in seq order."""
+    base = next_id_base(t.purchase_orders, "order_id").crossJoin(next_id_base(t.invoices, "invoice_id").withColumnRenamed("_base", "_invoice_base"))
+    numbered = consecutive_ids(run.accepted_orders.crossJoin(F.broadcast(base)), "order_id", ["seq"], F.col("_base"))
+    # The request's UTC calendar day, whatever the session time zone.
+    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ts")))
+    invoice_id = F.col("order_id") - F.col("_base") + F.col("_invoice_base")
+    return numbered.withColumns({"order_date": day, "invoice_id": invoice_id}).drop("_base", "_invoice_base")
+
+
+def new_purchase_orders(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
+        "seq", "order_id", "user_id", "pharmacy_id", "supplier_id", "order_date", F.col("net_total").alias("total_amount")
+    )
+
+
+def new_invoices(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
+        "seq", "invoice_id", "order_id", F.col("order_date").alias("invoice_date"),
+        F.col("net_total").alias("total_amount"), F.col("invoice_status").alias("payment_status"),
+    )
+
+
+def new_order_lines(run: OrderRun, numbered: DataFrame) -> DataFrame:
+    return run.accepted_lines.join(numbered.select("seq", "order_id"), "seq").select(
+        "seq", "line_no", "order_id", "medicine_id", "quantity", "unit_price"
+    )
+
+
+def redeemed_points(numbered: DataFrame) -> DataFrame:
+    """Ledger entries of the orders that redeem points."""
+    return numbered.filter(F.col("points").isNotNull()).select(
+        "seq", "user_id", "order_id", F.lit(0).cast("bigint").alias("points_earned"),
+        F.col("points").cast("bigint").alias("points_redeemed"), F.col("ts").alias("transaction_date"),
+    )
+
+
+def draw_lots(medicine_batches: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lots after ``lines`` (seq, line_no, medicine_id, quantity) have drawn on them."""
+    drawn = allocate(fefo_lots(medicine_batches), demand_intervals(lines)).filter(F.col("batch_id").isNotNull())
+    per_lot = drawn.groupBy("batch_id").agg(F.sum("units").alias("drawn"))
+    left = (F.col("quantity") - F.coalesce(F.col("drawn"), F.lit(0))).cast("int").alias("quantity")
+    return medicine_batches.join(per_lot, "batch_id", "left").select(
+        *[left if c == "quantity" else F.col(c) for c in medicine_batches.columns]
+    )
+
+
+def take_stock(inventory: DataFrame, taken: DataFrame) -> DataFrame:
+    """The stock rows less the units in ``taken`` (medicine_id, taken); untouched rows stay as they are."""
+    touched = F.col("taken").isNotNull()
+    left = F.col("current_stock") - F.col("taken")
+    changed = {
+        "current_stock": F.when(touched, left).otherwise(F.col("current_stock")).cast("int"),
+        "status": F.when(touched, stock_band(left)).otherwise(F.col("status")),
+        "total_quantity": F.when(touched, F.col("total_quantity") - F.col("taken")).otherwise(F.col("total_quantity")).cast("int"),
+    }
+    return inventory.join(taken, "medicine_id", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in inventory.columns])
 
 
 def book_orders(t: Tables, run: OrderRun, new_rows: dict[str, DataFrame] | None = None) -> Tables:
@@ -188,96 +293,31 @@ def book_orders(t: Tables, run: OrderRun, new_rows: dict[str, DataFrame] | None
     rows appended (``purchase_orders``, ``order_items``, ``invoices``,
     ``reward_points``), so callers can store them without rewriting the table.
     """
-    # The request's UTC calendar day, whatever the session time zone.
-    accepted = run.accepted_orders.withColumn(
-        "order_date", F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("ts")))
-    )
-    purchase_orders, numbered = append_with_ids(
-        t.purchase_orders,
-        accepted.select(
-            "seq", "user_id", "pharmacy_id", "supplier_id", "order_date",
-            F.col("net_total").alias("total_amount"),
-        ),
-        "order_id",
-        ["seq"],
-    )
-    keys = numbered.select("seq", "order_id")
-    invoices, new_invoices = append_with_ids(
-        t.invoices,
-        accepted.join(keys, "seq").select(
-            "seq", "order_id", F.col("order_date").alias("invoice_date"),
-            F.col("net_total").alias("total_amount"), F.col("invoice_status").alias("payment_status"),
-        ),
-        "invoice_id",
-        ["seq"],
-    )
-    order_items, new_items = append_with_ids(
-        t.order_items,
-        run.accepted_lines.join(keys, "seq").select(
-            "seq", "line_no", "order_id", "medicine_id", "quantity", "unit_price"
-        ),
-        "order_item_id",
-        ["seq", "line_no"],
+    numbered = number_orders(t, run)
+    added = {"purchase_orders": new_purchase_orders(numbered), "invoices": new_invoices(numbered)}
+    order_items, added["order_items"] = append_with_ids(
+        t.order_items, new_order_lines(run, numbered), "order_item_id", ["seq", "line_no"]
     )
+    ledger, added["reward_points"] = append_with_ids(t.reward_points, redeemed_points(numbered), "reward_point_id", ["seq"])
     taken = run.accepted_lines.groupBy("medicine_id").agg(F.sum("quantity").alias("taken"))
-    inv = t.inventory.join(taken, "medicine_id", "left")
-    new_stock = F.col("current_stock") - F.coalesce(F.col("taken"), F.lit(0))
-    inventory = inv.select(
-        "medicine_id", "medicine_name", "category",
-        F.when(F.col("taken").isNull(), F.col("current_stock")).otherwise(new_stock).cast("int").alias("current_stock"),
-        "expiry_date",
-        F.when(F.col("taken").isNull(), F.col("status")).otherwise(stock_band(new_stock)).alias("status"),
-        F.when(F.col("taken").isNull(), F.col("total_quantity"))
-        .otherwise(F.col("total_quantity") - F.col("taken"))
-        .cast("int")
-        .alias("total_quantity"),
-        "supplier_id",
-    )
-    drawn = allocate(
-        fefo_lots(t.medicine_batches),
-        demand_intervals(run.accepted_lines.select("seq", "line_no", "medicine_id", "quantity")),
-    ).filter(F.col("batch_id").isNotNull())
-    per_lot = drawn.groupBy("batch_id").agg(F.sum("units").alias("drawn"))
-    batches = t.medicine_batches.join(per_lot, "batch_id", "left").select(
-        *[
-            (F.col("quantity") - F.coalesce(F.col("drawn"), F.lit(0))).cast("int").alias("quantity")
-            if c == "quantity" else F.col(c)
-            for c in t.medicine_batches.columns
-        ]
-    )
-    redeemed = accepted.filter(F.col("points").isNotNull()).join(keys, "seq")
-    ledger, new_ledger = append_with_ids(
-        t.reward_points,
-        redeemed.select(
-            "seq", "user_id", "order_id", F.lit(0).cast("bigint").alias("points_earned"),
-            F.col("points").cast("bigint").alias("points_redeemed"), F.col("ts").alias("transaction_date"),
-        ),
-        "reward_point_id",
-        ["seq"],
-    )
-    debit = redeemed.groupBy("user_id").agg(F.sum("points").alias("debit"))
-    users = t.users.join(debit, "user_id", "left").select(
-        *[
-            F.when(F.col("debit").isNull(), F.col("reward_points"))
-            .otherwise(F.coalesce(F.col("reward_points"), F.lit(0)) - F.col("debit"))
-            .cast("bigint")
-            .alias("reward_points")
-            if c == "reward_points" else F.col(c)
-            for c in t.users.columns
-        ]
-    )
+    batches = draw_lots(t.medicine_batches, run.accepted_lines.select("seq", "line_no", "medicine_id", "quantity"))
+    debit = numbered.filter(F.col("points").isNotNull()).groupBy("user_id").agg((-F.sum("points")).alias("points"))
+    grown = {name: t[name].unionByName(added[name].select(*t[name].columns)) for name in ("purchase_orders", "invoices")}
     if new_rows is not None:
-        for name, rows in (
-            ("purchase_orders", numbered), ("invoices", new_invoices), ("order_items", new_items),
-            ("reward_points", new_ledger),
-        ):
-            new_rows[name] = rows.select(*t[name].columns)
+        new_rows |= {name: rows.select(*t[name].columns) for name, rows in added.items()}
     return t.replace(
-        purchase_orders=purchase_orders, invoices=invoices, order_items=order_items,
-        inventory=inventory, medicine_batches=batches, reward_points=ledger, users=users,
+        **grown, order_items=order_items, inventory=take_stock(t.inventory, taken), medicine_batches=batches,
+        reward_points=ledger, users=change_points(t.users, debit),
     )
 
 
+def change_points(users: DataFrame, change: DataFrame) -> DataFrame:
+    """The accounts with ``change`` (user_id, points) added to their balance; a missing balance counts as 0."""
+    balance = F.coalesce(F.col("reward_points"), F.lit(0)) + F.col("points")
+    changed = F.when(F.col("points").isNull(), F.col("reward_points")).otherwise(balance).cast("bigint").alias("reward_points")
+    return users.join(change, "user_id", "left").select(*[changed if c == "reward_points" else F.col(c) for c in users.columns])
+
+
 def place_orders(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:
     """Admit and book order requests; returns (outcome per request, new tables)."""
     run = admit_orders(t, api_requests)

@@ -111,17 +111,18 @@ def running_last(
     order: str,
     chunk: Column,
     values: dict[str, str | Column],
+    earlier: bool = False,
 ) -> DataFrame:
-    """Add, for each output name, the last non-null value so far (this row included) in ``order``.
+    """Add, for each output name, the last non-null value so far in ``order``.
 
-    Chunked like ``running_sum``: the last value inside each ``(by, chunk)``
+    This row is included, or with ``earlier`` only those before it. Chunked like ``running_sum``: the last value inside each ``(by, chunk)``
     partition, completed by the last value of the earlier chunks.
     """
     by = list(by)
     staged = df.withColumn("_chunk", chunk)
     for name, v in values.items():
         staged = staged.withColumn(f"_v_{name}", v if isinstance(v, Column) else F.col(v))
-    inside = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*by, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1 if earlier else 0)
     for name in values:
         staged = staged.withColumn(f"_in_{name}", F.last(f"_v_{name}", ignorenulls=True).over(inside))
     per_chunk = staged.groupBy(*by, "_chunk").agg(

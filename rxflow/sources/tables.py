@@ -12,7 +12,8 @@ import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -129,6 +130,15 @@ DERIVED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Rows that no request of the log created count as created before all of them.
+GIVEN = -1
+
+
+def created_seq(table: DataFrame) -> Column:
+    """The ``seq`` of the request that creates a row, where the table tells; else the row was there before the log."""
+    return F.coalesce(F.col("created_seq"), F.lit(GIVEN)) if "created_seq" in table.columns else F.lit(GIVEN)
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
