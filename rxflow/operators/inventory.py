@@ -176,13 +176,12 @@ def _known_callers(t: Tables, requests: DataFrame) -> DataFrame:
     return requests.join(t.users.select("user_id"), "user_id", "left_semi")
 
 
-def add_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:
-    """Admit new catalog medicines in seq order: required fields, known maker, new id."""
-    api = t.api_requests if api_requests is None else api_requests
-    parsed = _known_callers(t, rq.parse(rq.of_kinds(api, "medicine_add")))
+def medicine_requests(api_requests: DataFrame) -> DataFrame:
+    """Requests to add a catalog medicine, with their fields and whether a needed one is ``missing``."""
+    parsed = rq.parse(rq.of_kinds(api_requests, "medicine_add"))
     f = rq.field
-    rows = parsed.select(
-        "request_id", "seq", "ts", F.col("fields").isNotNull().alias("readable"),
+    return parsed.select(
+        "request_id", "seq", "ts", "user_id", F.col("fields").isNotNull().alias("readable"),
         truthy_number(f("ID")).alias("medicine_id"),
         f("Name").alias("name"), blank_to_null(f("Description")).alias("description"),
         truthy_number(f("CompanyID")).alias("company_id"),
@@ -193,6 +192,12 @@ def add_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[Dat
          | truthy_number(f("CompanyID")).isNull()
          | truthy_number(f("Price"), "decimal(10,2)").isNull()).alias("missing"),
     )
+
+
+def add_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:
+    """Admit new catalog medicines in seq order: required fields, known maker, new id."""
+    api = t.api_requests if api_requests is None else api_requests
+    rows = _known_callers(t, medicine_requests(api))
     companies = t.companies.select("company_id", F.lit(True).alias("known_company"))
     existing = t.medicines.select(F.col("id").alias("medicine_id"), F.lit(True).alias("exists"))
     checked = rows.join(companies, "company_id", "left").join(existing, "medicine_id", "left")

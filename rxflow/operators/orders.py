@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rxflow.functions.columns import stock_band
 from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots
 from rxflow.operators.feeds import explode_lines, order_requests
+from rxflow.operators.payments import change_points
 from rxflow.operators.prefix import append_with_ids, consecutive_ids, next_id_base, running_last, seq_chunk
 from rxflow.plans.admission import accepted_before, admit
 from rxflow.plans.checkpoints import cut_lineage
@@ -311,13 +312,6 @@ def book_orders(t: Tables, run: OrderRun, new_rows: dict[str, DataFrame] | None
     )
 
 
-def change_points(users: DataFrame, change: DataFrame) -> DataFrame:
-    """The accounts with ``change`` (user_id, points) added to their balance; a missing balance counts as 0."""
-    balance = F.coalesce(F.col("reward_points"), F.lit(0)) + F.col("points")
-    changed = F.when(F.col("points").isNull(), F.col("reward_points")).otherwise(balance).cast("bigint").alias("reward_points")
-    return users.join(change, "user_id", "left").select(*[changed if c == "reward_points" else F.col(c) for c in users.columns])
-
-
 def place_orders(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:
     """Admit and book order requests; returns (outcome per request, new tables)."""
     run = admit_orders(t, api_requests)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rxflow.operators.prefix import append_with_ids, running_last, seq_chunk
 from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests as rq
-from rxflow.sources.tables import Tables
+from rxflow.sources.tables import Tables, created_seq
 
 PAID = "Paid"
 DONATION_RATE = "0.025"
@@ -59,17 +59,18 @@ def settle_payments(
     """Decide every payment request in seq order, exactly as serial application would.
 
     With ``refuse_donated`` an invoice that has a donation but is no longer paid (a refund, say) can't be
-    paid again; without, its next payment counts as its first.
+    paid again; without, its next payment counts as its first. Invoices may have a ``created_seq``, the request
+    that creates them.
     """
     api = t.api_requests if api_requests is None else api_requests
     requests = payment_requests(api)
     owners = t.invoices.join(
         t.purchase_orders.select("order_id", F.col("user_id").alias("owner_id")), "order_id", "inner"
-    ).select("invoice_id", "order_id", "owner_id", "total_amount", F.col("payment_status").alias("stored"))
+    ).select("invoice_id", "order_id", "owner_id", "total_amount", F.col("payment_status").alias("stored"), created_seq(t.invoices).alias("_since"))
     donations = t.donations if refuse_donated else t.donations.limit(0)
     donated = donations.select("invoice_id").distinct().withColumn("has_donation", F.lit(True))
     joined = requests.join(owners, "invoice_id", "left").join(donated, "invoice_id", "left")
-    valid = F.col("readable") & F.col("owner_id").isNotNull() & (F.col("owner_id") == F.col("user_id"))
+    valid = F.col("readable") & F.col("owner_id").isNotNull() & (F.col("owner_id") == F.col("user_id")) & (F.col("_since") < F.col("seq"))
     joined = joined.withColumn("valid", F.coalesce(valid, F.lit(False)))
     stored_paid = F.coalesce(F.col("stored") == PAID, F.lit(False))
     can_pay = ~stored_paid & F.col("has_donation").isNull()
@@ -119,52 +120,52 @@ def settle_payments(
     return PaymentRun(outcomes, paid)
 
 
+def change_points(users: DataFrame, change: DataFrame) -> DataFrame:
+    """The accounts with ``change`` (user_id, points) added to their balance; a missing balance counts as 0."""
+    balance = F.coalesce(F.col("reward_points"), F.lit(0)) + F.col("points")
+    changed = F.when(F.col("points").isNull(), F.col("reward_points")).otherwise(balance).cast("bigint").alias("reward_points")
+    return users.join(change, "user_id", "left").select(*[changed if c == "reward_points" else F.col(c) for c in users.columns])
+
+
+def set_statuses(invoices: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The invoices with the last status that a payment request set."""
+    final = outcomes.filter(F.col("outcome").isin("paid", "status_set")).groupBy("invoice_id").agg(
+        F.max_by("new_status", "seq").alias("final_status")
+    )
+    status = F.coalesce(F.col("final_status"), F.col("payment_status")).alias("payment_status")
+    return invoices.join(final, "invoice_id", "left").select(
+        *[status if c == "payment_status" else F.col(c) for c in invoices.columns]
+    )
+
+
+def new_donations(paid: DataFrame) -> DataFrame:
+    return paid.select("seq", "invoice_id", "donation_amount", F.col("ts").alias("donation_date"))
+
+
+def earned_points(paid: DataFrame) -> DataFrame:
+    """Ledger entries of the points that first payments earn."""
+    return paid.select(
+        "seq", "user_id", "order_id", F.col("points_awarded").alias("points_earned"),
+        F.lit(0).cast("bigint").alias("points_redeemed"), F.col("ts").alias("transaction_date"),
+    )
+
+
 def book_payments(t: Tables, run: PaymentRun, new_rows: dict[str, DataFrame] | None = None) -> Tables:
     """Write the effects: invoice statuses, one donation per paid invoice, ledger rows, balances.
 
     When ``new_rows`` is given it receives just the appended ``donations`` and
     ``reward_points`` rows.
     """
-    final = run.outcomes.filter(F.col("outcome").isin("paid", "status_set")).groupBy("invoice_id").agg(
-        F.max_by("new_status", "seq").alias("final_status")
-    )
-    invoices = t.invoices.join(final, "invoice_id", "left").select(
-        *[
-            F.coalesce(F.col("final_status"), F.col("payment_status")).alias("payment_status")
-            if c == "payment_status" else F.col(c)
-            for c in t.invoices.columns
-        ]
-    )
-    donations, new_donations = append_with_ids(
-        t.donations,
-        run.paid.select("seq", "invoice_id", "donation_amount", F.col("ts").alias("donation_date")),
-        "donation_id",
-        ["seq"],
-    )
-    ledger, new_ledger = append_with_ids(
-        t.reward_points,
-        run.paid.select(
-            "seq", "user_id", "order_id", F.col("points_awarded").alias("points_earned"),
-            F.lit(0).cast("bigint").alias("points_redeemed"), F.col("ts").alias("transaction_date"),
-        ),
-        "reward_point_id",
-        ["seq"],
-    )
-    credit = run.paid.groupBy("user_id").agg(F.sum("points_awarded").alias("credit"))
-    users = t.users.join(credit, "user_id", "left").select(
-        *[
-            F.when(F.col("credit").isNull(), F.col("reward_points"))
-            .otherwise(F.coalesce(F.col("reward_points"), F.lit(0)) + F.col("credit"))
-            .cast("bigint")
-            .alias("reward_points")
-            if c == "reward_points" else F.col(c)
-            for c in t.users.columns
-        ]
-    )
+    donations, added = append_with_ids(t.donations, new_donations(run.paid), "donation_id", ["seq"])
+    ledger, entries = append_with_ids(t.reward_points, earned_points(run.paid), "reward_point_id", ["seq"])
+    credit = run.paid.groupBy("user_id").agg(F.sum("points_awarded").alias("points"))
     if new_rows is not None:
-        new_rows["donations"] = new_donations.select(*t.donations.columns)
-        new_rows["reward_points"] = new_ledger.select(*t.reward_points.columns)
-    return t.replace(invoices=invoices, donations=donations, reward_points=ledger, users=users)
+        new_rows["donations"] = added.select(*t.donations.columns)
+        new_rows["reward_points"] = entries.select(*t.reward_points.columns)
+    return t.replace(
+        invoices=set_statuses(t.invoices, run.outcomes), donations=donations, reward_points=ledger,
+        users=change_points(t.users, credit),
+    )
 
 
 def apply_payments(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:

@@ -87,6 +87,15 @@ def next_id_base(table: DataFrame, id_col: str) -> DataFrame:
     return table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_base"))
 
 
+def number_rows(target: DataFrame, rows: DataFrame, id_col: str, order: Sequence[str]) -> DataFrame:
+    """``rows`` with fresh consecutive keys above the current maximum of ``target``.
+
+    The maximum is a one-row aggregate attached by a broadcast of that row.
+    """
+    base = next_id_base(target, id_col)
+    return consecutive_ids(rows.crossJoin(F.broadcast(base)), id_col, order, F.col("_base")).drop("_base")
+
+
 def append_with_ids(
     target: DataFrame,
     rows: DataFrame,
@@ -97,12 +106,9 @@ def append_with_ids(
 
     Returns ``(new_target, numbered_rows)``; ``numbered_rows`` keeps the
     ordering columns so callers can tie the new keys back to their source.
-    The maximum is a one-row aggregate attached by a broadcast of that row.
     """
-    base = next_id_base(target, id_col)
-    numbered = consecutive_ids(rows.crossJoin(F.broadcast(base)), id_col, order, F.col("_base")).drop("_base")
-    new_target = target.unionByName(numbered.select(*target.columns))
-    return new_target, numbered
+    numbered = number_rows(target, rows, id_col, order)
+    return target.unionByName(numbered.select(*target.columns)), numbered
 
 
 def running_last(

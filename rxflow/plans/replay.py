@@ -1,69 +1,138 @@
-"""Rebuild every table by replaying the request log.
-
-The log is cut into consecutive ``seq`` ranges (one range by default). Within
-a range the request kinds are applied in a fixed order - inventory upserts,
-edits and deletes, catalog adds and deletes, sign-ups, profile edits, orders,
-then payments - each kind in ``seq`` order with the exact sequential rules of
-its operator. Across ranges the order is strict, so more ranges bring the
-replay closer to the interleaving of the live system (points earned by a
-payment become spendable by orders of the next range). Each range's tables
-are materialised in the checkpoint folder before the next range starts.
+"""Replay the request log: apply every request that changes tables, one after another in ``seq`` order.
+
+Each request meets the tables as all earlier ones left them. Nothing is applied request by request, though. What
+later kinds need to know of earlier ones is laid out along the log first:
+
+1. Sign-ups and profile edits, which depend on nothing else, tell who exists since when.
+2. Stock and catalog requests depend on their callers only. Each write of a stock row opens a new period for its
+   medicine, whose stock only orders then take from.
+3. Orders take from the period they fall in. They also redeem points, which payments earn, and payments may be for
+   invoices of earlier orders. So orders are admitted with the points known so far, and again for as long as the
+   payments that follow from them earn other points. Each pass settles at least one more request for good.
+
+The stock card lists what each request did to the stock of a medicine.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.operators import accounts, inventory, orders, payments
+from rxflow.operators import accounts, catalog_log, orders, payments
+from rxflow.operators.feeds import order_requests
+from rxflow.operators.prefix import append_with_ids, running_last, running_sum, seq_chunk
 from rxflow.plans.checkpoints import cut_lineage
-from rxflow.sources.tables import STATE_TABLES, Tables
+from rxflow.sources.tables import GIVEN, STATE_TABLES, Tables
+
+REPLAYED_TABLES = STATE_TABLES + ("donations", "reward_points", "medicine_alerts")
+
+
+@dataclass(frozen=True)
+class Replay:
+    tables: Tables  # all tables after the log
+    catalog: catalog_log.CatalogLog
+    orders: orders.OrderRun
+    payments: payments.PaymentRun
+
+
+def settle_orders(t: Tables, log: catalog_log.CatalogLog) -> tuple[orders.OrderRun, DataFrame, payments.PaymentRun]:
+    """Admit orders and settle payments, each with the effects of the other: the orders, numbered, and the payments."""
+    stock = log.stock_writes().select("medicine_id", "seq", "stock")
+    lots_gone = log.events.filter(catalog_log.dropped()).select("medicine_id", "seq")
+    redeems = order_requests(t.api_requests).filter("redeemed_points > 0").groupBy("user_id").agg(F.max("seq").alias("_last"))
+    redeems = cut_lineage(t.spark, redeems)
+
+    def credits(run: payments.PaymentRun) -> DataFrame:
+        """Points earned in time for an order that redeems some; no others can change what is admitted."""
+        earned = run.paid.join(redeems, "user_id").filter(F.col("seq") < F.col("_last"))
+        return earned.select("user_id", "seq", F.col("points_awarded").alias("points"))
 
-REPLAYED_TABLES = STATE_TABLES + ("donations", "reward_points")
+    known = credits(payments.settle_payments(t, refuse_donated=False))
+    while True:
+        run = orders.admit_orders(t, events=orders.LogEvents(stock, lots_gone, known))
+        numbered = cut_lineage(t.spark, orders.number_orders(t, run))
+        invoices = with_new_rows(t.invoices, orders.new_invoices(numbered))
+        purchase_orders = with_new_rows(t.purchase_orders, orders.new_purchase_orders(numbered)).drop("created_seq")
+        paid = payments.settle_payments(t.replace(invoices=invoices, purchase_orders=purchase_orders), refuse_donated=False)
+        now = credits(paid)
+        if not now.exceptAll(known).unionByName(known.exceptAll(now)).limit(1).count():
+            return run, numbered, paid
+        known = now
 
 
-def _settle(t: Tables, changed: Tables, names: tuple[str, ...]) -> Tables:
-    """Materialise the tables a step changed, so the next step plans over files, not lineage."""
-    return t.replace(**{n: cut_lineage(t.spark, changed[n]) for n in names})
+def with_new_rows(table: DataFrame, new: DataFrame) -> DataFrame:
+    """``table`` and the rows that requests add to it, with the ``created_seq`` of these."""
+    given = table.withColumn("created_seq", F.lit(GIVEN).cast("bigint"))
+    return given.unionByName(new.withColumnRenamed("seq", "created_seq").select(*given.columns))
 
 
-def replay_range(t: Tables, log: DataFrame) -> Tables:
-    """Apply one range of the log to ``t`` and return the new tables."""
-    log = cut_lineage(t.spark, log)
-    catalog = ("inventory", "medicines", "medicine_suppliers")
-    t = _settle(t, inventory.upsert_inventory(t, log).tables, catalog)
-    t = _settle(t, inventory.update_inventory(t, log).tables, catalog)
-    t = _settle(t, t.replace(inventory=inventory.delete_inventory(t, log)), ("inventory",))
-    t = _settle(t, inventory.add_medicines(t, log)[1], ("medicines",))
-    t = _settle(
-        t, inventory.delete_medicines(t, log)[1],
-        ("medicines", "order_items", "medicine_batches", "medicine_suppliers", "inventory"),
+def taken_by_period(run: orders.OrderRun) -> DataFrame:
+    """Units that accepted orders took from each medicine in each period of its stock."""
+    sold = run.per_medicine.join(run.accepted_orders.select("seq"), "seq", "left_semi")
+    return sold.groupBy("medicine_id", "stock_since").agg(F.sum("demand").alias("taken"))
+
+
+def replay_request_log(t: Tables) -> Replay:
+    """Apply the whole log of ``t`` to its tables. New keys are never those of rows that a request removed."""
+    known = accounts.register_in_log_order(t)[1]
+    known = known.replace(**{name: cut_lineage(t.spark, known[name]) for name in ("users", "pharmacies")})
+    log = catalog_log.follow_catalog(known)
+    run, numbered, paid = settle_orders(known, log)
+
+    after = catalog_log.apply_catalog(t, log)
+    stock = catalog_log.final_stock(t, log)
+    taken = taken_by_period(run).join(stock.select("medicine_id", "stock_since"), ["medicine_id", "stock_since"], "left_semi")
+    lots = orders.draw_lots(after.medicine_batches, run.accepted_lines.select("seq", "line_no", "medicine_id", "quantity"))
+    numbered_lines = append_with_ids(t.order_items, orders.new_order_lines(run, numbered), "order_item_id", ["seq", "line_no"])[1]
+    lines = numbered_lines.join(log.drops(), "medicine_id", "left").filter("dropped_at is null or dropped_at < seq")
+    invoices = with_new_rows(t.invoices, orders.new_invoices(numbered))
+    entries = orders.redeemed_points(numbered).unionByName(payments.earned_points(paid.paid))
+    points = entries.groupBy("user_id").agg(F.sum(F.col("points_earned") - F.col("points_redeemed")).alias("points"))
+    people = accounts.update_profiles(known)[1]
+    return Replay(
+        after.replace(
+            users=payments.change_points(people.users, points).select(*t.users.columns),
+            pharmacies=people.pharmacies.select(*t.pharmacies.columns),
+            inventory=orders.take_stock(after.inventory, taken.select("medicine_id", "taken")),
+            medicine_batches=lots,
+            order_items=after.order_items.unionByName(lines.select(*t.order_items.columns)),
+            purchase_orders=with_new_rows(t.purchase_orders, orders.new_purchase_orders(numbered)).drop("created_seq"),
+            invoices=payments.set_statuses(invoices, paid.outcomes).select(*t.invoices.columns),
+            donations=append_with_ids(t.donations, payments.new_donations(paid.paid), "donation_id", ["seq"])[0],
+            reward_points=append_with_ids(t.reward_points, entries, "reward_point_id", ["seq"])[0],
+        ),
+        log, run, paid,
+    )
+
+
+def stock_card(t: Tables, done: Replay) -> DataFrame:
+    """Every movement of a medicine's stock: set and removed rows, and units sold, with the stock before and after."""
+    given = t.inventory.select("medicine_id", F.col("current_stock").alias("_given"))
+    writes = done.catalog.stock_writes().withColumn("level", F.struct("seq", F.col("stock.current_stock").alias("stock")))
+    before = running_last(writes, ["medicine_id"], "seq", seq_chunk("seq"), {"last": "level"}, earlier=True)
+    before = before.withColumn("stock_since", F.coalesce("last.seq", F.lit(GIVEN)))
+    taken = taken_by_period(done.orders)
+    opening = F.when(F.col("last").isNull(), F.col("_given")).otherwise(F.col("last.stock"))
+    written = before.join(given, "medicine_id", "left").join(taken, ["medicine_id", "stock_since"], "left").select(
+        "medicine_id", "seq", "request_id", F.when(F.col("stock").isNull(), "removed").otherwise("set").alias("movement"),
+        (opening - F.coalesce("taken", F.lit(0))).cast("int").alias("stock_before"), F.col("level.stock").alias("stock_after"),
+    )
+
+    run = done.orders
+    sold = run.per_medicine.join(run.accepted_orders.select("seq", "request_id"), "seq")
+    sold = running_sum(sold, ["medicine_id", "stock_since"], ["seq"], seq_chunk("seq"), {"earlier": "demand"})
+    periods = writes.select("medicine_id", F.col("seq").alias("stock_since"), F.col("level.stock").alias("opening")).unionByName(
+        given.select("medicine_id", F.lit(GIVEN).cast("bigint").alias("stock_since"), F.col("_given").alias("opening"))
     )
-    t = _settle(t, accounts.register_accounts(t, log)[1], ("users", "pharmacies"))
-    t = _settle(t, accounts.update_profiles(t, log)[1], ("users", "pharmacies"))
-    t = _settle(
-        t, orders.place_orders(t, log)[1],
-        ("purchase_orders", "order_items", "invoices", "inventory", "medicine_batches", "reward_points", "users"),
+    left = F.col("opening") - F.col("earlier")
+    sales = sold.join(periods, ["medicine_id", "stock_since"]).select(
+        "medicine_id", "seq", "request_id", F.lit("sold").alias("movement"),
+        left.cast("int").alias("stock_before"), (left - F.col("demand")).cast("int").alias("stock_after"),
     )
-    t = _settle(t, payments.apply_payments(t, log)[1], ("invoices", "donations", "reward_points", "users"))
-    return t
-
-
-def replay_request_log(t: Tables, ranges: int = 1) -> Tables:
-    """Replay the whole log of ``t`` over its tables in ``ranges`` consecutive seq ranges."""
-    log = t.api_requests
-    bounds = log.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if bounds.lo is None:
-        return t
-    step = (bounds.hi - bounds.lo) // ranges + 1
-    state = t
-    for i in range(ranges):
-        lo, hi = bounds.lo + i * step, bounds.lo + (i + 1) * step
-        part = log.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
-        state = replay_range(state, part)
-    return state
+    return written.unionByName(sales)
 
 
 def row_counts(t: Tables, names: tuple[str, ...] = REPLAYED_TABLES) -> DataFrame:
