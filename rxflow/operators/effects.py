@@ -94,3 +94,39 @@ def payment_effects(before: Tables, after: Tables, added: dict[str, DataFrame])
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def _changes(layout_keys: list[str], before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of `after` that are new or differ from `before`, and the keys of those that are gone, with the `change`."""
+    others = [c for c in after.columns if c not in layout_keys]
+    row = lambda df, name: df.select(*layout_keys, F.struct(*others).alias(name))
+    both = row(before, "_old").join(row(after, "_new"), layout_keys, "full_outer")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return both.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select(*layout_keys, "_new.*", change.alias("change"))
+
+
+CATALOG_EFFECTS = (
+    "table_name string, row_key bigint, supplier_id bigint, change string, name string, stock int, status string, "
+    "price decimal(10,2)"
+)
+
+
+def catalog_effects(before: Tables, after: Tables, dropped: DataFrame) -> DataFrame:
+    """Rows that stock and catalog requests added, changed or removed, those of `dropped` medicines included."""
+    rows = lambda table, df, **columns: _rows(CATALOG_EFFECTS, table, df, change="change", **columns)
+    gone = lambda table: before[table].join(dropped, "medicine_id", "left_semi").withColumn("change", F.lit("removed"))
+    parts = [
+        rows("medicines", _changes(["id"], before.medicines, after.medicines), row_key="id", name="name", price="price"),
+        rows(
+            "inventory", _changes(["medicine_id"], before.inventory, after.inventory), row_key="medicine_id",
+            supplier_id="supplier_id", name="medicine_name", stock="current_stock", status="status",
+        ),
+        rows(
+            "medicine_suppliers", _changes(["medicine_id", "supplier_id"], before.medicine_suppliers, after.medicine_suppliers),
+            row_key="medicine_id", supplier_id="supplier_id", price="supply_price",
+        ),
+        rows("order_items", gone("order_items"), row_key="order_item_id"),
+        rows("medicine_batches", gone("medicine_batches"), row_key="batch_id"),
+        rows("medicine_alerts", gone("medicine_alerts"), row_key="alert_id"),
+    ]
+    return reduce(DataFrame.unionByName, parts)

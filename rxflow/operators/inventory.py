@@ -212,7 +212,7 @@ def add_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[Dat
     outcome = F.coalesce(
         F.col("static"), F.when(F.col("seq") == F.col("first_seq"), "added").otherwise("duplicate_id")
     )
-    decided = checked.join(first, "medicine_id", "left").withColumn("outcome", outcome)
+    decided = cut_lineage(t.spark, checked.join(first, "medicine_id", "left").withColumn("outcome", outcome))
     outcomes = decided.select(
         "request_id", "seq", F.when(F.col("readable"), F.col("medicine_id")).alias("medicine_id"), "outcome"
     )
@@ -224,7 +224,7 @@ def add_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[Dat
 
 
 def delete_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[DataFrame, Tables]:
-    """Delete catalog medicines in seq order, cascading through lines, lots, links and stock."""
+    """Delete catalog medicines in seq order, cascading through lines, lots, links, stock and alerts."""
     api = t.api_requests if api_requests is None else api_requests
     requests = _known_callers(t, rq.of_kinds(api, "medicine_delete")).select(
         "request_id", "seq", rq.route_target_id().alias("medicine_id")
@@ -233,7 +233,8 @@ def delete_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[
     first = requests.join(existing, "medicine_id", "left_semi").groupBy("medicine_id").agg(
         F.min("seq").alias("first_seq")
     )
-    lines = t.order_items.groupBy("medicine_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    first = cut_lineage(t.spark, first)
+    lines = t.order_items.join(first, "medicine_id", "left_semi").groupBy("medicine_id").agg(F.count(F.lit(1)).alias("n_lines"))
     decided = requests.join(first, "medicine_id", "left").join(lines, "medicine_id", "left")
     deleted = F.coalesce(F.col("seq") == F.col("first_seq"), F.lit(False))
     outcomes = decided.select(
@@ -250,5 +251,6 @@ def delete_medicines(t: Tables, api_requests: DataFrame | None = None) -> tuple[
         medicine_batches=t.medicine_batches.join(gone, "medicine_id", "left_anti"),
         medicine_suppliers=t.medicine_suppliers.join(gone, "medicine_id", "left_anti"),
         inventory=t.inventory.join(gone, "medicine_id", "left_anti"),
+        medicine_alerts=t.medicine_alerts.join(gone, "medicine_id", "left_anti"),
     )
     return outcomes, tables

@@ -70,19 +70,21 @@ def low_batch_alerts(t: Tables, as_of: str | datetime, threshold: float = 0.4) -
     )
 
 
+def number_alerts(medicine_alerts: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``alerts`` as rows of the alert table, under fresh consecutive alert ids by lot id."""
+    from rxflow.operators.prefix import consecutive_ids, next_id_base, seq_chunk
+
+    rows = alerts.crossJoin(F.broadcast(next_id_base(medicine_alerts, "alert_id")))
+    numbered = consecutive_ids(rows, "alert_id", ["batch_id"], F.col("_base"), seq_chunk("batch_id"))
+    return numbered.select(*medicine_alerts.columns)
+
+
 def append_low_batch_alerts(medicine_alerts: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The alert table with ``alerts`` appended under fresh consecutive alert ids (by lot id).
+    """The alert table with ``alerts`` appended.
 
     Earlier alerts are kept; nothing is de-duplicated, as the stock alert procedure does.
     """
-    from rxflow.operators.prefix import consecutive_ids, seq_chunk
-
-    rows = alerts.select("batch_id", "medicine_id", "alert_date", "quantity", "alert_message")
-    base = medicine_alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0)).cast("bigint").alias("_base"))
-    numbered = consecutive_ids(
-        rows.crossJoin(F.broadcast(base)), "alert_id", ["batch_id"], F.col("_base"), seq_chunk("batch_id")
-    )
-    return medicine_alerts.unionByName(numbered.select(*medicine_alerts.columns))
+    return medicine_alerts.unionByName(number_alerts(medicine_alerts, alerts))
 
 
 LOW_BATCH_ALERTS_SQL = """

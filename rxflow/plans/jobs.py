@@ -22,6 +22,7 @@ from rxflow.operators import (
     allocation,
     analysis,
     catalog,
+    catalog_log,
     effects,
     feeds,
     inventory,
@@ -32,7 +33,6 @@ from rxflow.operators import (
     reports,
     stock,
 )
-from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources import requests
 from rxflow.sources.snapshots import SnapshotStore
 from rxflow.sources.tables import Tables, load_tables
@@ -97,9 +97,12 @@ def classify_stock(spark: SparkSession, folder: str) -> DataFrame:
     return stock.classify_stock(load_tables(spark, folder))
 
 
-def low_batch_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One alert per lot filled below 40% of its capacity."""
-    return stock.low_batch_alerts(load_tables(spark, folder), as_of)
+def low_batch_alerts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Raise and store one alert per lot filled below 40% of its capacity."""
+    t = load_tables(spark, folder)
+    alerts = stock.low_batch_alerts(t, as_of)
+    _store_changes(spark, folder, root, "alerts", {}, {"medicine_alerts": stock.number_alerts(t.medicine_alerts, alerts)})
+    return alerts
 
 
 def stock_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,9 +330,14 @@ def assign_medicine_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Inventory after merging admin stock submissions by medicine id."""
-    return inventory.upsert_inventory(load_tables(spark, folder)).tables.inventory
+STOCK_TABLES = ("inventory", "medicines", "medicine_suppliers")
+
+
+def upsert_inventory(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge admin stock submissions, with catalog stubs and supplier prices; returns the inventory afterwards."""
+    change = inventory.upsert_inventory(load_tables(spark, folder))
+    changed = change.tables.select(STOCK_TABLES) | {"rejected_requests": change.quarantine}
+    return _store_changes(spark, folder, root, "stock-upserts", changed).inventory
 
 
 def backfill_medicines(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,9 +360,11 @@ def upsert_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.upsert_supplier_prices(links, t.medicine_suppliers)
 
 
-def update_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Inventory after admin edits to existing rows (never inserting)."""
-    return inventory.update_inventory(load_tables(spark, folder)).tables.inventory
+def update_inventory(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply admin edits to existing stock rows, with new prices and links; returns the inventory afterwards."""
+    change = inventory.update_inventory(load_tables(spark, folder))
+    changed = change.tables.select(STOCK_TABLES) | {"rejected_requests": change.quarantine}
+    return _store_changes(spark, folder, root, "stock-edits", changed).inventory
 
 
 def delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +375,6 @@ def delete_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def add_medicines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Add the catalog medicines that requests ask for; returns each outcome: added, or why not."""
     outcomes, changed = inventory.add_medicines(load_tables(spark, folder))
-    outcomes = cut_lineage(spark, outcomes)
     _store_changes(spark, folder, root, "catalog-adds", changed.select(["medicines"]))
     return outcomes
 
@@ -373,15 +382,25 @@ def add_medicines(spark: SparkSession, folder: str, root: str | None = None) ->
 def delete_medicines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Delete catalog medicines with all that refers to them; returns each outcome."""
     outcomes, changed = inventory.delete_medicines(load_tables(spark, folder))
-    outcomes = cut_lineage(spark, outcomes)
-    _store_changes(spark, folder, root, "catalog-deletes", changed.select(["medicines", "order_items", "medicine_batches", "medicine_suppliers", "inventory"]))
+    _store_changes(spark, folder, root, "catalog-deletes", changed.select(CATALOG_TABLES))
     return outcomes
 
 
+CATALOG_TABLES = STOCK_TABLES + ("order_items", "medicine_batches", "medicine_alerts")
+
+
+def catalog_effects(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply all stock and catalog requests in sequence and list every row that this adds, changes or removes."""
+    before = load_tables(spark, folder)
+    log = catalog_log.follow_catalog(before)
+    changed = catalog_log.apply_catalog(before, log).select(CATALOG_TABLES) | {"rejected_requests": log.rejected}
+    after = _store_changes(spark, folder, root, "catalog", changed)
+    return effects.catalog_effects(before, after, log.drops())
+
+
 def register_accounts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply all sign-ups in sequence; returns each outcome."""
     outcomes, changed = accounts.register_accounts(load_tables(spark, folder))
-    outcomes = cut_lineage(spark, outcomes)
     _store_changes(spark, folder, root, "sign-ups", changed.select(["users", "pharmacies"]))
     return outcomes
 
@@ -389,7 +408,6 @@ def register_accounts(spark: SparkSession, folder: str, root: str | None = None)
 def update_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply all profile edits in sequence; returns each outcome, with the account after it."""
     outcomes, changed = accounts.update_profiles(load_tables(spark, folder))
-    outcomes = cut_lineage(spark, outcomes)
     _store_changes(spark, folder, root, "profiles", changed.select(["users", "pharmacies"]))
     return outcomes
 
@@ -481,11 +499,29 @@ def apply_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     return orders_out.unionByName(payments_out)
 
 
-def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of every table after replaying the whole request log."""
+def _replay(spark: SparkSession, folder: str, root: str | None):
+    """Replay the log and store what it adds and changes as one new version."""
+    from rxflow.plans import replay
+
+    before = load_tables(spark, folder)
+    done = replay.replay_request_log(before)
+    changed = [n for n in replay.REPLAYED_TABLES if n not in ("companies", "suppliers", *done.added)]
+    return before, done, _store_changes(spark, folder, root, "replay", done.tables.select(changed), done.added)
+
+
+def replay_request_log(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replay the whole request log in sequence; returns the row counts of all tables afterwards."""
+    from rxflow.plans import replay
+
+    return replay.row_counts(_replay(spark, folder, root)[2])
+
+
+def stock_ledger(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stock card per medicine: every movement while the whole log is replayed in sequence."""
     from rxflow.plans import replay
 
-    return replay.row_counts(replay.replay_request_log(load_tables(spark, folder)))
+    before, done, _ = _replay(spark, folder, root)
+    return replay.stock_card(before, done)
 
 
 def loyalty_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rxflow.operators import accounts, catalog_log, orders, payments
 from rxflow.operators.feeds import order_requests
-from rxflow.operators.prefix import append_with_ids, running_last, running_sum, seq_chunk
+from rxflow.operators.prefix import number_rows, running_last, running_sum, seq_chunk
 from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources.tables import GIVEN, STATE_TABLES, Tables
 
@@ -33,6 +33,7 @@ REPLAYED_TABLES = STATE_TABLES + ("donations", "reward_points", "medicine_alerts
 @dataclass(frozen=True)
 class Replay:
     tables: Tables  # all tables after the log
+    added: dict[str, DataFrame]  # just the new rows of tables that only grow
     catalog: catalog_log.CatalogLog
     orders: orders.OrderRun
     payments: payments.PaymentRun
@@ -86,12 +87,18 @@ def replay_request_log(t: Tables) -> Replay:
     stock = catalog_log.final_stock(t, log)
     taken = taken_by_period(run).join(stock.select("medicine_id", "stock_since"), ["medicine_id", "stock_since"], "left_semi")
     lots = orders.draw_lots(after.medicine_batches, run.accepted_lines.select("seq", "line_no", "medicine_id", "quantity"))
-    numbered_lines = append_with_ids(t.order_items, orders.new_order_lines(run, numbered), "order_item_id", ["seq", "line_no"])[1]
+    numbered_lines = number_rows(t.order_items, orders.new_order_lines(run, numbered), "order_item_id", ["seq", "line_no"])
     lines = numbered_lines.join(log.drops(), "medicine_id", "left").filter("dropped_at is null or dropped_at < seq")
     invoices = with_new_rows(t.invoices, orders.new_invoices(numbered))
     entries = orders.redeemed_points(numbered).unionByName(payments.earned_points(paid.paid))
     points = entries.groupBy("user_id").agg(F.sum(F.col("points_earned") - F.col("points_redeemed")).alias("points"))
     people = accounts.update_profiles(known)[1]
+    added = {
+        "purchase_orders": orders.new_purchase_orders(numbered),
+        "donations": number_rows(t.donations, payments.new_donations(paid.paid), "donation_id", ["seq"]),
+        "reward_points": number_rows(t.reward_points, entries, "reward_point_id", ["seq"]),
+    }
+    added = {name: rows.select(*t[name].columns) for name, rows in added.items()}
     return Replay(
         after.replace(
             users=payments.change_points(people.users, points).select(*t.users.columns),
@@ -99,12 +106,10 @@ def replay_request_log(t: Tables) -> Replay:
             inventory=orders.take_stock(after.inventory, taken.select("medicine_id", "taken")),
             medicine_batches=lots,
             order_items=after.order_items.unionByName(lines.select(*t.order_items.columns)),
-            purchase_orders=with_new_rows(t.purchase_orders, orders.new_purchase_orders(numbered)).drop("created_seq"),
             invoices=payments.set_statuses(invoices, paid.outcomes).select(*t.invoices.columns),
-            donations=append_with_ids(t.donations, payments.new_donations(paid.paid), "donation_id", ["seq"])[0],
-            reward_points=append_with_ids(t.reward_points, entries, "reward_point_id", ["seq"])[0],
+            **{name: t[name].unionByName(rows) for name, rows in added.items()},
         ),
-        log, run, paid,
+        added, log, run, paid,
     )
 
 
