@@ -9,8 +9,8 @@ from rxflow.plans.admission import admit
 from rxflow.sources.tables import SCHEMAS
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_admission_equals_serial_application(spark, seed):
+@pytest.mark.parametrize(("seed", "serial_rows"), [(1, 0), (2, 60), (3, 1000)])
+def test_admission_equals_serial_application(spark, seed, serial_rows):
     draw = random.Random(seed)
     capacity = {"hot": 60, "small": 9, "ample": 10_000}
     wanted = {
@@ -31,6 +31,7 @@ def test_admission_equals_serial_application(spark, seed):
             "seq bigint, rtype string, rid string, demand bigint",
         ),
         spark.createDataFrame([("stock", r, n) for r, n in capacity.items()], "rtype string, rid string, capacity bigint"),
+        serial_rows=serial_rows,
     )
     rows = [tuple(r) for r in got.collect()]
     assert len(rows) == len(want) and dict(rows) == want
