@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from rxflow.llm.corpus import materialise, read_table
+from rxflow.llm.keymaps import in_map, map_keys
 from rxflow.llm.shingles import mix
 
 ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -31,8 +32,6 @@ TO_NEWLINE = bytes.maketrans(ENDS, b"\n" * len(ENDS))
 
 # Words that a task holds before it indexes the language with most of them.
 SHARD_WORDS = 2_000_000
-# Bits of the map of frequent phrases; it takes 16 MB whatever the corpus.
-MAP_BITS = 2**27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -158,7 +157,7 @@ def word_hashes(lang: str, shard: Shard) -> np.ndarray:
 
 
 def map_frequent(texts: DataFrame, longest: int, min_count: int) -> np.ndarray:
-    """Bits of the phrases of up to `longest` words that occur at least `min_count` times, by their hashes."""
+    """Map of the phrases of up to `longest` words that occur at least `min_count` times, by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, shard in shards(batches):
@@ -168,14 +167,7 @@ def map_frequent(texts: DataFrame, longest: int, min_count: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(phrases.counts)], ["key", "n"])
 
     counted = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    slot = F.pmod("key", F.lit(MAP_BITS)) + 1
-    placed = counted.where(F.col("n") >= min_count).select(slot.alias("slot"))
-    chunks = placed.groupBy(F.bitmap_bucket_number("slot").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    bits = np.zeros(MAP_BITS // 8, np.uint8)
-    for chunk in chunks.toLocalIterator():
-        own = np.frombuffer(chunk["bits"], np.uint8)
-        bits[(chunk["chunk"] - 1) * len(own) :][: len(own)] = own
-    return bits
+    return map_keys(counted.where(F.col("n") >= min_count).select("key"))
 
 
 def count_phrases(documents: DataFrame, longest: int = 3, min_count: int = 10) -> DataFrame:
@@ -193,8 +185,7 @@ def count_phrases(documents: DataFrame, longest: int = 3, min_count: int = 10) -
             bits = frequent.value
 
             def wanted(rows: np.ndarray, hashes: np.ndarray = hashes) -> np.ndarray:
-                slots = (hash_phrases(rows, hashes).view(np.int64) % MAP_BITS)
-                return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+                return in_map(bits, hash_phrases(rows, hashes))
 
             words = np.concatenate(shard.texts)
             names = pa.array(list(shard.numbers), pa.binary()).cast(pa.string())

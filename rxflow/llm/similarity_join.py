@@ -2,7 +2,8 @@
 
 1. Documents with equal sets form a class, of which one goes on.
 2. Two similar sets differ in few elements, so if the hash range is cut into more parts than that, they agree
-   in some part. Documents that share the content of a part (within a band of set sizes) form a family.
+   in some part. Documents that share the content of a part (within a band of set sizes) form a family. Shingles
+   that many documents have are left out of the parts, so that a common line doesn't join unrelated documents.
 3. Each family is cut into blocks by set size, and blocks are compared in tiles. A tile first compares hashed
    bitmaps: sets that differ in k bits differ in at least k elements, which bounds their overlap from above.
    Pairs that may still be similar are decided by intersecting their sorted arrays.
@@ -23,6 +24,7 @@ from xxhash import xxh3_128_hexdigest, xxh64_intdigest
 
 from rxflow.llm.components import connected_components
 from rxflow.llm.corpus import keep_rows, materialise, read_table, small_side
+from rxflow.llm.keymaps import in_map, map_keys
 from rxflow.llm.shingles import WordHashes, mix, shingle_hashes
 
 # Upper ends of the bands of set sizes grow by this factor.
@@ -31,6 +33,10 @@ BAND_GROWTH = 1.5
 MIN_BITMAP_WORDS = 16
 # Sets per block; a tile holds two blocks.
 BLOCK = 1_000
+# Shingles of at least COMMON documents are common, as far as SOME of them meet among COUNTED shingles of one task.
+COMMON = 20
+SOME = 3
+COUNTED = 4_000_000
 # Families' ids are broadcast up to this number of rows; beyond, the text is shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -51,27 +57,32 @@ def band_of(size: int) -> tuple[int, int]:
     return band, end
 
 
-def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(own: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """Keys of which any two different sets with the wanted similarity share at least one.
 
-    Sets up to size u that are similar differ in at most d = 2u(100 - percent) / (100 + percent) elements. The
-    hash range is cut into d + 1 + s parts; only filled ones give keys. Two sets can then miss each other only
-    if more than s parts are empty in both. A set with so many empty parts also gives its lowest hashes, as many
-    as similar sets need to share one. A pair meets in the band of its larger set, so a set also gives the keys
-    of the band that its largest partner may lie in.
+    Sets up to size u that are similar differ in at most d = 2u(100 - percent) / (100 + percent) elements, and so do
+    their elements that are not `common`. The hash range is cut into d + 1 + s parts; only filled ones give keys.
+    Two sets can then miss each other only if more than s parts are empty in both. A set with so many empty parts
+    also gives its first elements, as many as similar sets need to share one; common ones come last. A pair meets in
+    the band of its larger set, so a set also gives the keys of all bands that larger partners may lie in.
     """
     n, keys = len(own), []
-    for band, end in {band_of(n), band_of(n * 100 // percent)}:
+    rare = own if common is None else own[~common]
+    ordered = own if common is None else np.concatenate([rare, own[common]])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(rare), dtype=np.uint64)])
+    (band, end), last = band_of(n), band_of(n * 100 // percent)[0]
+    while band <= last:
         differ = 2 * end * (100 - percent) // (100 + percent)
         spare = differ // 8 + 1
         parts = differ + 1 + spare
         edges = (np.arange(1, parts, dtype=np.uint64)) * np.uint64(2**64 // parts)
-        stops = np.concatenate([[0], np.searchsorted(own, edges), [n]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own), dtype=np.uint64)])[stops]
+        stops = np.concatenate([[0], np.searchsorted(rare, edges), [len(rare)]])
         filled = np.flatnonzero(np.diff(stops))
-        keys.append(mix(sums[filled + 1] - sums[filled] + mix(filled.astype(np.uint64) + np.uint64(band << 32))))
+        held = sums[stops[filled + 1]] - sums[stops[filled]]
+        keys.append(mix(held + mix(filled.astype(np.uint64) + np.uint64(band << 32))))
         if parts - len(filled) > spare:
-            keys.append(mix(own[: n - -(-n * percent // 100) + 1] + np.uint64(band + 1)))
+            keys.append(mix(ordered[: n - -(-n * percent // 100) + 1] + np.uint64(band + 1)))
+        band, end = band + 1, int(end * BAND_GROWTH)
     return np.unique(np.concatenate(keys))
 
 
@@ -132,12 +143,12 @@ def deal_families(families: DataFrame, percent: int) -> DataFrame:
     """Where to compare each node of `families` (family, node, n): once per tile (`i`, `j`) of blocks that it is in.
 
     Families of one block share groups of about a block's size. Larger ones are first cut into bands of set
-    sizes, where a node also joins the next band if that may hold sets similar to its own, and each band is
+    sizes, where a node also joins the next bands as far as they may hold sets similar to its own, and each band is
     cut into tiles of two blocks.
     """
     groups = F.lit(max(1, families.count() // BLOCK))
     sized = families.join(families.groupBy("family").agg(F.count("*").alias("rows")), "family")
-    bands = F.array_distinct(F.array(band_column(F.col("n")), band_column(F.floor(F.col("n") * 100 / percent))))
+    bands = F.sequence(band_column(F.col("n")), band_column(F.floor(F.col("n") * 100 / percent)))
     banded = sized.withColumn("band", F.explode(F.when(F.col("rows") > BLOCK, bands).otherwise(F.array(F.lit(-1)))))
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     counted = banded.join(banded.groupBy("family", "band").agg(blocks.alias("blocks")), ["family", "band"])
@@ -175,6 +186,32 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(values)], strict=True)
 
 
+def map_common_shingles(documents: DataFrame, length: int) -> np.ndarray:
+    """Map of the shingles that many `documents` (text) have; any map gives the same links, at other costs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size = WordHashes(), [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(shingle_set(text.as_py(), length, hashes))
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield counts(held)
+                    held, size = [], 0
+        if held:
+            yield counts(held)
+
+    def counts(held: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.sort(np.concatenate(held))
+        firsts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]])) if len(every) else np.empty(0, np.int64)
+        n = np.diff(firsts, append=len(every))
+        some = n >= SOME
+        return pa.RecordBatch.from_arrays([pa.array(every[firsts[some]].view(np.int64)), pa.array(n[some])], ["key", "n"])
+
+    counted = documents.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return map_keys(counted.where(F.col("n") >= COMMON))
+
+
 def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` of every row of `documents` (doc_id, text).
 
@@ -193,7 +230,7 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
                 own = shingle_set(text.as_py(), length, hashes)
                 n.append(len(own))
                 names.append(xxh3_128_hexdigest(own.tobytes()))
-                keys.append(part_keys(own, percent).view(np.int64) if len(own) else np.empty(0, np.int64))
+                keys.append(part_keys(own, percent, in_map(common.value, own)).view(np.int64) if len(own) else np.empty(0, np.int64))
             stops = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             values = np.concatenate([*keys, np.empty(0, np.int64)])
             yield pa.StructArray.from_arrays(
@@ -208,6 +245,7 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
             yield pa.array([shingle_set(t.as_py(), length, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     documents = documents.select("doc_id", "text")
+    common = documents.sparkSession.sparkContext.broadcast(map_common_shingles(documents, length))
     described = materialise(documents.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     filled = described.where("n > 0")
     classes = filled.groupBy("class").agg(F.min("doc_id").alias("node"))

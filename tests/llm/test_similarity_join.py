@@ -44,11 +44,14 @@ def made_up_texts():
             for _ in range(draw.choice([0, 1, 1, 2, size // 40 + 1])):
                 copy[draw.randrange(len(copy))] = draw.choice(vocabulary)
             texts.append(" ".join(copy[draw.choice([0, 0, 1]) :]))
+    for k in range(60):  # a common line in unrelated texts, and pairs of quite different sizes
+        own = [f"v{k}_{j}" for j in range(17)]
+        texts += ["a line that very many of the documents share " + " ".join(own[:5]), " ".join(own[:12]), " ".join(own)]
     draw.shuffle(texts)
     return list(enumerate(texts, start=5))
 
 
-@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 60)])
+@pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80), (1, 60), (1, 70)])
 def test_equals_comparing_all_pairs(spark, length, percent):
     rows = made_up_texts()
     documents = spark.createDataFrame([(d, t, "clash") for d, t in rows], SCHEMA)
