@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh64_intdigest
 
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 100_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -36,7 +36,7 @@ BLOCK = 1_000
 # Shingles of at least COMMON documents are common, as far as SOME of them meet among COUNTED shingles of one task.
 COMMON = 20
 SOME = 3
-COUNTED = 4_000_000
+COUNTED = 1_000_000
 # Families' ids are broadcast up to this number of rows; beyond, the text is shuffled.
 MAX_BROADCAST_ROWS = 1_000_000
 
