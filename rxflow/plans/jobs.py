@@ -412,21 +412,27 @@ def update_profiles(spark: SparkSession, folder: str, root: str | None = None) -
     return outcomes
 
 
-def _snapshot_root(spark: SparkSession, folder: str) -> str:
+def _lasting(spark: SparkSession, folder: str, what: str) -> str:
+    """A folder for what later calls over the same tables go on with, in later sessions too."""
     import hashlib
 
     from rxflow.plans.checkpoints import checkpoint_dir
 
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/snapshots-{tag}"
+    shared = checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared
+    return f"{shared.rstrip('/')}/{what}-{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
 
 
-def write_snapshot(spark: SparkSession, folder: str, version: str = "v000001", root: str | None = None) -> DataFrame:
-    """Write the eleven state tables as one complete version; returns per-table row counts."""
+def write_snapshot(spark: SparkSession, folder: str, version: str | None = None, root: str | None = None) -> DataFrame:
+    """Write the eleven state tables as one complete new version; returns per-table row counts.
+
+    Naming a ``version`` that is complete writes nothing.
+    """
     from rxflow.sources.snapshots import write_snapshot as write
     from rxflow.sources.tables import STATE_TABLES
 
-    return write(load_tables(spark, folder), root or _snapshot_root(spark, folder), version, STATE_TABLES)
+    version = version or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+    return write(load_tables(spark, folder), root or _lasting(spark, folder, "snapshots"), version, STATE_TABLES)
 
 
 def _scratch(spark: SparkSession, what: str) -> str:
@@ -460,43 +466,40 @@ def failed_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.read_report(spark, f"{work}/out", "failures")
 
 
-def _run_request_stream(spark: SparkSession, folder: str, kinds: tuple[str, ...], what: str) -> str:
+def _run_request_stream(spark: SparkSession, folder: str, kinds: tuple[str, ...], root: str | None) -> str:
+    """Apply the requests that are new since the last call with the same ``root``, and return where the state lies."""
     from rxflow.sources.tables import table_path
     from rxflow.streaming import apply
 
-    work = _scratch(spark, what)
-    apply.run_to_end(spark, table_path(folder, "api_requests"), folder, f"{work}/state", f"{work}/checkpoint", kinds)
-    return f"{work}/state"
+    root = root or _lasting(spark, folder, "-".join(kinds) + "-stream")
+    apply.run_to_end(spark, table_path(folder, "api_requests"), folder, f"{root}/state", f"{root}/checkpoint", kinds)
+    return f"{root}/state"
 
 
-def payment_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments applied by a stream over the request log; one outcome row per payment request."""
+def payment_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply new payments from the request log as a stream; one outcome row per payment request so far."""
     from rxflow.streaming import apply
 
-    root = _run_request_stream(spark, folder, ("payment",), "payment-stream")
-    return apply.payment_outcome_columns(apply.outcomes(spark, root, "payment"))
+    return apply.payment_outcome_columns(apply.outcomes(spark, _run_request_stream(spark, folder, ("payment",), root), "payment"))
 
 
-def order_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders admitted by a stream over the request log; one outcome row per order request."""
+def order_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Admit new orders from the request log as a stream; one outcome row per order request so far."""
     from rxflow.streaming import apply
 
-    root = _run_request_stream(spark, folder, ("order",), "order-stream")
-    return apply.order_outcome_columns(apply.outcomes(spark, root, "order"))
+    return apply.order_outcome_columns(apply.outcomes(spark, _run_request_stream(spark, folder, ("order",), root), "order"))
 
 
-def apply_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+def apply_request_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Orders then payments per micro-batch; the outcome of every applied request with its kind."""
     from rxflow.streaming import apply
 
-    root = _run_request_stream(spark, folder, ("order", "payment"), "request-stream")
-    orders_out = apply.outcomes(spark, root, "order").select(
-        "request_id", "seq", F.lit("order").alias("kind"), "outcome"
-    )
-    payments_out = apply.outcomes(spark, root, "payment").select(
-        "request_id", "seq", F.lit("payment").alias("kind"), "outcome"
-    )
-    return orders_out.unionByName(payments_out)
+    state = _run_request_stream(spark, folder, ("order", "payment"), root)
+    found = [
+        apply.outcomes(spark, state, kind).select("request_id", "seq", F.lit(kind).alias("kind"), "outcome")
+        for kind in ("order", "payment")
+    ]
+    return found[0].unionByName(found[1])
 
 
 def _replay(spark: SparkSession, folder: str, root: str | None):

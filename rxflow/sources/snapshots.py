@@ -12,7 +12,9 @@ A version may hold only the tables it changed, and for tables that only grow
 (orders, lines, ledger rows) only the rows it appended: reading a table takes
 its newest full copy (or the base folder of given tables) and unions the rows
 appended by the complete versions after it, so a stream never rewrites a
-growing table per micro-batch. Paths go through Hadoop's FileSystem API, so the root may be on
+growing table per micro-batch. Where rows change, a version may hold just the new state of
+these rows, by their key; the newest one counts, and after ``FULL_COPY_EVERY`` such versions
+the table is written whole again. Paths go through Hadoop's FileSystem API, so the root may be on
 HDFS, S3 or any other cluster store. One writer per root is assumed.
 """
 
@@ -20,13 +22,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, Tables, read_derived_table
 
 MARKER = "_COMPLETE"
 APPENDED = "__appended"
+CHANGED = "__changed"
+
+# Versions of changed rows after which a table is written whole, so that reading doesn't slow down.
+FULL_COPY_EVERY = 20
 
 
 class SnapshotStore:
@@ -73,22 +81,26 @@ class SnapshotStore:
             if s.isDirectory()
         )
 
-    def table_locations(self, name: str, upto: str | None = None) -> tuple[str | None, list[str]]:
-        """(newest full copy or None, folders of rows appended after it, oldest first)."""
-        appended: list[str] = []
+    def table_locations(self, name: str, upto: str | None = None) -> tuple[str | None, list[str], list[str]]:
+        """(newest full copy or None, folders of rows appended and of rows changed after it, oldest first)."""
+        later: dict[str, list[str]] = {APPENDED: [], CHANGED: []}
+        full = None
         for version in reversed(self.versions()):
             if upto is not None and version > upto:
                 continue
-            attempt = self.attempt(version)
-            if self._fs.exists(self._path(version, attempt, name)):
-                return f"{self.root}/{version}/{attempt}/{name}", appended[::-1]
-            if self._fs.exists(self._path(version, attempt, name + APPENDED)):
-                appended.append(f"{self.root}/{version}/{attempt}/{name}{APPENDED}")
-        return None, appended[::-1]
+            held = self.tables_in(version)
+            folder = f"{self.root}/{version}/{self.attempt(version)}"
+            if name in held:
+                full = f"{folder}/{name}"
+                break
+            for kind, found in later.items():
+                if name + kind in held:
+                    found.append(f"{folder}/{name}{kind}")
+        return full, later[APPENDED][::-1], later[CHANGED][::-1]
 
     def read(self, name: str, upto: str | None = None) -> DataFrame:
         schema = SCHEMAS.get(name) or DERIVED_SCHEMAS.get(name)
-        full, appended = self.table_locations(name, upto)
+        full, appended, changed = self.table_locations(name, upto)
 
         def parquet(*paths: str) -> DataFrame:
             reader = self.spark.read
@@ -102,7 +114,14 @@ class SnapshotStore:
             base = read_derived_table(self.spark, self.base_folder, name)
         else:
             raise KeyError(name)
-        return base.unionByName(parquet(*appended)) if appended else base
+        if appended:
+            base = base.unionByName(parquet(*appended))
+        if changed:
+            key = base.columns[0]
+            rows = [parquet(path).select(key, F.struct(F.lit(n).alias("n"), F.struct("*").alias("row")).alias("r")) for n, path in enumerate(changed)]
+            newest = reduce(DataFrame.unionByName, rows).groupBy(key).agg(F.max_by("r.row", "r.n").alias("row"))
+            base = base.join(newest, key, "left_anti").unionByName(newest.select("row.*"))
+        return base
 
     def tables(self, names: tuple[str, ...] | None = None, upto: str | None = None) -> Tables:
         """The latest complete state as a ``Tables`` bundle (each table read lazily from files)."""
@@ -110,33 +129,45 @@ class SnapshotStore:
         return Tables(self.spark, frames={n: self.read(n, upto) for n in names})
 
     def commit(
-        self, version: str, frames: Mapping[str, DataFrame], appends: Mapping[str, DataFrame] | None = None
+        self,
+        version: str,
+        frames: Mapping[str, DataFrame],
+        appends: Mapping[str, DataFrame] | None = None,
+        changes: Mapping[str, tuple[DataFrame, DataFrame]] | None = None,
     ) -> bool:
         """Write ``frames`` (full tables) and ``appends`` (new rows only) as ``version``.
 
-        The version is marked complete last; returns False if it already was.
+        ``changes`` are pairs of the old and the new state of tables whose first column is a key; of these, only
+        new and changed rows are written, or now and then the whole table. The version is marked complete last;
+        returns False if it already was.
         """
         if self.is_complete(version):
             return False
         attempt = uuid.uuid4().hex
-        for name, df in frames.items():
+        folders = dict(frames) | {name + APPENDED: df for name, df in (appends or {}).items()}
+        for name, (old, new) in (changes or {}).items():
+            whole = len(self.table_locations(name)[2]) >= FULL_COPY_EVERY
+            folders[name if whole else name + CHANGED] = new if whole else changed_rows(old, new)
+        for name, df in folders.items():
             df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{attempt}/{name}")
-        for name, df in (appends or {}).items():
-            df.write.mode("errorifexists").parquet(f"{self.root}/{version}/{attempt}/{name}{APPENDED}")
         self._fs.create(self._path(version, f"{MARKER}-{attempt}"), False).close()
         return True
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``old`` has otherwise or not at all, by the key in the first column."""
+    key = new.columns[0]
+    before = old.select(key, F.struct(*new.columns).alias("_old"))
+    same = F.struct(*new.columns).eqNullSafe(F.col("_old"))
+    return new.join(before, key, "left").filter(~same).select(*new.columns)
+
+
 def write_snapshot(t: Tables, root: str, version: str, names: tuple[str, ...]) -> DataFrame:
     """Write the named tables as one new complete version and return their row counts.
 
     Re-running a version that is complete rewrites nothing; the counts are
     then read from the stored version.
     """
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
     store = SnapshotStore(t.spark, root)
     store.commit(version, {n: t[n] for n in names})
     counts = [

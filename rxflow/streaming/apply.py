@@ -2,9 +2,10 @@
 
 The log is read as a stream. Redelivered copies are recognised by comparing
 their ``request_id`` with those already applied, so a request counts however
-late it arrives. Each micro-batch applies its orders
+late it arrives. Copies share their ``seq``, so a micro-batch only looks among the
+outcomes in the ``seq`` ranges of its own requests; Parquet skips the others by its statistics. Each micro-batch applies its orders
 and then its payments in ``seq`` order against the state left by earlier
-micro-batches, and commits the changed tables plus the outcome rows as one
+micro-batches, and commits the changed rows plus the outcome rows as one
 snapshot version named after the batch id (``rxflow.sources.snapshots``).
 Each micro-batch is first staged as Parquet and read back with the caller's
 session, so its processing is planned with the caller's settings (adaptive
@@ -21,7 +22,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxflow.operators.orders import admit_orders, book_orders
@@ -34,11 +35,12 @@ from rxflow.streaming.bursts import request_stream
 # Folder under the state root holding each micro-batch's applied requests.
 INPUTS = "_inputs"
 
-# Tables an order batch rewrites (rows change) and tables it only appends to.
-ORDER_REWRITES = ("inventory", "medicine_batches", "users")
-ORDER_APPENDS = ("purchase_orders", "order_items", "invoices", "reward_points")
-PAYMENT_REWRITES = ("invoices", "users")
+# Tables of which a batch changes rows, and tables it only appends to.
+ORDER_CHANGES = ("inventory", "medicine_batches", "users", "invoices")
+ORDER_APPENDS = ("purchase_orders", "order_items", "reward_points")
+PAYMENT_CHANGES = ("invoices", "users")
 PAYMENT_APPENDS = ("donations", "reward_points")
+SEQ_RANGE = 1 << 17
 OUTCOMES = {"order": "order_outcomes", "payment": "payment_outcomes"}
 OUTCOME_SCHEMAS = {
     "order": "request_id string, seq bigint, user_id bigint, outcome string, net_total decimal(10,2), "
@@ -67,28 +69,45 @@ def apply_batch(
     staged = f"{store.root}/{INPUTS}/{version}-{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(staged)
     batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged).dropDuplicates(["request_id"])
+    near = near_seqs(batch)
     for kind in kinds:
-        batch = batch.join(outcomes(spark, store.root, kind).select("request_id"), "request_id", "left_anti")
+        applied = outcomes(spark, store.root, kind).filter(near)
+        batch = batch.join(applied.select("request_id"), "request_id", "left_anti")
     batch = batch.select(*SCHEMAS["api_requests"].fieldNames())
-    t = store.tables()
-    frames: dict[str, DataFrame] = {}
+    before = t = store.tables()
+    decided: dict[str, DataFrame] = {}
     appends: dict[str, DataFrame] = {}
+    changed: set[str] = set()
     if "order" in kinds:
         run = admit_orders(t, batch)
         new_rows: dict[str, DataFrame] = {}
         t = book_orders(t, run, new_rows)
-        frames[OUTCOMES["order"]] = run.outcomes
-        frames.update({n: t[n] for n in ORDER_REWRITES})
+        decided[OUTCOMES["order"]] = run.outcomes
+        changed |= set(ORDER_CHANGES)
         appends.update({n: new_rows[n] for n in ORDER_APPENDS})
     if "payment" in kinds:
         run = settle_payments(t, batch, refuse_donated=False)
         new_rows = {}
         t = book_payments(t, run, new_rows)
-        frames[OUTCOMES["payment"]] = run.outcomes
-        frames.update({n: t[n] for n in PAYMENT_REWRITES})
+        decided[OUTCOMES["payment"]] = run.outcomes
+        changed |= set(PAYMENT_CHANGES)
         for n in PAYMENT_APPENDS:
             appends[n] = appends[n].unionByName(new_rows[n]) if n in appends else new_rows[n]
-    store.commit(version, frames, {n: df for n, df in appends.items() if n not in frames})
+    decided = {n: df.sort("seq") for n, df in decided.items()}
+    store.commit(version, decided, appends, {n: (before[n], t[n]) for n in sorted(changed)})
+
+
+def near_seqs(batch: DataFrame) -> Column:
+    """Whether a ``seq`` lies in a range that the requests of ``batch`` have; neighbouring ranges count as one."""
+    numbers = sorted(r[0] for r in batch.select(F.floor(F.col("seq") / SEQ_RANGE)).distinct().collect())
+    spans: list[list[int]] = []
+    for n in numbers:
+        if spans and spans[-1][1] == n:
+            spans[-1][1] = n + 1
+        else:
+            spans.append([n, n + 1])
+    within = [(F.col("seq") >= a * SEQ_RANGE) & (F.col("seq") < b * SEQ_RANGE) for a, b in spans]
+    return reduce(lambda x, y: x | y, within)
 
 
 def start_request_stream(
@@ -121,9 +140,8 @@ def outcomes(spark: SparkSession, root: str, kind: str) -> DataFrame:
     store = SnapshotStore(spark, root)
     name = OUTCOMES[kind]
     paths = [f"{store.root}/{v}/{store.attempt(v)}/{name}" for v in store.versions() if name in store.tables_in(v)]
-    if not paths:
-        return spark.createDataFrame([], OUTCOME_SCHEMAS[kind])
-    return spark.read.parquet(*paths)
+    schema = OUTCOME_SCHEMAS[kind]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def run_to_end(

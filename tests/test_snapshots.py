@@ -3,7 +3,10 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from rxflow.plans import jobs
+from rxflow.sources import snapshots
 from rxflow.sources.snapshots import MARKER, SnapshotStore
 from rxflow.sources.tables import STATE_TABLES, load_tables
 
@@ -48,3 +51,22 @@ def test_appended_rows_union_onto_latest_full_copy(spark, sf_small):
     store.commit("000003", {"invoices": t.invoices.limit(1)})
     store.commit("000004", {}, {"invoices": t.invoices.limit(4)})
     assert store.read("invoices").count() == 1 + 4
+
+
+def test_changed_rows_replace_older_ones(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(snapshots, "FULL_COPY_EVERY", 2)
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="rxflow-snap-"), sf_small)
+    users = store.read("users")
+    first = users.agg(F.min("user_id")).first()[0]
+    for k in range(4):  # the third time, the whole table is written
+        old = store.read("users")
+        points = F.when(F.col("user_id") == first, F.lit(-1 - k)).otherwise(F.col("reward_points")).cast("bigint")
+        new = old.withColumn("reward_points", points).unionByName(users.limit(1).withColumn("user_id", F.lit(10**9 + k).cast("bigint")))
+        store.commit(f"{k}", {}, changes={"users": (old, new)})
+        full, _, changed = store.table_locations("users")
+        assert (full is not None, len(changed)) == [(False, 1), (False, 2), (True, 0), (True, 1)][k]
+        if changed:
+            assert spark.read.parquet(changed[-1]).count() == 2
+        now = store.read("users")
+        assert now.count() == users.count() + k + 1
+        assert now.where(F.col("user_id") == first).first()["reward_points"] == -1 - k

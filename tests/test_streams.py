@@ -8,6 +8,7 @@ import pytest
 
 from rxflow.operators import orders, payments
 from rxflow.plans import jobs
+from rxflow.sources import requests as rq
 from rxflow.sources.snapshots import SnapshotStore
 from rxflow.sources.tables import load_tables
 from rxflow.streaming import apply, bursts
@@ -55,7 +56,28 @@ def test_order_stream_equals_batch(spark, sf_small):
     assert got == want
 
 
-
+def test_request_stream_goes_on_where_it_stopped(spark, sf_small, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(sf_small):
+        if name != "api_requests.parquet":
+            (tables / name).symlink_to(os.path.join(sf_small, name))
+    parts = split_log(sf_small, 2)
+    log = tables / "api_requests.parquet"
+    log.mkdir()
+    seen = 0
+    for name in sorted(os.listdir(parts)):
+        os.link(os.path.join(parts, name), log / name)
+        found = jobs.apply_request_stream(spark, str(tables), str(tmp_path / "stream")).collect()
+        assert len(found) == len({r["request_id"] for r in found}) > seen
+        seen = len(found)
+    sent = load_tables(spark, sf_small).api_requests.where(rq.route_predicate("order") | rq.route_predicate("payment"))
+    assert seen == sent.select("request_id").distinct().count()
+    store = SnapshotStore(spark, str(tmp_path / "stream" / "state"), sf_small)
+    taken = sum(r["n"] for r in [load_tables(spark, sf_small).inventory.selectExpr("sum(current_stock) n").first()])
+    left = store.read("inventory").selectExpr("sum(current_stock) n").first()["n"]
+    lines = store.read("order_items").join(load_tables(spark, sf_small).order_items, "order_item_id", "left_anti")
+    assert taken - left == lines.selectExpr("sum(quantity) n").first()["n"] > 0
 
 
 @pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
