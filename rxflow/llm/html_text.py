@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,24 +54,26 @@ MIN_SHARE = 0.1
 MAX_BROADCAST_HOSTS = 100_000
 
 
+# In a declared article, these are its own words however often they recur.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre".split())
+
+
 class Element:
-    __slots__ = ("children", "names", "role", "tag")
+    __slots__ = ("children", "has_main", "names", "role", "tag")
 
     def __init__(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.tag = tag
         self.children: list[Element | str] = []
+        self.has_main = tag in MAIN
         own = dict(attributes)
         self.names = re.split(r"[\s_-]+", f"{own.get('class') or ''} {own.get('id') or ''}".lower()) if own else []
         self.role = (own.get("role") or "").lower()
 
-    def has_main(self) -> bool:
-        return self.tag in MAIN or any(c.has_main() for c in self.children if isinstance(c, Element))
-
     def is_content(self, within: bool) -> bool:
         """Whether the element may hold main text; `within`: it lies inside the article."""
         if self.tag in NOT_CONTENT or self.role in NOT_CONTENT_ROLES or (self.tag == "header" and not within):
             return False
-        return NOT_CONTENT_NAMES.isdisjoint(self.names) or (not within and self.has_main())
+        return NOT_CONTENT_NAMES.isdisjoint(self.names) or (not within and self.has_main)
 
 
 class TreeBuilder(HTMLParser):
@@ -95,6 +99,11 @@ class TreeBuilder(HTMLParser):
             self.close_open(ENDS[tag], CONTAINERS - ENDS[tag])
         element = Element(tag, attrs)
         self.open[-1].children.append(element)
+        if element.has_main:
+            for outer in reversed(self.open):
+                if outer.has_main:
+                    break
+                outer.has_main = True
         if tag not in VOID:
             self.open.append(element)
 
@@ -104,6 +113,13 @@ class TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.close_open({tag}, frozenset())
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a declaration, also one that the parser can't read."""
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -115,33 +131,45 @@ def parse(html: str) -> Element:
     return builder.root
 
 
-def content_pieces(html: str | None) -> tuple[list[str], list[tuple[str, int, int]]]:
-    """Pieces of text that may be content, in page order, and the tag and range of pieces of each subtree in them.
+@dataclass
+class Pieces:
+    """Pieces of text that may be content, in page order, with the tags between them."""
 
-    If the page declares its article, only text and subtrees inside it count.
-    """
+    parts: list[str]
+    tags: list[str]
+    subtrees: list[tuple[int, int]]  # ranges of pieces that may turn out to be a template
+
+
+def content_pieces(html: str | None) -> Pieces:
+    """The content of a page. If it declares its article, only text and subtrees inside it count, and prose stays."""
     tree = parse(html or "")
-    declared = tree.has_main()
-    parts: list[str] = []
-    subtrees: list[tuple[str, int, int]] = []
-
-    def walk(element: Element, within: bool) -> None:
-        for child in element.children:
-            if isinstance(child, str):
-                if within or not declared:
-                    parts.append(child)
-            elif child.is_content(within):
-                start, block = len(parts), child.tag not in INLINE
-                if block:
-                    parts.append(" ")
-                walk(child, within or child.tag in MAIN)
-                if block:
-                    parts.append(" ")
-                    if (within or not declared) and child.tag not in CELLS:
-                        subtrees.append((child.tag, start, len(parts)))
-
-    walk(tree, False)
-    return parts, subtrees
+    declared = tree.has_main
+    found = Pieces([], [], [])
+
+    def add(part: str, tag: str = "") -> None:
+        found.parts.append(part)
+        found.tags.append(tag)
+
+    todo: list[tuple[Element, bool, Iterator[Element | str], int]] = [(tree, False, iter(tree.children), -1)]
+    while todo:
+        element, within, children, start = todo[-1]
+        child = next(children, None)
+        if child is None:
+            todo.pop()
+            if start >= 0:
+                add(" ", "/")
+                may_go = element.tag not in PROSE if declared else True
+                if (within or not declared) and may_go and element.tag not in CELLS:
+                    found.subtrees.append((start, len(found.parts)))
+        elif isinstance(child, str):
+            if within or not declared:
+                add(child)
+        elif child.is_content(within):
+            block = -1 if child.tag in INLINE else len(found.parts)
+            if block >= 0:
+                add(" ", child.tag)
+            todo.append((child, within or child.tag in MAIN, iter(child.children), block))
+    return found
 
 
 def join_pieces(parts: list[str]) -> str:
@@ -153,26 +181,27 @@ def hash_text(text: str) -> int:
     return xxh64_intdigest(text) - 2**63
 
 
-def hash_subtrees(parts: list[str], subtrees: list[tuple[str, int, int]]) -> list[int | None]:
-    """Hash of each subtree's tag and text; None for those without text."""
-    texts = (join_pieces(parts[start:stop]) for _, start, stop in subtrees)
-    return [hash_text(f"<{tag}>{text}") if text else None for (tag, _, _), text in zip(subtrees, texts, strict=True)]
+def hash_subtrees(found: Pieces) -> list[int | None]:
+    """Hash of each subtree's tags and text; None for those without text."""
+    marked = [f"<{tag}>{part}" if tag else part for part, tag in zip(found.parts, found.tags, strict=True)]
+    held = np.cumsum([0, *(bool(part.strip()) for part in found.parts)])
+    return [hash_text(join_pieces(marked[a:b])) if held[b] > held[a] else None for a, b in found.subtrees]
 
 
 def page_hashes(html: str | None) -> tuple[int, list[int]]:
     """Hash of the page's text, and the distinct hashes of its subtrees."""
-    parts, subtrees = content_pieces(html)
-    return hash_text(join_pieces(parts)), sorted({h for h in hash_subtrees(parts, subtrees) if h is not None})
+    found = content_pieces(html)
+    return hash_text(join_pieces(found.parts)), sorted({h for h in hash_subtrees(found) if h is not None})
 
 
 def main_text(html: str | None, template: set[int]) -> str:
     """Text of the page's content without `template` subtrees: blocks in page order, white space as one space."""
-    parts, subtrees = content_pieces(html)
+    found = content_pieces(html)
     if template:
-        for (_, start, stop), own in zip(subtrees, hash_subtrees(parts, subtrees), strict=True):
+        for (start, stop), own in zip(found.subtrees, hash_subtrees(found), strict=True):
             if own in template:
-                parts[start:stop] = [" "] * (stop - start)
-    return join_pieces(parts)
+                found.parts[start:stop] = [" "] * (stop - start)
+    return join_pieces(found.parts)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

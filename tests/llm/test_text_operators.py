@@ -155,3 +155,18 @@ def test_digest_of_an_empty_text(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE)
     rows = byte_pairs.token_digests(documents(spark, [None, ""]), path).collect()
     assert [(r["n_tokens"], r["decoded_sha256"]) for r in rows] == [(0, hashlib.sha256(b"").hexdigest())] * 2
+
+
+def test_main_text_keeps_prose_and_survives_odd_pages(spark):
+    """Made-up pages: an article's own words stay however often they recur, and a plain menu goes."""
+    menu = "<div class=x1><div>Home</div><div>Our shops</div></div>"
+    pages = [f"{menu}<article><h1>News</h1><p>Read well.</p><p>Story {k} ends.</p></article>" for k in range(12)]
+    plain = [f"{menu}<div>Tale {k} of the sea</div>" for k in range(12)]
+    odd = ["<div>" * 3000 + "deep" + "</div>" * 3000, "a<![foo[x]]>b", None, ""]
+    rows = [(k, f"http://h{k >= 12}.org/{k}", h, "clash") for k, h in enumerate(pages + plain + odd)]
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string, host string")
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(frame).collect()}
+    assert [found[k] for k in range(12)] == [f"News Read well. Story {k} ends." for k in range(12)]
+    assert [found[k] for k in range(12, 24)] == [f"Tale {k} of the sea" for k in range(12)]
+    assert [found[k] for k in range(24, 28)] == ["deep", "ab", "", ""]
+    assert html_text.extract_text(frame.limit(0)).count() == 0
