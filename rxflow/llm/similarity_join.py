@@ -200,6 +200,7 @@ def map_common_shingles(documents: DataFrame, length: int) -> np.ndarray:
                     held, size = [], 0
         if held:
             yield counts(held)
+        pa.default_memory_pool().release_unused()
 
     def counts(held: list[np.ndarray]) -> pa.RecordBatch:
         every = np.sort(np.concatenate(held))
@@ -237,12 +238,15 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
                 [pa.array(n, pa.int64()), pa.array(names, pa.string()), pa.ListArray.from_arrays(stops, values)],
                 ["n", "class", "keys"],
             )
+        pa.default_memory_pool().release_unused()
 
     @arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
             yield pa.array([shingle_set(t.as_py(), length, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        # Workers live on between stages, and so would what their memory pool keeps.
+        pa.default_memory_pool().release_unused()
 
     documents = documents.select("doc_id", "text")
     common = documents.sparkSession.sparkContext.broadcast(map_common_shingles(documents, length))
