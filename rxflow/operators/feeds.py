@@ -57,12 +57,18 @@ def _units(name: str):
     return F.when(F.abs(units) >= 1, units)
 
 
+def _price(name: str):
+    """A price as sent, however large; null for missing and 0."""
+    price = numeric_text(_item(name), "decimal(38,2)")
+    return F.when(price != 0, price)
+
+
 def explode_lines(orders: DataFrame) -> DataFrame:
     """One row per order line with the application's alias and default rules.
 
     medicine: MedicineID, else id (0 or missing falls through); quantity:
     Quantity, else quantity, else 1; unit price: UnitPrice, else unitPrice,
-    else 0. A quantity too large for an integer is null. Orders without lines give no rows here.
+    else 0. A quantity or price too large for its column is null. Orders without lines give no rows here.
     """
     lines = orders.select("*", F.posexplode("items").alias("pos", "item"))
     return lines.select(
@@ -70,11 +76,7 @@ def explode_lines(orders: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("line_no"),
         F.coalesce(truthy_number(_item("MedicineID")), truthy_number(_item("id"))).alias("medicine_id"),
         F.coalesce(_units("Quantity"), _units("quantity"), F.lit(1)).try_cast("int").alias("quantity"),
-        F.coalesce(
-            truthy_number(_item("UnitPrice"), "decimal(10,2)"),
-            truthy_number(_item("unitPrice"), "decimal(10,2)"),
-            F.lit(0).cast("decimal(10,2)"),
-        ).alias("unit_price"),
+        F.coalesce(_price("UnitPrice"), _price("unitPrice"), F.lit(0)).try_cast("decimal(10,2)").alias("unit_price"),
     )
 
 
@@ -90,6 +92,7 @@ def normalize_order_lines(api_requests: DataFrame) -> DataFrame:
         "unit_price",
         F.when(F.col("quantity").isNull() | (F.col("quantity") < 0), "invalid_quantity")
         .when(F.col("medicine_id").isNull(), "missing_medicine")
+        .when(F.col("unit_price").isNull(), "invalid_price")
         .alias("reject_reason"),
     )
     empty = orders.filter(F.col("items").isNull() | (F.size("items") == 0)).select(

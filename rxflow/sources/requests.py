@@ -67,6 +67,10 @@ FORM_TYPE = "application/x-www-form-urlencoded"
 _FORM_PATTERN = r"^[^&=]+=[^&=]*(&[^&=]+=[^&=]*)*\z"
 
 
+# Key of the object that must follow a JSON body when it is read.
+_LAST = "end of the body"
+
+
 def route_predicate(kind: str) -> Column:
     _, method, pattern, has_id, _ = _ROUTE_BY_KIND[kind]
     method_ok = F.col("method") == method
@@ -103,11 +107,13 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def _json_map(body: Column) -> Column:
-    """A JSON object as a map; null for anything else, such as an object with text after it.
+    """A JSON object as a map; null for anything else, such as several objects or one with text after it.
 
-    The parser stops after the first value, so the body is read as the only element of an array.
+    The parser stops after the first value, so the body is read as the first of two elements of an array, and
+    the second must be where it belongs.
     """
-    return F.get(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>"), 0)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{_LAST}":""}}]')), "array<map<string,string>>")
+    return F.when((F.size(values) == 2) & F.map_contains_key(F.get(values, 1), _LAST), F.get(values, 0))
 
 
 def _form_map(body: Column) -> Column:

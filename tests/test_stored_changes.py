@@ -70,6 +70,8 @@ def made_up_request(spark, body):
 
 def test_text_after_a_json_object_is_malformed(spark):
     assert requests.parse_requests(made_up_request(spark, '{"a": 1}xyz')).first()["reject_reason"] == "malformed_body"
+    for body in ('{"a": 1},{"b": 2}', '{"a": 1}] xyz', '{"a": 1}] {}', "[]", "7", ""):
+        assert requests.parse_requests(made_up_request(spark, body)).first()["reject_reason"] == "malformed_body", body
     assert requests.parse_requests(made_up_request(spark, ' {"a": [1, {"b": 2}]} ')).first()["body_ok"]
 
 
@@ -77,3 +79,9 @@ def test_quantities_beyond_an_integer_are_invalid(spark):
     body = '{"items": [{"id": 5, "quantity": 3000000000}, {"id": 5, "quantity": "0"}, {"id": 5, "Quantity": 2.7}]}'
     rows = normalize_order_lines(made_up_request(spark, body)).orderBy("line_no").collect()
     assert [(r["quantity"], r["reject_reason"]) for r in rows] == [(None, "invalid_quantity"), (1, None), (2, None)]
+
+
+def test_prices_beyond_their_column_are_invalid(spark):
+    body = '{"items": [{"id": 5, "UnitPrice": 123456789012.5}, {"id": 5, "UnitPrice": 0, "unitPrice": "2.345"}, {"id": 5}]}'
+    rows = normalize_order_lines(made_up_request(spark, body)).orderBy("line_no").collect()
+    assert [(r["unit_price"] and float(r["unit_price"]), r["reject_reason"]) for r in rows] == [(None, "invalid_price"), (2.35, None), (0, None)]
