@@ -92,7 +92,12 @@ class OrdinalModel:
 def fit(
     texts: list[np.ndarray], grades: np.ndarray, top: int, epochs: int = 200, rate: float = 0.05, decay: float = 1e-4
 ) -> OrdinalModel:
-    """Fit by Adam on the whole sample. Only telling features get a weight."""
+    """Fit by Adam on the whole sample. Only telling features get a weight.
+
+    Without a sample nothing speaks against any text, so all of them reach the top grade.
+    """
+    if not texts:
+        return OrdinalModel(np.zeros(BUCKETS), np.full(top, -50.0))
     row, column = np.repeat(np.arange(len(texts)), [len(x) for x in texts]), np.concatenate(texts)
     # How far the mean grade of a feature's texts lies from the overall mean, in standard errors.
     texts_with = np.bincount(column, minlength=BUCKETS)
@@ -144,7 +149,8 @@ def grade_documents(documents: DataFrame, ratings: DataFrame, top: int, max_rate
 
     `documents` has doc_id and text, `ratings` doc_id and an integer grade from 0 to `top`; rows with a null
     in either column of `ratings` are ignored. Texts without words expect grade 0. Repeated rows are all
-    graded, and further columns are left out. The model is fitted on about `max_rated` ratings.
+    graded, and further columns are left out. The model is fitted on about `max_rated` ratings; without any, all
+    texts with words get the top grade.
     """
     model = fit(*rated_sample(documents, ratings, max_rated), top)
 

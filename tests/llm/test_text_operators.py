@@ -170,3 +170,10 @@ def test_main_text_keeps_prose_and_survives_odd_pages(spark):
     assert [found[k] for k in range(12, 24)] == [f"Tale {k} of the sea" for k in range(12)]
     assert [found[k] for k in range(24, 28)] == ["deep", "ab", "", ""]
     assert html_text.extract_text(frame.limit(0)).count() == 0
+
+
+def test_grades_without_ratings(spark):
+    docs = documents(spark, ["some words", None, " "])
+    ratings = spark.createDataFrame([(1, None)], "doc_id bigint, grade int")
+    found = {r["doc_id"]: round(r["expected_grade"], 6) for r in quality_classifier.grade_documents(docs, ratings, top=2).collect()}
+    assert found == {0: 2, 1: 0, 2: 0}
