@@ -27,12 +27,15 @@ def split_words(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int, items: Column | None = None) -> DataFrame:
     """Mark `df` for broadcasting if it holds at most `max_rows` narrow rows; else joins shuffle it.
 
-    `df` is counted, so pass one that is materialised or cheap to compute.
+    Where rows hold arrays, `items` is the number of elements in a row, and these are counted too. `df` is
+    counted, so pass one that is materialised or cheap to compute.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    if items is None:
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if (df.agg(F.sum(items + 1)).first()[0] or 0) <= max_rows else df
 
 
 def keep_rows(documents: DataFrame, kept: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

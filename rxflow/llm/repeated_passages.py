@@ -7,13 +7,15 @@ dealt to shards by the anchor's first document, where all documents with a windo
 which windows recur, compiles them into an Aho-Corasick automaton of word numbers, and streams its pieces
 through it to locate every occurrence.
 
-What very many documents share never meets in a shard. Of equal texts only the first is searched, as the others
-repeat it whole. Windows with an anchor that many texts hold are counted by Spark one by one, by their hash.
+What very many documents share never meets in one shard. Of equal texts only the first is searched, as the others
+repeat it whole. Pieces with an anchor that many texts hold, or from a document that is quoted very often, are dealt
+evenly. Each deal then reports its distinct windows, Spark finds the first document of each, and the deal's automaton
+is compiled from those that recur anywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,8 +33,10 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 # Documents per shard, on average.
 SHARD = 1_000
-# Anchors of more texts than this are common: their windows are counted one by one.
+# Anchors of more texts than this are common.
 COMMON = 1_000
+# So are all anchors that first occur in one document if texts hold them more often than this.
+QUOTED = 100_000
 WHOLE_TEXT = 2**31 - 1
 MAX_BROADCAST_ROWS = 500_000
 
@@ -48,41 +52,62 @@ def window_anchors(words: np.ndarray) -> np.ndarray:
     return least.view(np.int64)
 
 
-def recurring_pieces(words: list[bytes], anchors: np.ndarray, known: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """Runs of windows whose anchors recur with one first document: (first document, start, words)."""
+def recurring_pieces(words: list[bytes], anchors: np.ndarray, known: np.ndarray, shards: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Runs of windows whose anchors are `known`, all for one shard: (shard, start, words)."""
     at = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
-    recurs = known[at] == anchors
-    route = np.where(recurs, firsts[at], 0)
-    changes = np.flatnonzero((np.diff(route) != 0) | (np.diff(recurs.astype(np.int8)) != 0)) + 1
+    shard = np.where(known[at] == anchors, shards[at], -1)
+    changes = np.flatnonzero(np.diff(shard)) + 1
     for start, stop in zip([0, *changes.tolist()], [*changes.tolist(), len(anchors)], strict=True):
-        if stop > start and recurs[start]:
-            yield int(route[start]), start, b" ".join(words[start : stop + WINDOW - 1])
+        if stop > start and shard[start] >= 0:
+            yield int(shard[start]), start, b" ".join(words[start : stop + WINDOW - 1])
 
 
-def locate(pieces: list[bytes], ids: np.ndarray) -> list[list[int]]:
-    """For each piece, the starts of windows that also occur in a piece of a smaller id."""
+class Windows:
+    """Distinct windows of some pieces: `hashes` in order, the `least` and `greatest` id, and a place of each."""
+
+    def __init__(self, pieces: list[list[bytes]], ids: np.ndarray) -> None:
+        known = WordHashes()
+        found = [shingle_hashes(known.of(piece), WINDOW) for piece in pieces]
+        counts = [len(f) for f in found]
+        every, owner = np.concatenate(found), np.repeat(np.arange(len(pieces)), counts)
+        offset = np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts)
+        order = np.lexsort((ids[owner], every))
+        every, owner, offset = every[order], owner[order], offset[order]
+        starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        self.hashes = every[starts].view(np.int64)
+        self.piece, self.offset = owner[starts], offset[starts]
+        self.least, self.greatest = ids[self.piece], ids[owner[np.append(starts[1:], len(every)) - 1]]
+
+
+def mark_windows(pieces: list[list[bytes]], ids: np.ndarray, places: Iterable[tuple[int, int, int]]) -> list[list[int]]:
+    """For each piece, the starts of windows that a smaller id has; `places` are (piece, offset, least id) of windows."""
     numbers: dict[bytes, int] = {}
-    rows = [[numbers.setdefault(w, len(numbers)) for w in piece.split()] for piece in pieces]
-    hashes = [shingle_hashes(np.array(row, np.uint64) + np.uint64(1), WINDOW) for row in rows]
-    counts = [len(h) for h in hashes]
-    every, owner = np.concatenate(hashes), np.repeat(np.arange(len(rows)), counts)
-    offset = np.arange(len(every)) - np.repeat(np.cumsum(counts) - counts, counts)
-    order = np.lexsort((ids[owner], every))
-    every, owner, offset = every[order], owner[order], offset[order]
-    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-    stops = np.append(starts[1:], len(every))
-    confirmed = starts[ids[owner[starts]] < ids[owner[stops - 1]]]
-    found: list[list[int]] = [[] for _ in rows]
-    if not len(confirmed):
-        return found
+    rows = [tuple(numbers.setdefault(w, len(numbers)) for w in piece) for piece in pieces]
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for k, at in zip(owner[confirmed].tolist(), offset[confirmed].tolist(), strict=True):
-        automaton.add_word(tuple(rows[k][at : at + WINDOW]), int(ids[k]))
+    for k, at, least in places:
+        automaton.add_word(rows[k][at : at + WINDOW], least)
+    if not len(automaton):
+        return [[] for _ in rows]
     automaton.make_automaton()
-    for k, row in enumerate(rows):
-        own = int(ids[k])
-        found[k] = [end - WINDOW + 1 for end, first in automaton.iter(tuple(row)) if first < own]
-    return found
+    return [[end - WINDOW + 1 for end, first in automaton.iter(row) if first < own] for row, own in zip(rows, ids.tolist(), strict=True)]
+
+
+def locate(pieces: list[bytes], ids: np.ndarray) -> list[list[int]]:
+    """For each piece, the starts of windows that also occur in a piece of a smaller id."""
+    split = [piece.split() for piece in pieces]
+    windows = Windows(split, ids)
+    recur = windows.least < windows.greatest
+    return mark_windows(split, ids, zip(*(x[recur].tolist() for x in (windows.piece, windows.offset, windows.least)), strict=True))
+
+
+def locate_known(pieces: list[bytes], ids: np.ndarray, known: np.ndarray, firsts: np.ndarray) -> list[list[int]]:
+    """For each piece, the starts of windows whose hash is `known` to occur first in a document of a smaller id."""
+    split = [piece.split() for piece in pieces]
+    windows, order = Windows(split, ids), np.argsort(known)
+    at = np.minimum(np.searchsorted(known, windows.hashes, sorter=order), len(known) - 1)
+    recur = known[order[at]] == windows.hashes
+    first = firsts[order[at[recur]]]
+    return mark_windows(split, ids, zip(windows.piece[recur].tolist(), windows.offset[recur].tolist(), first.tolist(), strict=True))
 
 
 def merge_starts(starts: list[int]) -> list[tuple[int, int]]:
@@ -124,10 +149,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             found = (np.unique(window_anchors(hashes.of(t.as_py().encode().split()))) if t.is_valid else None for t in texts)
             yield pa.array(found, pa.list_(pa.int64()))
 
-    @arrow_udf("array<struct<route: bigint, start: int, piece: binary>>")
+    @arrow_udf("array<struct<shard: bigint, start: int, piece: binary>>")
     def pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        kind = pa.list_(pa.struct([("route", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
+        kind = pa.list_(pa.struct([("shard", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
         for texts, known in batches:
             found = []
             for text, own in zip(texts, known, strict=True):
@@ -135,25 +160,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 order = np.argsort(pairs[0].to_numpy())
                 words = text.as_py().encode().split()
                 runs = recurring_pieces(words, window_anchors(hashes.of(words)), pairs[0].to_numpy()[order], pairs[1].to_numpy()[order])
-                found.append([{"route": r, "start": s, "piece": p} for r, s, p in runs])
+                found.append([{"shard": r, "start": s, "piece": p} for r, s, p in runs])
             yield pa.array(found, kind)
 
-    @arrow_udf("struct<starts: array<int>, windows: array<bigint>>")
-    def common_windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hashes = WordHashes()
-        for texts, common in batches:
-            starts, windows = [], []
-            for text, own in zip(texts, common, strict=True):
-                words = hashes.of(text.as_py().encode().split())
-                at = np.flatnonzero(np.isin(window_anchors(words), own.values.to_numpy()))
-                starts.append(at.astype(np.int32))
-                windows.append(shingle_hashes(words, WINDOW)[at].view(np.int64))
-            columns = [pa.array(starts, pa.list_(pa.int32())), pa.array(windows, pa.list_(pa.int64()))]
-            yield pa.StructArray.from_arrays(columns, ["starts", "windows"])
-
-    def search(shard: pa.Table) -> pa.Table:
-        ids = shard["doc_id"].to_numpy()
-        starts = locate(shard["piece"].to_pylist(), ids)
+    def spans_of(shard: pa.Table, starts: list[list[int]]) -> pa.Table:
         rows = [
             (k, at + start, at + stop)
             for k, (at, own) in enumerate(zip(shard["start"].to_pylist(), starts, strict=True))
@@ -161,9 +171,25 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         ]
         which, start, stop = (np.array(x, np.int64) for x in zip(*rows, strict=True)) if rows else [np.empty(0, np.int64)] * 3
         return pa.table(
-            {"doc_id": ids[which], "text_key": shard["text_key"].to_numpy()[which], "start": start.astype(np.int32), "stop": stop.astype(np.int32)}
+            {"doc_id": ids_of(shard)[which], "text_key": shard["text_key"].to_numpy()[which], "start": start.astype(np.int32), "stop": stop.astype(np.int32)}
         )
 
+    def ids_of(shard: pa.Table) -> np.ndarray:
+        return shard["doc_id"].to_numpy()
+
+    def search(shard: pa.Table) -> pa.Table:
+        return spans_of(shard, locate(shard["piece"].to_pylist(), ids_of(shard)))
+
+    def report_windows(deal: pa.Table) -> pa.Table:
+        windows = Windows([piece.split() for piece in deal["piece"].to_pylist()], ids_of(deal))
+        number = np.full(len(windows.hashes), deal["deal"][0].as_py(), np.int64)
+        return pa.table({"deal": number, "window": windows.hashes, "least": windows.least, "greatest": windows.greatest})
+
+    def search_known(deal: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(deal) or not len(known):
+            return spans_of(deal, [[]] * len(deal))
+        return spans_of(deal, locate_known(deal["piece"].to_pylist(), ids_of(deal), known["window"].to_numpy(), known["first"].to_numpy()))
+
     # Equal texts are told by two hashes, since a false match would empty a document.
     keys = ["text_key", "other_key"]
     held = materialise(documents.select("doc_id", "text_key", F.xxhash64(F.lit(1), "text").alias("other_key"), anchors("text").alias("anchors")))
@@ -175,26 +201,31 @@ def find_repeats(documents: DataFrame) -> DataFrame:
 
     each = marked.where("least is null or doc_id = least").select("doc_id", "text_key", F.explode("anchors").alias("anchor"))
     counts = each.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("texts"))
-    recurring = materialise(counts.where("first < last").select("anchor", "first", (F.col("texts") > COMMON).alias("common")))
-    known = (
-        each.join(recurring.where("not common"), "anchor")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("anchor", "first")).alias("known"))
-    )
-    found = documents.join(known, ["doc_id", "text_key"]).select("doc_id", "text_key", F.explode(pieces("text", "known")).alias("p"))
-    dealt = found.select("doc_id", "text_key", "p.start", "p.piece", F.pmod(F.xxhash64("p.route"), F.lit(shards)).alias("shard"))
-    located = dealt.groupBy("shard").applyInArrow(search, "doc_id bigint, text_key bigint, start int, stop int")
-
-    # Common anchors are few, so neither they nor, mostly, the texts that hold them are shuffled.
-    common = small_side(recurring.where("common").select("anchor"), MAX_BROADCAST_ROWS)
-    holders = materialise(each.join(common, "anchor").groupBy("doc_id", "text_key").agg(F.collect_set("anchor").alias("common")))
-    holding = documents.join(small_side(holders, MAX_BROADCAST_ROWS), ["doc_id", "text_key"])
-    windows = materialise(holding.select("doc_id", "text_key", common_windows("text", "common").alias("w")))
-    placed = windows.select("doc_id", "text_key", F.explode(F.arrays_zip("w.starts", "w.windows")).alias("w"))
-    placed = placed.select("doc_id", "text_key", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
-    firsts = placed.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    again = placed.join(small_side(materialise(firsts.drop("last")), MAX_BROADCAST_ROWS), "window").where("first < doc_id")
-    shared = again.select("doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("stop"))
+    recurring = materialise(counts.where("first < last").select("anchor", "first", "texts"))
+    quoted = recurring.groupBy("first").agg(F.sum("texts").alias("quotes")).where(F.col("quotes") > QUOTED).select("first")
+    often = recurring.where(F.col("texts") > COMMON).select("anchor")
+    often = often.unionByName(recurring.join(small_side(materialise(quoted), MAX_BROADCAST_ROWS), "first").select("anchor")).distinct()
+    common = small_side(materialise(often), MAX_BROADCAST_ROWS)
+    rare = recurring.join(common, "anchor", "left_anti")
+
+    def cut_pieces(anchors_of: DataFrame) -> DataFrame:
+        found = documents.join(anchors_of, ["doc_id", "text_key"]).select("doc_id", "text_key", F.explode(pieces("text", "known")).alias("p"))
+        return found.select("doc_id", "text_key", "p.shard", "p.start", "p.piece")
+
+    dealt = rare.select("anchor", F.pmod(F.xxhash64("first"), F.lit(shards)).alias("shard"))
+    known_of = F.collect_set(F.struct("anchor", "shard")).alias("known")
+    known = each.join(dealt, "anchor").groupBy("doc_id", "text_key").agg(known_of)
+    located = cut_pieces(known).groupBy("shard").applyInArrow(search, "doc_id bigint, text_key bigint, start int, stop int")
+
+    # Common anchors are few, so neither they nor, mostly, the texts that hold them are shuffled whole.
+    holders = each.join(common.withColumn("shard", F.lit(0).cast("long")), "anchor").groupBy("doc_id", "text_key").agg(known_of)
+    holders = small_side(materialise(holders), MAX_BROADCAST_ROWS, F.size("known"))
+    deals = F.lit(holders.count() // SHARD + 1)
+    shared = materialise(cut_pieces(holders).withColumn("deal", F.pmod(F.xxhash64("doc_id", "text_key"), deals)))
+    windows = materialise(shared.groupBy("deal").applyInArrow(report_windows, "deal bigint, window bigint, least bigint, greatest bigint"))
+    firsts = windows.groupBy("window").agg(F.min("least").alias("first"), F.max("greatest").alias("last")).where("first < last")
+    again = windows.join(firsts, "window").where("first < greatest").select("deal", "window", "first")
+    shared = shared.groupBy("deal").cogroup(again.groupBy("deal")).applyInArrow(search_known, "doc_id bigint, text_key bigint, start int, stop int")
 
     spans = located.unionByName(shared).unionByName(whole)
     return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
@@ -205,7 +236,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A word goes if a window of WINDOW words around it also occurs in a document with a smaller doc_id; words are
     runs without ASCII white space, compared as they are. Null texts stay null, and texts of fewer words than a
-    window stay as they are. Repeated rows are all kept and treated alike.
+    window stay as they are. So do documents without a doc_id, which have no place in the order. Repeated rows are all
+    kept and treated alike.
     """
 
     @arrow_udf("struct<text: string, n_removed: bigint>")
@@ -219,7 +251,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     key = F.xxhash64("text")
     repeats = materialise(find_repeats(documents.select("doc_id", key.alias("text_key"), "text").where("doc_id is not null")))
-    spans = small_side(repeats.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")), MAX_BROADCAST_ROWS)
+    named = repeats.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
+    spans = small_side(named, MAX_BROADCAST_ROWS, F.size("_spans"))
     joined = documents.join(spans, (F.col("doc_id") == F.col("_id")) & (key == F.col("_key")), "left").withColumn("_cut", cut("text", "_spans"))
     columns = [F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in documents.columns]
     return joined.select(*columns, F.col("_cut.n_removed").alias("n_removed"))

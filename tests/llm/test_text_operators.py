@@ -82,7 +82,8 @@ def test_repeated_passages_go_but_the_first(spark):
     assert left[3][0].split() == ["three", "four", "five"] and left[3][1] == 15 and left[4] == ("", 15)
 
 
-def test_what_many_documents_share_is_not_searched_in_one_place(spark, monkeypatch):
+@pytest.mark.parametrize("limit", ["COMMON", "QUOTED"])
+def test_what_many_documents_share_is_not_searched_in_one_place(spark, monkeypatch, limit):
     locate = repeated_passages.locate
 
     def locate_few(pieces, ids):
@@ -90,7 +91,7 @@ def test_what_many_documents_share_is_not_searched_in_one_place(spark, monkeypat
         return locate(pieces, ids)
 
     monkeypatch.setattr(repeated_passages, "locate", locate_few)
-    monkeypatch.setattr(repeated_passages, "COMMON", 10, raising=False)
+    monkeypatch.setattr(repeated_passages, limit, 10)
     words = lambda name, n: [f"{name}{k}" for k in range(n)]
     passage, copied, pair = words("p", 30), words("c", 40), words("r", 20)
     texts = [[*words(f"a{k}x", 9), *passage[k % 3 :], *words(f"b{k}x", 9)] for k in range(40)]
