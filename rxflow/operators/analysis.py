@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots
+from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots, lot_chunk
 from rxflow.operators.orders import OrderRun
 from rxflow.operators.payments import PAID, donation_amount
+from rxflow.operators.prefix import running_min, running_sum
 from rxflow.sources.tables import Tables
 
 
@@ -77,7 +78,8 @@ def expiry_risk(t: Tables, as_of: date, days: int = 90) -> DataFrame:
 
     Lots are used up by expiry date. By a lot's expiry at most its medicine's sales until then can have left
     (`room`); what has left after k lots is the least, over all lots up to k, of that lot's room plus all later
-    lots' quantities. So two running sums and a running minimum replace a walk over the lots.
+    lots' quantities. So a running sum and a running minimum replace a walk over the lots, and both are cut into
+    chunks, so that the lots of a popular medicine are spread over many tasks.
     """
     lots = t.medicine_batches.where("quantity > 0 and medicine_id is not null")
     undated = lots.where("expiry_date is null").groupBy("medicine_id").agg(F.sum("quantity").cast("bigint").alias("undated"))
@@ -89,12 +91,12 @@ def expiry_risk(t: Tables, as_of: date, days: int = 90) -> DataFrame:
         .withColumn("undated", F.coalesce("undated", F.lit(0).cast("bigint")))
         .withColumn("room", F.greatest("undated", F.floor(F.coalesce("demand", F.lit(0)) * left / days)))
     )
-    up_to = Window.partitionBy("medicine_id").orderBy("expiry_date", "batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy("medicine_id").orderBy("expiry_date", "batch_id")
-    summed = placed.withColumn("total", F.sum("quantity").over(up_to))
-    gone = summed.withColumn("gone", F.col("total") + F.least("undated", F.min(F.col("room") - F.col("total")).over(up_to)))
-    earlier = F.coalesce(F.lag("gone").over(before), F.col("undated"))
-    wasted = gone.withColumn("wasted", (earlier + F.col("quantity") - F.col("gone")).cast("bigint")).where("wasted > 0")
+    order = ["expiry_date", "batch_id"]
+    summed = running_sum(placed, ["medicine_id"], order, lot_chunk(), {"before": "quantity"})
+    spare = F.col("room") - F.col("before") - F.col("quantity")
+    limited = running_min(summed, ["medicine_id"], order, lot_chunk(), "least_spare", spare)
+    limit = F.least("undated", "least_spare")
+    wasted = limited.withColumn("wasted", (limit - F.least(limit, spare)).cast("bigint")).where("wasted > 0")
     prices = t.medicines.select(F.col("id").alias("medicine_id"), "price")
     return wasted.join(prices, "medicine_id", "left").select(
         "batch_id", "medicine_id", "expiry_date", "quantity", "wasted",

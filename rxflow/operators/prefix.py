@@ -146,3 +146,17 @@ def running_last(
         joined = joined.withColumn(name, F.coalesce(F.col(f"_in_{name}"), F.col(f"_c_{name}")))
     drop = ["_chunk"] + [f"_{p}_{n}" for n in values for p in ("v", "in", "c")]
     return joined.drop(*drop)
+
+
+def running_min(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], chunk: Column, name: str, value: Column) -> DataFrame:
+    """Add ``name``, the least ``value`` over strictly earlier rows of the group; null where there are none.
+
+    Chunked like ``running_sum``: the minimum inside each ``(by, chunk)`` partition and that of all earlier chunks.
+    """
+    by = list(by)
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    staged = staged.withColumn("_in", F.min("_v").over(earlier(*by, "_chunk").orderBy(*order)))
+    per_chunk = staged.groupBy(*by, "_chunk").agg(F.min("_v").alias("_t"))
+    carry = per_chunk.select(*by, "_chunk", F.min("_t").over(earlier(*by).orderBy("_chunk")).alias("_c"))
+    return staged.join(carry, [*by, "_chunk"]).withColumn(name, F.least("_in", "_c")).drop("_chunk", "_v", "_in", "_c")

@@ -4,8 +4,10 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxflow.operators import analysis
+from rxflow.operators.prefix import running_min
 from rxflow.plans import jobs
 from tests.helpers import assert_matches_sql, duck_rows
 
@@ -46,3 +48,11 @@ def test_expiry_risk_equals_using_up_lots_one_by_one(spark, sf_medium):
             gone = after
     got = {r["batch_id"]: r["wasted"] for r in jobs.expiry_risk(spark, sf_medium).collect()}
     assert got == want and want
+
+
+def test_running_minimum_carries_over_chunks(spark):
+    rows = [(key, at, (at * 7919 + key) % 101 if at % 5 else None) for key in range(3) for at in range(60)]
+    df = spark.createDataFrame(rows, "key int, at int, v int")
+    got = running_min(df, ["key"], ["at"], F.floor(F.col("at") / 7), "least", F.col("v")).collect()
+    want = {(key, at): min((v for k, a, v in rows if k == key and a < at and v is not None), default=None) for key, at, _ in rows}
+    assert {(r["key"], r["at"]): r["least"] for r in got} == want
