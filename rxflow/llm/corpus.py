@@ -39,7 +39,10 @@ def small_side(df: DataFrame, max_rows: int, items: Column | None = None) -> Dat
 
 
 def keep_rows(documents: DataFrame, kept: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """The `documents` whose doc_id is in `kept`; their texts are shuffled only if these are too many to broadcast."""
+    """The `documents` whose doc_id is in `kept`, so none without a doc_id.
+
+    Their texts are shuffled only if the ids are too many to broadcast.
+    """
     ids = materialise(kept.select("doc_id").distinct())
     return documents.join(small_side(ids, max_rows), "doc_id", "left_semi")
 

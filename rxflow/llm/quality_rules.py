@@ -120,6 +120,24 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def remove_recurring_lines(documents: DataFrame) -> DataFrame:
+    """`documents` (source, text and any others), where `text` has lost the lines that recur on its host.
+
+    The other lines stay as they are and in order, so a text of recurring lines alone becomes empty. Null texts
+    stay null, rows without a source form one host, and repeated rows are all kept and treated alike.
+    """
+    keyed = documents.select(F.lit(None).alias("doc_id"), "source", "text")
+    recurring = small_side(materialise(recurring_lines(keyed)), MAX_BROADCAST_LINES)
+    found = host_lines(keyed).join(recurring, ["source", "line"])
+    lines = found.groupBy(F.col("source").alias("_host"), F.col("text_key").alias("_key")).agg(F.collect_set("line").alias("_lines"))
+    lines = small_side(materialise(lines), MAX_BROADCAST_LINES, F.size("_lines"))
+    same = (F.coalesce(documents["source"], F.lit("")) == F.col("_host")) & (F.xxhash64(documents["text"]) == F.col("_key"))
+    stays = lambda line: ~F.array_contains("_lines", F.xxhash64(normalised_line(line)))
+    left = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(left).alias("text")
+    return documents.join(lines, same, "left").select(*[text if c == "text" else F.col(c) for c in documents.columns])
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by the quality rules, with their source as host."""
     return judge_documents(read_table(spark, folder, "documents"))

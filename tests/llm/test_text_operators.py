@@ -74,6 +74,19 @@ def test_lines_recur_on_large_hosts_as_on_small_ones(spark):
     assert {(r["doc_id"], r["n_recurring_words"]) for r in found} == {(k, 10) for k in range(25)}
 
 
+def test_recurring_lines_are_removed_from_texts(spark):
+    letters = "abcdefghijklmnopqrstuvwxy"
+    own = [f"  story {a}\n\ntold by {a}\n" for a in letters]
+    rows = [(k, f"Home  News {k}\n{text}", None, "clash") for k, text in enumerate(own)]
+    rows += [(25, "home news 7", None, ""), (26, None, None, ""), (27, "", None, ""), (28, "Home News 1\nx", "other", ""), rows[3]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, line string")
+    left = quality_rules.remove_recurring_lines(docs)
+    assert left.columns == docs.columns
+    want = [(k, text) for k, text in enumerate(own)] + [(25, ""), (26, None), (27, ""), (28, "Home News 1\nx"), (3, own[3])]
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == sorted(want)
+    assert quality_rules.remove_recurring_lines(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_go_but_the_first(spark):
     passage = " ".join(f"p{k}" for k in range(15))
     texts = [None, "", f"one {passage} two", f"three\n{passage}  four five", passage, " ".join(passage.split()[:12])]
