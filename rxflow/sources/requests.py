@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxflow.functions.columns import iso_date
+
 # (kind, method, path pattern, whether the path carries an id, whether a body is needed)
 ROUTES: tuple[tuple[str, str, str, bool, bool], ...] = (
     ("order", "POST", "/api/orders", False, True),
@@ -58,6 +60,24 @@ FEED_FIELDS: dict[str, tuple[str, ...]] = {
     ),
 }
 
+# Types of the body fields that are no plain text.
+FIELD_TYPES = {
+    "PharmacyID": "bigint",
+    "SupplierID": "bigint",
+    "MedicineID": "bigint",
+    "ID": "bigint",
+    "CompanyID": "bigint",
+    "CurrentStock": "bigint",
+    "redeemedPoints": "bigint",
+    "TotalAmount": "decimal(20,4)",
+    "Price": "decimal(20,4)",
+    "ExpiryDate": "date",
+    "ProductionDate": "date",
+    "establishedDate": "date",
+}
+# Why a value has no place in a column of its type.
+UNREADABLE = {"bigint": "not_an_integer", "decimal(20,4)": "not_a_number", "date": "not_a_date"}
+
 _ROUTE_BY_KIND = {r[0]: r for r in ROUTES}
 
 JSON_TYPE = "application/json"
@@ -200,14 +220,27 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def kind_feed(requests: DataFrame, kind: str) -> DataFrame:
-    """Typed feed for one request kind: the envelope plus one column per body field.
+    """Typed feed for one request kind: the envelope, one column per body field, and ``unreadable`` values.
 
-    Rows whose body is missing or unreadable are left out; see ``quarantine``.
+    A value that can't be read as its column's type is null there and listed in ``unreadable`` with its field,
+    text and reason; blank and absent values are just null. Rows whose body is missing or unreadable are left
+    out; see ``quarantine``.
     """
-    parsed = parse(of_kinds(requests, kind))
+    parsed = parse(of_kinds(requests, kind)).filter(F.col("reject_reason").isNull())
     cols = [F.col(c) for c in ("request_id", "seq", "ts", "user_id", "target_id")]
-    cols += [field(name).alias(name) for name in FEED_FIELDS.get(kind, ())]
-    return parsed.filter(F.col("reject_reason").isNull()).select(*cols)
+    problems = []
+    for name in FEED_FIELDS.get(kind, ()):
+        text, to = field(name), FIELD_TYPES.get(name)
+        if to is None:
+            cols.append(text.alias(name))
+            continue
+        value = iso_date(text) if to == "date" else F.trim(text).try_cast(to)
+        cols.append(value.alias(name))
+        problem = F.struct(F.lit(name).alias("field"), text.alias("value"), F.lit(UNREADABLE[to]).alias("reason"))
+        problems.append(F.when(value.isNull() & (F.trim(text) != ""), problem))
+    none = F.array().cast("array<struct<field: string, value: string, reason: string>>")
+    unreadable = F.array_compact(F.array(*problems)) if problems else none
+    return parsed.select(*cols, unreadable.alias("unreadable"))
 
 
 def quarantine(requests: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 import json
 import os
 import tempfile
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from rxflow.operators import reports, stock
 from rxflow.sources import requests as rq
@@ -13,7 +17,7 @@ def test_kind_feed_and_quarantine_partition_the_log(spark, odd_dir):
     t = load_tables(spark, odd_dir)
     parsed = rq.parse_requests(t.api_requests)
     payments = rq.kind_feed(t.api_requests, "payment")
-    assert payments.columns == ["request_id", "seq", "ts", "user_id", "target_id", "paymentStatus", "paymentMethod"]
+    assert payments.columns == ["request_id", "seq", "ts", "user_id", "target_id", "paymentStatus", "paymentMethod", "unreadable"]
     ok = parsed.filter("kind = 'payment' and body_ok").count()
     assert payments.count() == ok
     bad = rq.quarantine(t.api_requests)
@@ -21,6 +25,30 @@ def test_kind_feed_and_quarantine_partition_the_log(spark, odd_dir):
     assert {r.reject_reason for r in bad.collect()} <= {"missing_body", "malformed_body"}
 
 
+def test_feed_columns_have_types_and_list_what_they_cannot_hold(spark, odd_dir):
+    # Made-up request bodies.
+    bodies = [
+        {"MedicineID": 7, "CurrentStock": "12", "Price": 3.5, "ExpiryDate": "2027-01-31", "Category": "x"},
+        {"MedicineID": "seven", "CurrentStock": 1.5, "Price": "free", "ExpiryDate": "soon", "SupplierID": ""},
+    ]
+    log = load_tables(spark, odd_dir).api_requests
+    row = log.where("path = '/api/inventory' and method = 'POST'").limit(1)
+    body = F.element_at(F.array(*[F.lit(json.dumps(b)) for b in bodies]), F.col("k").cast("int") + 1)
+    made = row.crossJoin(spark.range(2).withColumnRenamed("id", "k")).withColumns(
+        {"body": body, "content_type": F.lit("application/json"), "request_id": F.col("k").cast(log.schema["request_id"].dataType)}
+    )
+    good, bad = rq.kind_feed(made.select(log.columns), "inventory_upsert").orderBy("request_id").collect()
+    assert (good.MedicineID, good.CurrentStock, good.Price, good.ExpiryDate) == (7, 12, Decimal("3.5"), date(2027, 1, 31))
+    assert good.Category == "x" and good.unreadable == []
+    assert (bad.MedicineID, bad.CurrentStock, bad.Price, bad.ExpiryDate, bad.SupplierID) == (None,) * 5
+    assert {(u.field, u.value, u.reason) for u in bad.unreadable} == {
+        ("MedicineID", "seven", "not_an_integer"),
+        ("CurrentStock", "1.5", "not_an_integer"),
+        ("Price", "free", "not_a_number"),
+        ("ExpiryDate", "soon", "not_a_date"),
+    }
+
+
 def test_reband_inventory(spark, odd_dir):
     t = load_tables(spark, odd_dir)
     rebanded = stock.reband_inventory(t.inventory)
