@@ -451,7 +451,8 @@ def registration_bursts(spark: SparkSession, folder: str) -> DataFrame:
     work = _scratch(spark, "registration-bursts")
     report = bursts.registration_bursts(bursts.request_stream(spark, table_path(folder, "api_requests")))
     bursts.run_report(report, f"{work}/out", f"{work}/checkpoint")
-    return bursts.read_report(spark, f"{work}/out", "attempts")
+    still_open = bursts.open_windows(load_tables(spark, folder).api_requests, bursts.REGISTER, bursts.registration_bursts)
+    return bursts.closed_windows(spark, f"{work}/out", "attempts").unionByName(still_open)
 
 
 def failed_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,9 +462,14 @@ def failed_login_bursts(spark: SparkSession, folder: str) -> DataFrame:
 
     work = _scratch(spark, "failed-login-bursts")
     t = load_tables(spark, folder)
-    report = bursts.failed_login_bursts(bursts.request_stream(spark, table_path(folder, "api_requests")), t.users)
-    bursts.run_report(report, f"{work}/out", f"{work}/checkpoint")
-    return bursts.read_report(spark, f"{work}/out", "failures")
+
+    def report(requests: DataFrame) -> DataFrame:
+        return bursts.failed_login_bursts(requests, t.users)
+
+    stream = bursts.request_stream(spark, table_path(folder, "api_requests"))
+    bursts.run_report(report(stream), f"{work}/out", f"{work}/checkpoint")
+    still_open = bursts.open_windows(t.api_requests, bursts.LOGIN, report)
+    return bursts.closed_windows(spark, f"{work}/out", "failures").unionByName(still_open)
 
 
 def _run_request_stream(spark: SparkSession, folder: str, kinds: tuple[str, ...], root: str | None) -> str:

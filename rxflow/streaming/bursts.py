@@ -6,15 +6,14 @@ excess. A 3-day watermark on the request time keeps late requests counting
 while bounding the state. Redelivered copies are dropped by
 ``(request_id, ts)`` under the same watermark, so that state is bounded too.
 
-Counts only grow, so the query runs in update mode and each micro-batch
-writes the windows that changed; the report is the newest row per
-``(client, window)``. This also covers the windows still open when a bounded
-stream ends, which append mode would never emit.
+Each window is appended once, when the watermark has passed its end and no
+late request can change it. Windows that are still open when the log ends are
+counted from the log as the report is read.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from rxflow.sources import requests as rq
 from rxflow.sources.tables import SCHEMAS
 
 WATERMARK = "3 days"
+REGISTER, LOGIN = "/auth/register", "/auth/login"
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,6 +45,10 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def posts_to(requests: DataFrame, path: str) -> DataFrame:
+    return requests.filter((F.col("method") == "POST") & (F.col("path") == path))
+
+
 def _windowed(events: DataFrame, window: str, limit: int, count_name: str) -> DataFrame:
     counted = (
         events.groupBy(F.window("ts", window).alias("w"), "client")
@@ -62,11 +66,7 @@ def _windowed(events: DataFrame, window: str, limit: int, count_name: str) -> Da
 
 def registration_bursts(requests: DataFrame, window: str = "1 hour", limit: int = 10) -> DataFrame:
     """Clients with more than ``limit`` sign-up attempts in a tumbling window (stream or batch)."""
-    attempts = (
-        requests.filter((F.col("method") == "POST") & (F.col("path") == "/auth/register"))
-        .withWatermark("ts", WATERMARK)
-        .dropDuplicates(["request_id", "ts"])
-    )
+    attempts = posts_to(requests, REGISTER).withWatermark("ts", WATERMARK).dropDuplicates(["request_id", "ts"])
     return _windowed(attempts, window, limit, "attempts")
 
 
@@ -79,7 +79,7 @@ def failed_login_bursts(
     account e-mail or username; ``users`` is a static table joined to the stream.
     """
     logins = (
-        requests.filter((F.col("method") == "POST") & (F.col("path") == "/auth/login"))
+        posts_to(requests, LOGIN)
         .withWatermark("ts", WATERMARK)
         .dropDuplicates(["request_id", "ts"])
         .withColumn("fields", rq.body_map())
@@ -91,18 +91,11 @@ def failed_login_bursts(
 
 
 def run_report(report: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Run a windowed report stream to the end of its input, writing changed windows per batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A fresh folder per attempt: a re-run batch writes the same rows again and the
-        # reader keeps one row per window, so nothing needs to be overwritten.
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
-            f"{out_path}/{batch_id:012d}-{uuid.uuid4().hex}"
-        )
-
+    """Run a windowed report stream to the end of its input, appending the windows that closed."""
     query = (
-        report.writeStream.outputMode("update")
-        .foreachBatch(write)
+        report.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -110,24 +103,21 @@ def run_report(report: DataFrame, out_path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-REPORT_SCHEMA = (
-    "client string, window_start timestamp, window_end timestamp, {count} bigint, excess bigint, batch_id bigint"
-)
+def open_windows(requests: DataFrame, path: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``report`` for windows that late requests to ``path`` could still change.
 
+    ``requests`` is the whole log as a batch; only its end is read for the report. Windows are a day long at most.
+    """
+    latest = posts_to(requests, path).agg(F.unix_micros(F.max("ts"))).first()[0]
+    watermark = F.timestamp_micros(F.lit(latest).cast("bigint")) - F.expr(f"INTERVAL {WATERMARK}")
+    recent = requests.filter(F.col("ts") >= watermark - F.expr("INTERVAL 1 day"))
+    return report(recent).filter(F.col("window_end") > watermark)
 
-def read_report(spark: SparkSession, out_path: str, count_name: str) -> DataFrame:
-    """The newest row per (client, window) written by ``run_report``."""
-    schema = REPORT_SCHEMA.format(count=count_name)
-    try:
-        rows = spark.read.schema(schema).parquet(f"{out_path}/*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        rows = spark.createDataFrame([], schema)
-    latest = rows.groupBy("client", "window_start").agg(
-        F.max_by(F.struct("window_end", count_name, "excess"), "batch_id").alias("r")
-    )
-    return latest.select("client", "window_start", "r.window_end", f"r.{count_name}", "r.excess")
+
+def closed_windows(spark: SparkSession, out_path: str, count_name: str) -> DataFrame:
+    """The windows that ``run_report`` has appended."""
+    schema = f"client string, window_start timestamp, window_end timestamp, {count_name} bigint, excess bigint"
+    return spark.read.schema(schema).parquet(out_path)
 
 
 REGISTRATION_BURSTS_SQL = """

@@ -86,6 +86,23 @@ def test_registration_bursts_stream(spark, request, which):
     assert_matches_sql(jobs.registration_bursts(spark, folder), folder, bursts.REGISTRATION_BURSTS_SQL)
 
 
+def test_bursts_are_appended_once_as_their_windows_close(spark, sf_medium):
+    log, work = split_log(sf_medium, 4), tempfile.mkdtemp(prefix="rxflow-bursts-")
+    for _ in range(2):  # the second run finds nothing new and must append nothing
+        stream = bursts.registration_bursts(bursts.request_stream(spark, log, max_files_per_trigger=1))
+        bursts.run_report(stream, f"{work}/out", f"{work}/checkpoint")
+    requests = load_tables(spark, sf_medium).api_requests
+    closed = [tuple(r) for r in bursts.closed_windows(spark, f"{work}/out", "attempts").collect()]
+    still_open = [tuple(r) for r in bursts.open_windows(requests, bursts.REGISTER, bursts.registration_bursts).collect()]
+    assert closed
+    assert sorted(closed + still_open) == sorted(tuple(r) for r in bursts.registration_bursts(requests).collect())
+
+
+def test_no_bursts_in_an_empty_log(spark, sf_small):
+    requests = load_tables(spark, sf_small).api_requests.limit(0)
+    assert bursts.open_windows(requests, bursts.REGISTER, bursts.registration_bursts).count() == 0
+
+
 def test_failed_login_bursts_stream_equals_batch(spark, sf_medium):
     t = load_tables(spark, sf_medium)
     got = {tuple(r) for r in jobs.failed_login_bursts(spark, sf_medium).collect()}
