@@ -1,15 +1,16 @@
-"""Judging URLs by written rules, and by rules mined from the URLs that these decide.
+"""Judging URLs by written rules, and by rules mined from URLs whose pages show rated texts.
 
-A written rule names a host and a path. It covers only the hosts somebody has thought of, so its verdicts also
-serve as labels, with URLs that no rule covers as allowed: Spark's FP-growth finds combinations of URL tokens
-that go with a verdict, and those with enough support and confidence judge the remaining URLs. They are found through an inverted index: each rule is
-listed under its rarest token, so a URL is compared only with the rules listed under its own tokens.
+A written rule names a host and a path, so it covers only what somebody has thought of. For other URLs, pages are
+labelled by the rated documents whose paragraphs they show, and Spark's FP-growth finds combinations of URL tokens
+that go with a verdict. Those with enough support and confidence judge the remaining URLs. They are found through an
+inverted index: each rule is listed under its rarest token, so a URL is compared only with the rules listed under its
+own tokens.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from rxflow.llm.corpus import LOWER, UPPER, read_table
+from rxflow.llm.corpus import LOWER, UPPER, materialise, read_table, small_side
+from rxflow.llm.quality_classifier import document_ratings
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -34,6 +36,14 @@ WRITTEN_RULES = [
 # A URL has at most seven tokens, so the combinations with this support are few, however many URLs there are.
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.9
+# A combination also needs so many labelled pages, however few there are.
+MIN_PAGES = 20
+
+# Shorter paragraphs stand in unrelated texts.
+MIN_PARAGRAPH_WORDS = 8
+# Pages are labelled by about this many rated documents, chosen by the hash of their ids.
+MAX_RATED = 20_000
+MAX_BROADCAST_PARAGRAPHS = 1_000_000
 
 
 def after_scheme(url: Column) -> Column:
@@ -81,6 +91,29 @@ def url_tokens(host: Column, path: Column, url: Column) -> Column:
     )
 
 
+def paragraph_keys(pieces: Column) -> Column:
+    """Hashes of the distinct `pieces` of text that are long enough, whatever white space they have."""
+    words = F.transform(pieces, lambda piece: F.array_remove(F.split(piece, r"\s+"), ""))
+    return F.array_distinct(F.transform(F.filter(words, lambda w: F.size(w) >= MIN_PARAGRAPH_WORDS), lambda w: F.xxhash64(w)))
+
+
+def label_pages(pages: DataFrame, documents: DataFrame, ratings: DataFrame, max_rated: int = MAX_RATED) -> DataFrame:
+    """`url` and `verdict` of those `pages` (url, html) that show paragraphs of rated `documents` (doc_id, text).
+
+    `ratings` has doc_id and `good`, a boolean; rows with a null in either are ignored. A page is allowed if its
+    paragraphs come from good documents at least half the time. Pages with the same URL count as one.
+    """
+    ratings = ratings.select("doc_id", F.col("good").cast("int").alias("good")).dropna()
+    share = min(1.0, max_rated / max(1, ratings.count()))
+    chosen = ratings.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    paragraphs = rated.select("good", F.explode(paragraph_keys(F.split("text", "\n"))).alias("key"))
+    known = materialise(paragraphs.groupBy("key").agg(F.avg("good").alias("good")))
+    shown = pages.select("url", F.explode(paragraph_keys(F.split("html", "<[^>]*>"))).alias("key"))
+    found = shown.join(small_side(known, MAX_BROADCAST_PARAGRAPHS), "key").where("url is not null")
+    return found.groupBy("url").agg(F.when(F.avg("good") >= 0.5, ALLOW).otherwise(BLOCK).alias("verdict"))
+
+
 @dataclass(frozen=True)
 class MinedRule:
     tokens: frozenset[str]
@@ -89,9 +122,15 @@ class MinedRule:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> list[MinedRule]:
-    """Rules from `labelled` (tokens, verdict), without those that a more general rule makes superfluous."""
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict="), F.col("verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    """Rules from `labelled` (url, verdict), without those that a more general rule makes superfluous."""
+    tokens = url_tokens(url_host(F.col("url")), url_path(F.col("url")), F.col("url"))
+    items = F.array_append(tokens, F.concat(F.lit("verdict="), F.col("verdict")))
+    baskets = materialise(labelled.where(url_host(F.col("url")) != "").select(items.alias("items")))
+    pages = baskets.count()
+    if pages < MIN_PAGES:
+        return []
+    support = max(min_support, MIN_PAGES / pages)
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("verdict="))).collect()
     found.sort(key=lambda r: (len(r["antecedent"]), -r["confidence"], sorted(r["antecedent"])))
     kept: dict[frozenset[str], MinedRule] = {}
@@ -118,7 +157,7 @@ class RuleIndex:
         return best and best.verdict
 
 
-def judge_urls(rows: DataFrame, key: str, rules: list[tuple[str, str, str]]) -> DataFrame:
+def judge_urls(rows: DataFrame, key: str, rules: list[tuple[str, str, str]], mined_rules: Sequence[MinedRule] = ()) -> DataFrame:
     """`key`, `host`, `path`, `rule` and `verdict` of every row of `rows` (key, url).
 
     `rule` is the written rule that decides, else null; then mined rules decide, and where none fits the URL is
@@ -132,8 +171,7 @@ def judge_urls(rows: DataFrame, key: str, rules: list[tuple[str, str, str]]) ->
         written_rule(F.col("host"), F.col("path"), rules).alias("written"),
         F.when(F.col("host") != "", url_tokens(F.col("host"), F.col("path"), F.col("url"))).alias("tokens"),
     )
-    labelled = judged.where("tokens is not null").select("tokens", F.coalesce("written.verdict", F.lit(ALLOW)).alias("verdict"))
-    index = RuleIndex(mine_rules(labelled))
+    index = RuleIndex(list(mined_rules))
 
     @arrow_udf("string")
     def mined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -145,5 +183,7 @@ def judge_urls(rows: DataFrame, key: str, rules: list[tuple[str, str, str]]) ->
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the URL of every crawled page."""
-    return judge_urls(read_table(spark, folder, "pages"), "page_id", WRITTEN_RULES)
+    """Judge the URL of every crawled page by the written rules and those mined from the rated documents."""
+    pages, documents, labels = (read_table(spark, folder, name) for name in ("pages", "documents", "labels"))
+    ratings = document_ratings(labels).select("doc_id", (F.col("grade") == 2).alias("good"))
+    return judge_urls(pages, "page_id", WRITTEN_RULES, mine_rules(label_pages(pages, documents, ratings)))
