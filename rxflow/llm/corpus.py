@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxflow.llm.keymaps import mark_ids
 from rxflow.plans.checkpoints import cut_lineage
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,10 +42,16 @@ def small_side(df: DataFrame, max_rows: int, items: Column | None = None) -> Dat
 def keep_rows(documents: DataFrame, kept: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """The `documents` whose doc_id is in `kept`, so none without a doc_id.
 
-    Their texts are shuffled only if the ids are too many to broadcast.
+    Up to `max_rows` ids are broadcast. Of more, maps of fixed size are: one of the ids to keep and one of those to
+    drop. Only the few rows whose id seems to be in both are shuffled, to be decided by the ids themselves.
     """
     ids = materialise(kept.select("doc_id").distinct())
-    return documents.join(small_side(ids, max_rows), "doc_id", "left_semi")
+    if ids.limit(max_rows + 1).count() <= max_rows:
+        return documents.join(F.broadcast(ids), "doc_id", "left_semi")
+    others = documents.select("doc_id").join(ids, "doc_id", "left_anti")
+    marked = mark_ids(mark_ids(documents.where("doc_id is not null"), ids, "_kept"), others, "_dropped").where("_kept")
+    sure, unsure = marked.where("not _dropped"), marked.where("_dropped").join(ids, "doc_id", "left_semi")
+    return sure.unionByName(unsure).select(documents.columns)
 
 
 def materialise(df: DataFrame) -> DataFrame:

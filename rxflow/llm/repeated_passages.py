@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from rxflow.llm.corpus import materialise, read_table, small_side, split_words
+from rxflow.llm.keymaps import mark_ids
 from rxflow.llm.shingles import WordHashes, shingle_hashes
 
 WINDOW = 13
@@ -253,9 +254,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     repeats = materialise(find_repeats(documents.select("doc_id", key.alias("text_key"), "text").where("doc_id is not null")))
     named = repeats.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
     spans = small_side(named, MAX_BROADCAST_ROWS, F.size("_spans"))
-    joined = documents.join(spans, (F.col("doc_id") == F.col("_id")) & (key == F.col("_key")), "left").withColumn("_cut", cut("text", "_spans"))
+    # Texts without repeats are not shuffled, however many spans there are.
+    marked = mark_ids(documents, repeats, "_repeats")
+    found = marked.where("_repeats").join(spans, (F.col("doc_id") == F.col("_id")) & (key == F.col("_key")), "left")
+    joined = found.withColumn("_cut", cut("text", "_spans"))
     columns = [F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    return joined.select(*columns, F.col("_cut.n_removed").alias("n_removed"))
+    whole = marked.where("not _repeats").select(*documents.columns, F.lit(0).cast("long").alias("n_removed"))
+    return whole.unionByName(joined.select(*columns, F.col("_cut.n_removed").alias("n_removed")))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

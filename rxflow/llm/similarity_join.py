@@ -37,7 +37,7 @@ BLOCK = 1_000
 COMMON = 20
 SOME = 3
 COUNTED = 1_000_000
-# Families' ids are broadcast up to this number of rows; beyond, the text is shuffled.
+# Ids are broadcast up to this number of rows; beyond, the texts to compare are shuffled, but no others.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -253,8 +253,7 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
     described = materialise(documents.select("doc_id", describe("text").alias("d")).select("doc_id", "d.*"))
     filled = described.where("n > 0")
     classes = filled.groupBy("class").agg(F.min("doc_id").alias("node"))
-    chosen = small_side(classes.select(F.col("node").alias("doc_id")).distinct(), MAX_BROADCAST_ROWS)
-    leaders = filled.join(chosen, "doc_id", "left_semi")
+    leaders = keep_rows(filled, classes.select(F.col("node").alias("doc_id")), MAX_BROADCAST_ROWS)
 
     # Dealt by key once: both uses below read the same shuffle.
     keys = leaders.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).where("key is not null").repartition("key")
@@ -264,7 +263,8 @@ def link_documents(documents: DataFrame, length: int = 5, percent: int = 80) ->
 
     sizes = described.select(F.col("doc_id").alias("node"), "n").dropDuplicates(["node"])
     dealt = materialise(deal_families(families.join(sizes, "node"), percent))
-    texts = documents.join(small_side(dealt, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
+    compared = keep_rows(documents, dealt.select(F.col("node").alias("doc_id")), MAX_BROADCAST_ROWS)
+    texts = compared.join(small_side(dealt, MAX_BROADCAST_ROWS), F.col("doc_id") == F.col("node"))
     members = texts.select(*dealt.columns, shingles("text").alias("shingles"))
     components = connected_components(link_members(members, percent))
 
