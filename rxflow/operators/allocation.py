@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rxflow.operators.feeds import explode_lines, order_requests
 from rxflow.operators.prefix import running_sum, seq_chunk
+from rxflow.plans.checkpoints import cut_lineage
 
 # Running sums over lots are cut by expiry day and, within a day, by ranges of this many lot ids.
 LOT_RANGE = 1 << 22
@@ -86,6 +87,8 @@ def allocate(lots: DataFrame, demand: DataFrame) -> DataFrame:
     draws from (``units > 0``), plus one row with a null ``batch_id`` for the
     unmet part of a line.
     """
+    # Both sides are read several times below.
+    lots, demand = cut_lineage(lots.sparkSession, lots), cut_lineage(demand.sparkSession, demand)
     widths = _bucket_width(lots, demand)
     lot_w = lots.join(widths, "medicine_id").select("medicine_id", "batch_id", "s_lo", "s_hi", "width")
     lot_b = _in_buckets(lot_w, F.col("s_lo"), F.col("s_hi"))
@@ -114,6 +117,8 @@ def allocate_batches(api_requests: DataFrame, medicine_batches: DataFrame) -> Da
     lines = order_lines(api_requests).filter(
         (F.col("quantity") >= 0) & F.col("medicine_id").isNotNull()
     ).select("request_id", "seq", "line_no", "medicine_id", "quantity")
+    # The running sums read the lines twice, but their request bodies are parsed once.
+    lines = cut_lineage(api_requests.sparkSession, lines)
     out = allocate(fefo_lots(medicine_batches), demand_intervals(lines))
     return out.select("request_id", "line_no", "medicine_id", "batch_id", "units")
 

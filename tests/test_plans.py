@@ -2,7 +2,10 @@
 
 import pytest
 
+from rxflow.operators import allocation
 from rxflow.plans import jobs
+from rxflow.sources import requests
+from rxflow.sources.tables import load_tables
 
 QUERIES = [
     jobs.medicine_catalog, jobs.special_offers, jobs.stock_kpis, jobs.top_stock_alerts, jobs.orders_with_items,
@@ -31,3 +34,14 @@ def test_route_filter_reaches_parquet_scan(spark, sf_small):
 def test_catalog_scan_is_pruned(spark, sf_small):
     plan = plan_text(jobs.stock_kpis(spark, sf_small))
     assert "ReadSchema: struct<current_stock:int,status:string,total_quantity:int>" in plan
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_request_bodies_are_parsed_once(spark, sf_small):
+    t = load_tables(spark, sf_small)
+    assert "from_json" not in optimized(allocation.allocate_batches(t.api_requests, t.medicine_batches))
+    # One use for bodies declared as JSON and one for undeclared ones.
+    assert optimized(t.api_requests.select(requests.body_map().alias("fields"))).count("from_json(") == 2
