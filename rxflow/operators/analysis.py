@@ -29,14 +29,24 @@ def sales_report(t: Tables) -> DataFrame:
     orders = t.purchase_orders.where("order_date is not null").select("order_id", F.trunc("order_date", "month").alias("month"))
     value = F.col("quantity") * F.coalesce("unit_price", F.lit(0))
     lines = t.order_items.join(orders, "order_id").join(makers, "medicine_id", "left").withColumn("value", value)
-    # An order's lines are summed first, so that counting distinct orders handles one row per order and maker.
-    per_order = lines.groupBy("month", "company_id", "order_id").agg(F.sum("quantity").alias("units"), F.sum("value").alias("value"))
-    sums = per_order.cube("month", "company_id").agg(
-        F.grouping_id().alias("g"),
-        F.countDistinct("order_id").alias("orders"),
+    details = lines.groupBy("month", "company_id").agg(F.sum("quantity").alias("units"), F.sum("value").alias("value"))
+    sums = details.cube("month", "company_id").agg(
+        F.grouping_id().cast("int").alias("g"), F.sum("units").alias("units"), F.sum("value").alias("value")
+    )
+    # Each order names the levels that it counts for, so that no task holds the orders of a level to tell them apart.
+    key = lambda g, month, company: F.struct(F.lit(g).alias("g"), month.alias("month"), company.alias("company_id"))
+    no_month, no_company = F.lit(None).cast("date"), F.lit(None).cast(t.medicines.schema["company_id"].dataType)
+    levels = lambda k: F.array(
+        key(0, k["month"], k["company_id"]), key(1, k["month"], no_company), key(2, no_month, k["company_id"]), key(3, no_month, no_company)
+    )
+    of_order = lines.groupBy("order_id").agg(F.collect_set(F.struct("month", "company_id")).alias("keys"))
+    counted = of_order.select(F.explode(F.array_distinct(F.flatten(F.transform("keys", levels)))).alias("k"))
+    orders_of = counted.groupBy("k").agg(F.count("*").alias("orders")).select("k.*", "orders")
+    sums = sums.unionByName(orders_of, allowMissingColumns=True).groupBy("g", "month", "company_id").agg(
+        F.sum("orders").alias("orders"),
         F.sum("units").cast("bigint").alias("units"),
         F.sum("value").cast("decimal(20,2)").alias("revenue"),
-    ).where("g < 3 or orders > 0")
+    ).where("orders > 0")
     level = F.when(F.col("g") == 0, "detail").when(F.col("g") == 1, "month").when(F.col("g") == 2, "company").otherwise("total")
     names = t.companies.select("company_id", F.col("name").alias("company_name"))
     return sums.join(names, "company_id", "left").select(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rxflow.operators import allocation
+from rxflow.operators import allocation, analysis
 from rxflow.plans import jobs
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
@@ -45,3 +45,8 @@ def test_request_bodies_are_parsed_once(spark, sf_small):
     assert "from_json" not in optimized(allocation.allocate_batches(t.api_requests, t.medicine_batches))
     # One use for bodies declared as JSON and one for undeclared ones.
     assert optimized(t.api_requests.select(requests.body_map().alias("fields"))).count("from_json(") == 2
+
+
+def test_sales_levels_are_not_multiplied_by_orders(spark, sf_small):
+    plan = optimized(analysis.sales_report(load_tables(spark, sf_small)))
+    assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
