@@ -106,9 +106,7 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEv
 
     negative = F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative")
     asked = lines.groupBy("seq", "medicine_id").agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
-    per_medicine = stock_periods(asked, t.inventory, events)
-    if events is not None:
-        per_medicine = cut_lineage(spark, per_medicine)
+    per_medicine = cut_lineage(spark, stock_periods(asked, t.inventory, events))
     line_flags = per_medicine.groupBy("seq").agg(
         F.max("negative").alias("negative"), F.max((~F.col("stocked")).cast("int")).alias("unstocked")
     )
@@ -135,22 +133,25 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEv
         | (F.col("pharmacy_id").isNotNull() & F.col("known_pharmacy").isNull())
         | (F.col("supplier_id").isNotNull() & F.col("known_supplier").isNull())
     )
-    flagged = flagged.withColumns({"pre": pre, "post_static": post_static})
+    flagged = cut_lineage(spark, flagged.withColumns({"pre": pre, "post_static": post_static}))
 
     # Resource demands of every order that passes the checks made before points.
     checked = flagged.filter(F.col("pre").isNull())
-    needed = per_medicine.join(checked.select("seq"), "seq", "left_semi")
+    candidate = F.max(F.coalesce(~F.col("post_static"), F.lit(False))).alias("candidate")
+    needed = per_medicine.join(checked.groupBy("seq").agg(candidate), "seq")
     demands = (
-        needed.select("seq", F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("stock_since")).alias("rid"), "demand")
+        needed.select("seq", F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("stock_since")).alias("rid"), "demand", "candidate")
         .unionByName(
-            needed.select("seq", F.lit(LOTS).alias("rtype"), _resource("medicine_id", F.col("lots_since")).alias("rid"), "demand")
+            needed.select("seq", F.lit(LOTS).alias("rtype"), _resource("medicine_id", F.col("lots_since")).alias("rid"), "demand", "candidate")
         )
         .unionByName(
             checked.filter(F.col("points").isNotNull()).select(
-                "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), F.col("points").alias("demand")
+                "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), F.col("points").alias("demand"),
+                F.coalesce(~F.col("post_static"), F.lit(False)).alias("candidate"),
             )
         )
     )
+    demands = cut_lineage(spark, demands)
     capacity = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("capacity")
     capacities = (
         t.inventory.select(F.lit(STOCK).alias("rtype"), _resource("medicine_id").alias("rid"), capacity("current_stock"))
@@ -173,28 +174,26 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEv
         )
     capacities = capacities.groupBy("rtype", "rid").agg(F.sum("capacity").alias("capacity"))
     candidates = checked.filter(~F.col("post_static"))
-    decisions = admit(spark, candidates.select("seq"), demands, capacities, supplies=supplies)
 
-    # Reasons: replay the checks against the units used by earlier accepted orders. Only a
-    # resource where all candidate demand plus the largest single demand tops the capacity
-    # can fail any check, so the running sums skip every other resource.
-    candidate_total = demands.join(candidates.select("seq"), "seq", "left_semi").groupBy("rtype", "rid").agg(
-        F.sum("demand").alias("total")
-    )
-    at_risk = (
-        demands.groupBy("rtype", "rid").agg(F.max("demand").alias("largest"))
-        .join(candidate_total, ["rtype", "rid"], "left")
+    # Only a resource where all candidate demand plus the largest single demand tops the capacity can fail any
+    # check, so all other resources are left out from here on.
+    at_risk = cut_lineage(
+        spark,
+        demands.groupBy("rtype", "rid")
+        .agg(F.sum(F.when(F.col("candidate"), F.col("demand"))).alias("total"), F.max("demand").alias("largest"))
         .join(capacities, ["rtype", "rid"], "left")
-        .filter(
-            F.coalesce(F.col("total"), F.lit(0)) + F.col("largest") > F.coalesce(F.col("capacity"), F.lit(0))
-        )
-        .select("rtype", "rid", "capacity")
+        .filter(F.coalesce(F.col("total"), F.lit(0)) + F.col("largest") > F.coalesce(F.col("capacity"), F.lit(0)))
+        .select("rtype", "rid", "capacity"),
     )
-    moves = demands
+    moves = cut_lineage(spark, demands.join(at_risk, ["rtype", "rid"]))
+    decisions = admit(spark, candidates.select("seq"), moves.filter("candidate").drop("candidate", "capacity"), at_risk, supplies=supplies)
+
+    # Reasons: replay the checks against the units used by earlier accepted orders.
+    moves = moves.drop("candidate")
     if supplies is not None:
-        moves = demands.unionByName(supplies)
+        moves = moves.unionByName(supplies.join(at_risk, ["rtype", "rid"]))
         decisions = decisions.unionByName(supplies.select("seq", F.lit(True).alias("accepted")))
-    used = accepted_before(moves.join(at_risk, ["rtype", "rid"], "inner"), decisions)
+    used = accepted_before(moves, decisions)
     over = F.col("used") + F.col("demand") > F.coalesce(F.col("capacity"), F.lit(0))
     fails = used.groupBy("seq").agg(
         *[F.max((over & (F.col("rtype") == r)).cast("int")).alias(f"{r}_fail") for r in (POINTS, STOCK, LOTS)]
@@ -223,7 +222,7 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEv
     accepted_orders = decided.filter(F.col("outcome") == "accepted").select(
         "request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "points", "net_total", "invoice_status"
     )
-    accepted_lines = lines.join(accepted_orders.select("seq", "ts"), "seq", "inner")
+    accepted_lines = cut_lineage(spark, lines.join(accepted_orders.select("seq", "ts"), "seq", "inner"))
     return OrderRun(outcomes, accepted_orders, accepted_lines, per_medicine)
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from rxflow.operators import allocation, analysis
-from rxflow.plans import jobs
+from rxflow.operators import allocation, analysis, orders
+from rxflow.plans import admission, jobs
 from rxflow.sources import requests
 from rxflow.sources.tables import load_tables
 
@@ -50,3 +50,13 @@ def test_request_bodies_are_parsed_once(spark, sf_small):
 def test_sales_levels_are_not_multiplied_by_orders(spark, sf_small):
     plan = optimized(analysis.sales_report(load_tables(spark, sf_small)))
     assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
+
+
+def test_admission_leaves_out_resources_that_suffice(spark, sf_small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(orders, "admit", lambda *args, **kwargs: seen.append(args) or admission.admit(*args, **kwargs))
+    t = load_tables(spark, sf_small)
+    orders.admit_orders(t)
+    _, _, demands, capacities = seen[0]
+    assert demands.join(capacities, ["rtype", "rid"], "left_anti").count() == 0
+    assert capacities.count() < t.inventory.count() + t.users.count()
