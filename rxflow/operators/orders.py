@@ -27,6 +27,17 @@ from rxflow.sources.tables import GIVEN, Tables, created_seq
 
 POINTS, STOCK, LOTS = "points", "stock", "lots"
 
+# Stands for the medicine of a line that names none; such a line never has this id itself.
+NO_MEDICINE = 0
+
+
+@dataclass(frozen=True)
+class OrderFeed:
+    """Parsed order requests, each once."""
+
+    requests: DataFrame  # request_id, seq, ts, user_id, pharmacy_id, supplier_id, total_amount, points, n_items
+    lines: DataFrame  # request_id, seq, user_id, line_no, medicine_id, quantity, unit_price
+
 
 @dataclass(frozen=True)
 class OrderRun:
@@ -56,41 +67,44 @@ def _resource(key: str, since: Column | None = None) -> Column:
     return F.struct(F.col(key).alias("id"), (F.lit(GIVEN) if since is None else since).cast("bigint").alias("since"))
 
 
-def stock_periods(per_medicine: DataFrame, inventory: DataFrame, events: LogEvents | None) -> DataFrame:
-    """``per_medicine`` (seq, medicine_id and others) with ``stocked``, and since when its stock and lots count."""
-    given = inventory.select("medicine_id", F.lit(True).alias("_given"))
+def stock_periods(
+    per_medicine: DataFrame, inventory: DataFrame, medicine_batches: DataFrame, events: LogEvents | None
+) -> DataFrame:
+    """``per_medicine`` (seq, medicine_id and others) with ``stocked``, and since when its stock and lots count.
+
+    ``stock`` and ``lots`` are the units there were at that time.
+    """
+    units = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    given = inventory.groupBy("medicine_id").agg(F.struct(F.lit(True).alias("stocked"), units("current_stock").alias("stock")).alias("_given"))
+    in_lots = medicine_batches.filter(F.col("quantity") > 0).groupBy("medicine_id").agg(units("quantity").alias("_in_lots"))
+    rows = per_medicine
     if events is None:
-        return per_medicine.join(given, "medicine_id", "left").select(
-            *per_medicine.columns, F.coalesce("_given", F.lit(False)).alias("stocked"),
-            F.lit(GIVEN).alias("stock_since"), F.lit(GIVEN).alias("lots_since"),
+        rows = rows.withColumns({"_written": F.lit(None).cast("struct<seq: bigint, stocked: boolean, stock: bigint>"), "_lots": F.lit(None).cast("bigint")})
+    else:
+        stock = F.coalesce("stock.current_stock", F.lit(0)).cast("bigint")
+        written = F.struct("seq", F.col("stock").isNotNull().alias("stocked"), stock.alias("stock"))
+        marks = events.stock.select("medicine_id", "seq", written.alias("_write")).unionByName(
+            events.lots_gone.select("medicine_id", "seq", F.col("seq").alias("_gone")), allowMissingColumns=True
         )
-    written = F.struct("seq", F.col("stock").isNotNull().alias("stocked"))
-    marks = events.stock.select("medicine_id", "seq", written.alias("_write")).unionByName(
-        events.lots_gone.select("medicine_id", "seq", F.col("seq").alias("_gone")), allowMissingColumns=True
-    )
-    rows = per_medicine.withColumn("_order", F.lit(True)).unionByName(marks, allowMissingColumns=True)
-    last = running_last(rows, ["medicine_id"], "seq", seq_chunk("seq"), {"_written": "_write", "_lots": "_gone"})
-    return last.filter("_order").join(given, "medicine_id", "left").select(
+        rows = rows.withColumn("_order", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+        rows = running_last(rows, ["medicine_id"], "seq", seq_chunk("seq"), {"_written": "_write", "_lots": "_gone"}).filter("_order")
+    named = F.col("medicine_id") != NO_MEDICINE
+    return rows.join(given, "medicine_id", "left").join(in_lots, "medicine_id", "left").select(
         *per_medicine.columns,
-        F.coalesce("_written.stocked", "_given", F.lit(False)).alias("stocked"),
-        F.coalesce("_written.seq", F.lit(GIVEN)).alias("stock_since"),
-        F.coalesce("_lots", F.lit(GIVEN)).alias("lots_since"),
+        (named & F.coalesce("_written.stocked", "_given.stocked", F.lit(False))).alias("stocked"),
+        F.coalesce("_written.seq", F.lit(GIVEN)).cast("bigint").alias("stock_since"),
+        F.coalesce("_lots", F.lit(GIVEN)).cast("bigint").alias("lots_since"),
+        F.coalesce("_written.stock", "_given.stock", F.lit(0)).alias("stock"),
+        F.when(F.col("_lots").isNull(), F.coalesce("_in_lots", F.lit(0))).otherwise(0).cast("bigint").alias("lots"),
     )
 
 
-def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEvents | None = None) -> OrderRun:
-    """Decide every order request as serial, all-or-nothing application would.
-
-    With ``events`` each order is checked against what the log's other requests have made of stock, lots and
-    points by then. Users and pharmacies may have a ``created_seq``, the request that creates them.
-    """
-    spark = t.spark
-    api = t.api_requests if api_requests is None else api_requests
-    # The parsed feed and its lines are read many times below; materialise them once
-    # so request bodies are parsed once and later plans stay small.
-    orders = cut_lineage(
+def read_orders(api_requests: DataFrame) -> OrderFeed:
+    """The order requests and their lines, stored, as both are read many times but request bodies are parsed once."""
+    spark = api_requests.sparkSession
+    requests = cut_lineage(
         spark,
-        order_requests(api).withColumns(
+        order_requests(api_requests).withColumns(
             {
                 "pharmacy_id": _truthy_id("pharmacy_id"),
                 "supplier_id": _truthy_id("supplier_id"),
@@ -99,129 +113,131 @@ def admit_orders(t: Tables, api_requests: DataFrame | None = None, events: LogEv
             }
         ),
     )
-    lines = explode_lines(orders.filter(F.col("n_items") > 0).select("request_id", "seq", "user_id", "items"))
-    lines = cut_lineage(
-        spark, lines.select("request_id", "seq", "user_id", "line_no", "medicine_id", "quantity", "unit_price")
-    )
+    lines = explode_lines(requests.filter(F.col("n_items") > 0).select("request_id", "seq", "user_id", "items"))
+    columns = ("request_id", "seq", "user_id", "line_no", "medicine_id", "quantity", "unit_price")
+    return OrderFeed(requests.drop("items"), cut_lineage(spark, lines.select(*columns)))
+
+
+def admit_orders(
+    t: Tables, api_requests: DataFrame | None = None, events: LogEvents | None = None, feed: OrderFeed | None = None
+) -> OrderRun:
+    """Decide every order request as serial, all-or-nothing application would.
+
+    With ``events`` each order is checked against what the log's other requests have made of stock, lots and
+    points by then. Users and pharmacies may have a ``created_seq``, the request that creates them. ``feed`` holds
+    the order requests where they have been read before.
+    """
+    spark = t.spark
+    feed = feed or read_orders(t.api_requests if api_requests is None else api_requests)
+    lines = feed.lines
 
     negative = F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative")
-    asked = lines.groupBy("seq", "medicine_id").agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
-    per_medicine = cut_lineage(spark, stock_periods(asked, t.inventory, events))
+    medicine = F.coalesce("medicine_id", F.lit(NO_MEDICINE)).alias("medicine_id")
+    asked = lines.groupBy("seq", medicine).agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
+    per_medicine = cut_lineage(spark, stock_periods(asked, t.inventory, t.medicine_batches, events))
     line_flags = per_medicine.groupBy("seq").agg(
-        F.max("negative").alias("negative"), F.max((~F.col("stocked")).cast("int")).alias("unstocked")
+        F.max("negative").alias("negative"),
+        F.max(~F.col("stocked")).alias("unstocked"),
+        F.max(F.col("demand") > F.col("stock")).alias("over_stock"),
+        F.max(F.col("demand") > F.col("lots")).alias("over_lots"),
     )
-    users = t.users.select("user_id", created_seq(t.users).alias("_user_since"))
+    balance = F.coalesce("reward_points", F.lit(0)).cast("bigint").alias("balance")
+    users = t.users.select("user_id", created_seq(t.users).alias("_user_since"), balance)
+    earned = F.lit(0)
+    if events is not None:
+        users = users.join(events.credits.filter("points > 0").groupBy("user_id").agg(F.sum("points").alias("earned")), "user_id", "left")
+        earned = F.coalesce("earned", F.lit(0))
     pharmacies = t.pharmacies.select(F.col("id").alias("pharmacy_id"), created_seq(t.pharmacies).alias("_pharmacy_since"))
     suppliers = t.suppliers.select("supplier_id", F.lit(True).alias("known_supplier"))
-    flagged = (
-        orders.drop("items")
-        .join(users, "user_id", "left")
-        .join(pharmacies, "pharmacy_id", "left")
-        .join(suppliers, "supplier_id", "left")
-        .join(line_flags, "seq", "left")
-        .withColumn("known_user", F.when(F.col("_user_since") < F.col("seq"), F.lit(True)))
-        .withColumn("known_pharmacy", F.when(F.col("_pharmacy_since") < F.col("seq"), F.lit(True)))
-    )
+    known_user = F.coalesce(F.col("_user_since") < F.col("seq"), F.lit(False))
+    known_pharmacy = F.coalesce(F.col("_pharmacy_since") < F.col("seq"), F.lit(False))
     pre = (
-        F.when(F.col("known_user").isNull(), "unknown_user")
+        F.when(~known_user, "unknown_user")
         .when(F.col("n_items") == 0, "empty_order")
         .when(F.col("negative") == 1, "invalid_quantity")
         .when(F.col("total_amount").isNull(), "missing_total")
     )
-    post_static = (
-        (F.col("unstocked") == 1)
-        | (F.col("pharmacy_id").isNotNull() & F.col("known_pharmacy").isNull())
-        | (F.col("supplier_id").isNotNull() & F.col("known_supplier").isNull())
-    )
-    flagged = cut_lineage(spark, flagged.withColumns({"pre": pre, "post_static": post_static}))
-
-    # Resource demands of every order that passes the checks made before points.
-    checked = flagged.filter(F.col("pre").isNull())
-    candidate = F.max(F.coalesce(~F.col("post_static"), F.lit(False))).alias("candidate")
-    needed = per_medicine.join(checked.groupBy("seq").agg(candidate), "seq")
-    demands = (
-        needed.select("seq", F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("stock_since")).alias("rid"), "demand", "candidate")
-        .unionByName(
-            needed.select("seq", F.lit(LOTS).alias("rtype"), _resource("medicine_id", F.col("lots_since")).alias("rid"), "demand", "candidate")
-        )
-        .unionByName(
-            checked.filter(F.col("points").isNotNull()).select(
-                "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), F.col("points").alias("demand"),
-                F.coalesce(~F.col("post_static"), F.lit(False)).alias("candidate"),
-            )
+    flagged = (
+        feed.requests.join(users, "user_id", "left")
+        .join(pharmacies, "pharmacy_id", "left")
+        .join(suppliers, "supplier_id", "left")
+        .join(line_flags, "seq", "left")
+        .select(
+            "request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "total_amount", "points", "balance",
+            "unstocked", "over_stock", "over_lots",
+            pre.alias("pre"),
+            F.coalesce(F.col("points") > F.col("balance") + earned, F.lit(False)).alias("over_points"),
+            (F.col("pharmacy_id").isNotNull() & ~known_pharmacy).alias("no_pharmacy"),
+            (F.col("supplier_id").isNotNull() & F.col("known_supplier").isNull()).alias("no_supplier"),
         )
     )
-    demands = cut_lineage(spark, demands)
-    capacity = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("capacity")
-    capacities = (
-        t.inventory.select(F.lit(STOCK).alias("rtype"), _resource("medicine_id").alias("rid"), capacity("current_stock"))
-        .unionByName(
-            t.medicine_batches.filter((F.col("quantity") > 0) & F.col("medicine_id").isNotNull()).select(
-                F.lit(LOTS).alias("rtype"), _resource("medicine_id").alias("rid"), capacity("quantity")
-            )
-        )
-        .unionByName(t.users.select(F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), capacity("reward_points")))
+    flagged = cut_lineage(spark, flagged)
+
+    # An order that asks for more than there ever was fails whatever came before it, so it takes no part in the
+    # admission. What earlier orders took from points and stock still decides the reason, unless one that comes
+    # first is known.
+    checked = flagged.filter(F.col("pre").isNull() & ~F.col("over_points"))
+    candidate = ~(F.col("unstocked") | F.col("over_stock") | F.col("no_pharmacy") | F.col("no_supplier") | F.col("over_lots"))
+    checked = checked.withColumn("candidate", candidate)
+    open_stock = checked.filter(~F.col("unstocked") & ~F.col("over_stock")).select("seq", "candidate")
+    needed = per_medicine.join(open_stock, "seq")
+    kinds = F.array(
+        F.struct(F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("stock_since")).alias("rid"), F.col("stock").alias("capacity")),
+        F.struct(F.lit(LOTS).alias("rtype"), _resource("medicine_id", F.col("lots_since")).alias("rid"), F.col("lots").alias("capacity")),
+    )
+    of_medicines = needed.select("seq", "demand", "candidate", F.inline(kinds)).filter((F.col("rtype") == STOCK) | F.col("candidate"))
+    of_users = checked.filter(F.col("points").isNotNull()).select(
+        "seq", F.col("points").alias("demand"), "candidate", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"),
+        F.col("balance").alias("capacity"),
     )
+    moves = cut_lineage(spark, of_medicines.unionByName(of_users))
     supplies = None
     if events is not None:
-        capacities = capacities.unionByName(
-            events.stock.filter("stock is not null").select(
-                F.lit(STOCK).alias("rtype"), _resource("medicine_id", F.col("seq")).alias("rid"), capacity("stock.current_stock")
-            )
-        )
         supplies = events.credits.select(
             "seq", F.lit(POINTS).alias("rtype"), _resource("user_id").alias("rid"), (-F.col("points")).cast("bigint").alias("demand")
         )
-    capacities = capacities.groupBy("rtype", "rid").agg(F.sum("capacity").alias("capacity"))
-    candidates = checked.filter(~F.col("post_static"))
-
-    # Only a resource where all candidate demand plus the largest single demand tops the capacity can fail any
-    # check, so all other resources are left out from here on.
-    at_risk = cut_lineage(
-        spark,
-        demands.groupBy("rtype", "rid")
-        .agg(F.sum(F.when(F.col("candidate"), F.col("demand"))).alias("total"), F.max("demand").alias("largest"))
-        .join(capacities, ["rtype", "rid"], "left")
-        .filter(F.coalesce(F.col("total"), F.lit(0)) + F.col("largest") > F.coalesce(F.col("capacity"), F.lit(0)))
-        .select("rtype", "rid", "capacity"),
+    wanted = moves.filter("candidate")
+    capacities = wanted.groupBy("rtype", "rid").agg(F.max("capacity").alias("capacity"))
+    decisions = admit(
+        spark, checked.filter("candidate").select("seq"), wanted.select("seq", "rtype", "rid", "demand"), capacities, supplies=supplies
     )
-    moves = cut_lineage(spark, demands.join(at_risk, ["rtype", "rid"]))
-    decisions = admit(spark, candidates.select("seq"), moves.filter("candidate").drop("candidate", "capacity"), at_risk, supplies=supplies)
 
-    # Reasons: replay the checks against the units used by earlier accepted orders.
-    moves = moves.drop("candidate")
+    # Reasons: replay the checks of points and stock against the units used by earlier accepted orders. An order that
+    # passes both and isn't accepted lacks units in lots.
+    decisions = cut_lineage(spark, decisions)
+    reasons = moves.filter(F.col("rtype") != LOTS).drop("candidate")
+    taken = decisions
     if supplies is not None:
-        moves = moves.unionByName(supplies.join(at_risk, ["rtype", "rid"]))
-        decisions = decisions.unionByName(supplies.select("seq", F.lit(True).alias("accepted")))
-    used = accepted_before(moves, decisions)
-    over = F.col("used") + F.col("demand") > F.coalesce(F.col("capacity"), F.lit(0))
-    fails = used.groupBy("seq").agg(
-        *[F.max((over & (F.col("rtype") == r)).cast("int")).alias(f"{r}_fail") for r in (POINTS, STOCK, LOTS)]
+        redeemed = reasons.filter(F.col("rtype") == POINTS).select("rtype", "rid", "capacity").distinct()
+        reasons = reasons.unionByName(supplies.join(redeemed, ["rtype", "rid"]))
+        taken = decisions.unionByName(supplies.select("seq", F.lit(True).alias("accepted")))
+    over = F.col("used") + F.col("demand") > F.col("capacity")
+    fails = accepted_before(reasons, taken).groupBy("seq").agg(
+        *[F.max(over & (F.col("rtype") == r)).alias(f"{r}_fail") for r in (POINTS, STOCK)]
     )
     outcome = F.coalesce(
         F.col("pre"),
-        F.when(F.col("points_fail") == 1, "insufficient_points")
-        .when(F.col("unstocked") == 1, "not_in_inventory")
-        .when(F.col("stock_fail") == 1, "insufficient_stock")
-        .when(F.col("pharmacy_id").isNotNull() & F.col("known_pharmacy").isNull(), "unknown_pharmacy")
-        .when(F.col("supplier_id").isNotNull() & F.col("known_supplier").isNull(), "unknown_supplier")
-        .when(F.col("lots_fail") == 1, "insufficient_batch_stock")
-        .otherwise("accepted"),
+        F.when(F.col("over_points") | F.col("points_fail"), "insufficient_points")
+        .when(F.col("unstocked"), "not_in_inventory")
+        .when(F.col("over_stock") | F.col("stock_fail"), "insufficient_stock")
+        .when(F.col("no_pharmacy"), "unknown_pharmacy")
+        .when(F.col("no_supplier"), "unknown_supplier")
+        .when(F.col("accepted"), "accepted")
+        .otherwise("insufficient_batch_stock"),
     )
     net = F.greatest(
         F.lit(0).cast("decimal(10,2)"), F.col("total_amount") - F.coalesce(F.col("points"), F.lit(0))
     ).cast("decimal(10,2)")
-    decided = flagged.join(fails, "seq", "left").withColumn("outcome", outcome)
+    decided = flagged.join(fails, "seq", "left").join(decisions, "seq", "left").withColumn("outcome", outcome)
     decided = decided.withColumn("net_total", F.when(F.col("outcome") == "accepted", net))
     decided = decided.withColumn(
         "invoice_status",
         F.when(F.col("net_total") == 0, "Paid").when(F.col("net_total").isNotNull(), "Pending"),
     )
-    decided = cut_lineage(spark, decided.drop("items"))
+    columns = ("request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "points", "outcome", "net_total", "invoice_status")
+    decided = cut_lineage(spark, decided.select(*columns))
     outcomes = decided.select("request_id", "seq", "user_id", "outcome", "net_total", "invoice_status")
-    accepted_orders = decided.filter(F.col("outcome") == "accepted").select(
-        "request_id", "seq", "ts", "user_id", "pharmacy_id", "supplier_id", "points", "net_total", "invoice_status"
-    )
+    accepted_orders = decided.filter(F.col("outcome") == "accepted").drop("outcome")
     accepted_lines = cut_lineage(spark, lines.join(accepted_orders.select("seq", "ts"), "seq", "inner"))
     return OrderRun(outcomes, accepted_orders, accepted_lines, per_medicine)
 

@@ -47,6 +47,11 @@ def payment_requests(api_requests: DataFrame) -> DataFrame:
     )
 
 
+def read_payments(api_requests: DataFrame) -> DataFrame:
+    """The payment requests, stored, so that request bodies are parsed once however often they are read."""
+    return cut_lineage(api_requests.sparkSession, payment_requests(api_requests))
+
+
 @dataclass(frozen=True)
 class PaymentRun:
     outcomes: DataFrame  # request_id, seq, invoice_id, outcome, new_status, donation_amount, points_awarded
@@ -54,16 +59,16 @@ class PaymentRun:
 
 
 def settle_payments(
-    t: Tables, api_requests: DataFrame | None = None, refuse_donated: bool = True
+    t: Tables, api_requests: DataFrame | None = None, refuse_donated: bool = True, requests: DataFrame | None = None
 ) -> PaymentRun:
     """Decide every payment request in seq order, exactly as serial application would.
 
     With ``refuse_donated`` an invoice that has a donation but is no longer paid (a refund, say) can't be
     paid again; without, its next payment counts as its first. Invoices may have a ``created_seq``, the request
-    that creates them.
+    that creates them. ``requests`` are the payment requests where they have been read before.
     """
-    api = t.api_requests if api_requests is None else api_requests
-    requests = payment_requests(api)
+    if requests is None:
+        requests = read_payments(t.api_requests if api_requests is None else api_requests)
     owners = t.invoices.join(
         t.purchase_orders.select("order_id", F.col("user_id").alias("owner_id")), "order_id", "inner"
     ).select("invoice_id", "order_id", "owner_id", "total_amount", F.col("payment_status").alias("stored"), created_seq(t.invoices).alias("_since"))
@@ -71,7 +76,8 @@ def settle_payments(
     donated = donations.select("invoice_id").distinct().withColumn("has_donation", F.lit(True))
     joined = requests.join(owners, "invoice_id", "left").join(donated, "invoice_id", "left")
     valid = F.col("readable") & F.col("owner_id").isNotNull() & (F.col("owner_id") == F.col("user_id")) & (F.col("_since") < F.col("seq"))
-    joined = joined.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    # Read by the first payments and by both halves of the forward fill below.
+    joined = cut_lineage(t.spark, joined.withColumn("valid", F.coalesce(valid, F.lit(False))))
     stored_paid = F.coalesce(F.col("stored") == PAID, F.lit(False))
     can_pay = ~stored_paid & F.col("has_donation").isNull()
     first_paid = (

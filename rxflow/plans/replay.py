@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxflow.operators import accounts, catalog_log, orders, payments
-from rxflow.operators.feeds import order_requests
 from rxflow.operators.prefix import number_rows, running_last, running_sum, seq_chunk
 from rxflow.plans.checkpoints import cut_lineage
 from rxflow.sources.tables import GIVEN, STATE_TABLES, Tables
@@ -43,7 +42,9 @@ def settle_orders(t: Tables, log: catalog_log.CatalogLog) -> tuple[orders.OrderR
     """Admit orders and settle payments, each with the effects of the other: the orders, numbered, and the payments."""
     stock = log.stock_writes().select("medicine_id", "seq", "stock")
     lots_gone = log.events.filter(catalog_log.dropped()).select("medicine_id", "seq")
-    redeems = order_requests(t.api_requests).filter("redeemed_points > 0").groupBy("user_id").agg(F.max("seq").alias("_last"))
+    feed = orders.read_orders(t.api_requests)
+    requests = payments.read_payments(t.api_requests)
+    redeems = feed.requests.filter("points is not null").groupBy("user_id").agg(F.max("seq").alias("_last"))
     redeems = cut_lineage(t.spark, redeems)
 
     def credits(run: payments.PaymentRun) -> DataFrame:
@@ -51,13 +52,14 @@ def settle_orders(t: Tables, log: catalog_log.CatalogLog) -> tuple[orders.OrderR
         earned = run.paid.join(redeems, "user_id").filter(F.col("seq") < F.col("_last"))
         return earned.select("user_id", "seq", F.col("points_awarded").alias("points"))
 
-    known = credits(payments.settle_payments(t, refuse_donated=False))
+    known = credits(payments.settle_payments(t, refuse_donated=False, requests=requests))
     while True:
-        run = orders.admit_orders(t, events=orders.LogEvents(stock, lots_gone, known))
+        run = orders.admit_orders(t, events=orders.LogEvents(stock, lots_gone, known), feed=feed)
         numbered = cut_lineage(t.spark, orders.number_orders(t, run))
         invoices = with_new_rows(t.invoices, orders.new_invoices(numbered))
         purchase_orders = with_new_rows(t.purchase_orders, orders.new_purchase_orders(numbered)).drop("created_seq")
-        paid = payments.settle_payments(t.replace(invoices=invoices, purchase_orders=purchase_orders), refuse_donated=False)
+        booked = t.replace(invoices=invoices, purchase_orders=purchase_orders)
+        paid = payments.settle_payments(booked, refuse_donated=False, requests=requests)
         now = credits(paid)
         if not now.exceptAll(known).unionByName(known.exceptAll(now)).limit(1).count():
             return run, numbered, paid
