@@ -309,7 +309,8 @@ def book_orders(t: Tables, run: OrderRun, new_rows: dict[str, DataFrame] | None
     rows appended (``purchase_orders``, ``order_items``, ``invoices``,
     ``reward_points``), so callers can store them without rewriting the table.
     """
-    numbered = number_orders(t, run)
+    # Every table below takes rows or sums from the numbered orders.
+    numbered = cut_lineage(t.spark, number_orders(t, run))
     added = {"purchase_orders": new_purchase_orders(numbered), "invoices": new_invoices(numbered)}
     order_items, added["order_items"] = append_with_ids(
         t.order_items, new_order_lines(run, numbered), "order_item_id", ["seq", "line_no"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxflow.plans import jobs
 from rxflow.sources import snapshots
 from rxflow.sources.snapshots import MARKER, SnapshotStore
-from rxflow.sources.tables import STATE_TABLES, load_tables
+from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, STATE_TABLES, load_tables
 
 
 def test_incomplete_version_is_invisible_and_recommit_is_noop(spark, sf_small):
@@ -70,3 +70,14 @@ def test_changed_rows_replace_older_ones(spark, sf_small, monkeypatch):
         now = store.read("users")
         assert now.count() == users.count() + k + 1
         assert now.where(F.col("user_id") == first).first()["reward_points"] == -1 - k
+
+
+def test_stored_rows_are_not_computed_again(spark, sf_small, tmp_path):
+    donation = spark.range(3).selectExpr("id + 1000 as donation_id", "id as invoice_id")
+    kinds = SCHEMAS | DERIVED_SCHEMAS
+    columns = [F.expr(f.name if f.name in donation.columns else "null").cast(f.dataType).alias(f.name) for f in kinds["donations"]]
+    added = {"donations": donation.select(*columns)}
+    after = jobs._store_changes(spark, sf_small, str(tmp_path), "gifts", {}, added)
+    assert added["donations"].inputFiles()
+    assert sorted(r.donation_id for r in added["donations"].collect()) == [1000, 1001, 1002]
+    assert after.donations.filter("donation_id in (1000, 1001, 1002)").count() >= 3
