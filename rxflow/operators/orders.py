@@ -118,23 +118,31 @@ def read_orders(api_requests: DataFrame) -> OrderFeed:
     return OrderFeed(requests.drop("items"), cut_lineage(spark, lines.select(*columns)))
 
 
+def units_asked(t: Tables, feed: OrderFeed, events: LogEvents | None = None) -> DataFrame:
+    """Units per order and medicine with the stock and lots they are taken from, stored; see ``stock_periods``."""
+    negative = F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative")
+    medicine = F.coalesce("medicine_id", F.lit(NO_MEDICINE)).alias("medicine_id")
+    asked = feed.lines.groupBy("seq", medicine).agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
+    return cut_lineage(t.spark, stock_periods(asked, t.inventory, t.medicine_batches, events))
+
+
 def admit_orders(
-    t: Tables, api_requests: DataFrame | None = None, events: LogEvents | None = None, feed: OrderFeed | None = None
+    t: Tables,
+    api_requests: DataFrame | None = None,
+    events: LogEvents | None = None,
+    feed: OrderFeed | None = None,
+    per_medicine: DataFrame | None = None,
 ) -> OrderRun:
     """Decide every order request as serial, all-or-nothing application would.
 
     With ``events`` each order is checked against what the log's other requests have made of stock, lots and
-    points by then. Users and pharmacies may have a ``created_seq``, the request that creates them. ``feed`` holds
-    the order requests where they have been read before.
+    points by then. Users and pharmacies may have a ``created_seq``, the request that creates them. ``feed`` and
+    ``per_medicine`` hold the order requests and their ``units_asked`` where they have been read before.
     """
     spark = t.spark
     feed = feed or read_orders(t.api_requests if api_requests is None else api_requests)
-    lines = feed.lines
-
-    negative = F.max((F.coalesce("quantity", F.lit(-1)) < 0).cast("int")).alias("negative")
-    medicine = F.coalesce("medicine_id", F.lit(NO_MEDICINE)).alias("medicine_id")
-    asked = lines.groupBy("seq", medicine).agg(F.sum("quantity").cast("bigint").alias("demand"), negative)
-    per_medicine = cut_lineage(spark, stock_periods(asked, t.inventory, t.medicine_batches, events))
+    if per_medicine is None:
+        per_medicine = units_asked(t, feed, events)
     line_flags = per_medicine.groupBy("seq").agg(
         F.max("negative").alias("negative"),
         F.max(~F.col("stocked")).alias("unstocked"),
@@ -238,7 +246,7 @@ def admit_orders(
     decided = cut_lineage(spark, decided.select(*columns))
     outcomes = decided.select("request_id", "seq", "user_id", "outcome", "net_total", "invoice_status")
     accepted_orders = decided.filter(F.col("outcome") == "accepted").drop("outcome")
-    accepted_lines = cut_lineage(spark, lines.join(accepted_orders.select("seq", "ts"), "seq", "inner"))
+    accepted_lines = cut_lineage(spark, feed.lines.join(accepted_orders.select("seq", "ts"), "seq", "inner"))
     return OrderRun(outcomes, accepted_orders, accepted_lines, per_medicine)
 
 

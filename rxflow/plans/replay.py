@@ -53,8 +53,10 @@ def settle_orders(t: Tables, log: catalog_log.CatalogLog) -> tuple[orders.OrderR
         return earned.select("user_id", "seq", F.col("points_awarded").alias("points"))
 
     known = credits(payments.settle_payments(t, refuse_donated=False, requests=requests))
+    # Points don't change which stock an order takes from, so that is found once for all passes.
+    per_medicine = orders.units_asked(t, feed, orders.LogEvents(stock, lots_gone, known))
     while True:
-        run = orders.admit_orders(t, events=orders.LogEvents(stock, lots_gone, known), feed=feed)
+        run = orders.admit_orders(t, events=orders.LogEvents(stock, lots_gone, known), feed=feed, per_medicine=per_medicine)
         numbered = cut_lineage(t.spark, orders.number_orders(t, run))
         invoices = with_new_rows(t.invoices, orders.new_invoices(numbered))
         purchase_orders = with_new_rows(t.purchase_orders, orders.new_purchase_orders(numbered)).drop("created_seq")

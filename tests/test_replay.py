@@ -100,3 +100,33 @@ def test_small_mixed_log(spark, tmp_path):
     for name in NAMES:
         assert plain(done.tables[name].collect(), t[name].columns) == plain(model.rows[name], t[name].columns), name
     assert Decimal(done.tables.donations.count()) == 2
+
+
+def test_stock_of_orders_is_found_once(spark, monkeypatch):
+    """Made-up requests: an order is paid for with points that an earlier one earns, so orders are admitted twice."""
+    import datetime as dt
+
+    from rxflow.operators import orders
+    from rxflow.sources.tables import DERIVED_SCHEMAS, SCHEMAS, Tables
+
+    start = dt.datetime(2026, 7, 1)
+    order = '{"TotalAmount": 500, "redeemedPoints": %d, "items": [{"id": 1, "quantity": 1}]}'
+    sent = [("POST", "/api/orders", order % 0), ("PUT", "/api/invoices/1/payment", "{}"), ("POST", "/api/orders", order % 400)]
+    given = {
+        "users": [{"user_id": 1, "username": "ann"}],
+        "inventory": [{"medicine_id": 1, "current_stock": 5}],
+        "medicine_batches": [{"batch_id": 1, "medicine_id": 1, "quantity": 5}],
+        "api_requests": [
+            dict(request_id=f"r{k}", seq=k, ts=start, received_at=start, user_id=1, client="c", method=method, path=path,
+                 content_type="application/json", body=body)
+            for k, (method, path, body) in enumerate(sent)
+        ],
+    }
+    t = Tables(spark, frames={n: spark.createDataFrame(given.get(n, []), s) for n, s in (SCHEMAS | DERIVED_SCHEMAS).items()})
+    periods, admissions = [], []
+    stock_periods, admit = orders.stock_periods, orders.admit
+    monkeypatch.setattr(orders, "stock_periods", lambda *args: periods.append(1) or stock_periods(*args))
+    monkeypatch.setattr(orders, "admit", lambda *args, **more: admissions.append(1) or admit(*args, **more))
+    done = replay_request_log(t)
+    assert [r.outcome for r in done.orders.outcomes.orderBy("seq").collect()] == ["accepted", "accepted"]
+    assert (len(periods), len(admissions)) == (1, 2)
