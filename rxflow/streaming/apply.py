@@ -83,8 +83,10 @@ def apply_batch(
         new_rows: dict[str, DataFrame] = {}
         t = book_orders(t, run, new_rows)
         decided[OUTCOMES["order"]] = run.outcomes
-        changed |= set(ORDER_CHANGES)
-        appends.update({n: new_rows[n] for n in ORDER_APPENDS})
+        # Orders only add invoices; payments change them too.
+        grown = ORDER_APPENDS if "payment" in kinds else (*ORDER_APPENDS, "invoices")
+        changed |= set(ORDER_CHANGES) - set(grown)
+        appends.update({n: new_rows[n] for n in grown})
     if "payment" in kinds:
         run = settle_payments(t, batch, refuse_donated=False)
         new_rows = {}

@@ -56,6 +56,16 @@ def test_order_stream_equals_batch(spark, sf_small):
     assert got == want
 
 
+def test_order_stream_only_adds_invoices(spark, sf_small, tmp_path):
+    root = str(tmp_path)
+    jobs.order_stream(spark, sf_small, root)
+    store = SnapshotStore(spark, f"{root}/state", sf_small)
+    full, appended, changed = store.table_locations("invoices")
+    assert (full, len(appended), changed) == (None, 1, [])
+    accepted = apply.outcomes(spark, store.root, "order").where("outcome = 'accepted'").count()
+    assert store.read("invoices").count() == load_tables(spark, sf_small).invoices.count() + accepted
+
+
 def test_request_stream_goes_on_where_it_stopped(spark, sf_small, tmp_path):
     tables = tmp_path / "tables"
     tables.mkdir()
