@@ -220,8 +220,8 @@ def admit_orders(
         reasons = reasons.unionByName(supplies.join(redeemed, ["rtype", "rid"]))
         taken = decisions.unionByName(supplies.select("seq", F.lit(True).alias("accepted")))
     over = F.col("used") + F.col("demand") > F.col("capacity")
-    fails = accepted_before(reasons, taken).groupBy("seq").agg(
-        *[F.max(over & (F.col("rtype") == r)).alias(f"{r}_fail") for r in (POINTS, STOCK)]
+    fails = accepted_before(reasons, taken).filter(over).groupBy("seq").agg(
+        *[F.max(F.col("rtype") == r).alias(f"{r}_fail") for r in (POINTS, STOCK)]
     )
     outcome = F.coalesce(
         F.col("pre"),

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from rxflow.operators.allocation import allocate, demand_intervals, fefo_lots, lot_chunk
+from rxflow.plans import admission
 from rxflow.plans.admission import admit
 from rxflow.sources.tables import SCHEMAS
 
@@ -37,6 +38,20 @@ def test_admission_equals_serial_application(spark, seed, serial_rows):
     assert len(rows) == len(want) and dict(rows) == want
 
 
+def test_only_demands_on_contested_resources_are_compared_with_candidates(spark, monkeypatch):
+    stored, cut = [], admission.cut_lineage
+    monkeypatch.setattr(admission, "cut_lineage", lambda s, df: stored.append(df) or cut(s, df))
+    demands = spark.createDataFrame(
+        [(1, "stock", "few", 3), (1, "stock", "many", 3), (2, "stock", "few", 3), (3, "stock", "none", 1), (4, "stock", "few", 9)],
+        "seq bigint, rtype string, rid string, demand bigint",
+    )
+    capacities = spark.createDataFrame([("stock", "few", 5), ("stock", "many", 50)], "rtype string, rid string, capacity bigint")
+    got = admit(spark, spark.createDataFrame([(1,), (2,), (3,)], "seq bigint"), demands, capacities)
+    assert {tuple(r) for r in got.collect()} == {(1, True), (2, False), (3, False)}
+    assert {(r.seq, r.rid) for r in stored[0].collect()} == {(1, "few"), (2, "few"), (3, "none")}
+    assert stored[0]._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 1
+
+
 def test_lots_without_expiry_are_split_and_demand_beyond_supply_is_short(spark):
     lots = spark.createDataFrame(
         [(b, 7, 1, None, None, None, 3, 100) for b in range(1, 41)], SCHEMAS["medicine_batches"]
