@@ -68,18 +68,14 @@ def apply_batch(
     # stream's internal copy) keeps adaptive execution and its partition settings.
     staged = f"{store.root}/{INPUTS}/{version}-{uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(staged)
-    batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged).dropDuplicates(["request_id"])
-    near = near_seqs(batch)
-    for kind in kinds:
-        applied = outcomes(spark, store.root, kind).filter(near)
-        batch = batch.join(applied.select("request_id"), "request_id", "left_anti")
-    batch = batch.select(*SCHEMAS["api_requests"].fieldNames())
+    batch = spark.read.schema(SCHEMAS["api_requests"]).parquet(staged)
+    new = unapplied(spark, store, batch, kinds)
     before = t = store.tables()
     decided: dict[str, DataFrame] = {}
     appends: dict[str, DataFrame] = {}
     changed: set[str] = set()
     if "order" in kinds:
-        run = admit_orders(t, batch)
+        run = admit_orders(t, new["order"])
         new_rows: dict[str, DataFrame] = {}
         t = book_orders(t, run, new_rows)
         decided[OUTCOMES["order"]] = run.outcomes
@@ -88,7 +84,7 @@ def apply_batch(
         changed |= set(ORDER_CHANGES) - set(grown)
         appends.update({n: new_rows[n] for n in grown})
     if "payment" in kinds:
-        run = settle_payments(t, batch, refuse_donated=False)
+        run = settle_payments(t, new["payment"], refuse_donated=False)
         new_rows = {}
         t = book_payments(t, run, new_rows)
         decided[OUTCOMES["payment"]] = run.outcomes
@@ -99,6 +95,23 @@ def apply_batch(
     store.commit(version, decided, appends, {n: (before[n], t[n]) for n in sorted(changed)})
 
 
+def unapplied(spark: SparkSession, store: SnapshotStore, batch: DataFrame, kinds: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Per kind, ``batch`` without the requests of that kind that earlier micro-batches applied.
+
+    Copies within the batch stay: the requests of a kind are picked first and then taken once each, so that
+    bodies of other kinds are never sorted for it.
+    """
+    stored = {kind: paths for kind in kinds if (paths := outcome_paths(store, kind))}
+    if not stored:
+        return dict.fromkeys(kinds, batch)
+    near = near_seqs(batch)
+    new = dict.fromkeys(kinds, batch)
+    for kind, paths in stored.items():
+        applied = spark.read.schema(OUTCOME_SCHEMAS[kind]).parquet(*paths).filter(near)
+        new[kind] = batch.join(applied.select("request_id"), "request_id", "left_anti").select(*batch.columns)
+    return new
+
+
 def near_seqs(batch: DataFrame) -> Column:
     """Whether a ``seq`` lies in a range that the requests of ``batch`` have; neighbouring ranges count as one."""
     numbers = sorted(r[0] for r in batch.select(F.floor(F.col("seq") / SEQ_RANGE)).distinct().collect())
@@ -137,11 +150,15 @@ def start_request_stream(
     return writer.start()
 
 
+def outcome_paths(store: SnapshotStore, kind: str) -> list[str]:
+    """Where the complete versions hold the outcomes of ``kind``."""
+    name = OUTCOMES[kind]
+    return [f"{store.root}/{v}/{store.attempt(v)}/{name}" for v in store.versions() if name in store.tables_in(v)]
+
+
 def outcomes(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """All outcome rows of ``kind`` committed so far, across versions."""
-    store = SnapshotStore(spark, root)
-    name = OUTCOMES[kind]
-    paths = [f"{store.root}/{v}/{store.attempt(v)}/{name}" for v in store.versions() if name in store.tables_in(v)]
+    paths = outcome_paths(SnapshotStore(spark, root), kind)
     schema = OUTCOME_SCHEMAS[kind]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 

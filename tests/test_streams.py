@@ -122,3 +122,18 @@ def test_failed_login_bursts_stream_equals_batch(spark, sf_medium):
 
 def test_failed_login_bursts_sql(spark, sf_medium):
     assert_matches_sql(jobs.failed_login_bursts(spark, sf_medium), sf_medium, bursts.FAILED_LOGIN_BURSTS_SQL)
+
+
+def test_requests_of_a_micro_batch_are_compared_only_with_what_was_applied(spark, sf_small, tmp_path, monkeypatch):
+    """The first micro-batch has nothing to be compared with; a second one with the same requests changes nothing."""
+    given, admit = [], apply.admit_orders
+    monkeypatch.setattr(apply, "admit_orders", lambda t, new: given.append(new) or admit(t, new))
+    log = load_tables(spark, sf_small).api_requests.filter("seq <= 300")
+    store = SnapshotStore(spark, str(tmp_path / "state"), sf_small)
+    found = []
+    for batch_id in (0, 1):
+        apply.apply_batch(spark, store, log, batch_id, ("order", "payment"))
+        found.append(sorted(tuple(r) for k in ("order", "payment") for r in apply.outcomes(spark, store.root, k).select("request_id", "outcome").collect()))
+    first = given[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in first and "Join" not in first
+    assert found[0] and found[0] == found[1]
